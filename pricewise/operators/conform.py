@@ -55,19 +55,56 @@ def parse_records(raw: DataFrame) -> DataFrame:
 
 
 def _ps() -> Column:
-    return F.col("ps")
+    return _Obj("ps")
 
 
 def _gg() -> Column:
-    return F.col("gg")
+    return _Obj("gg")
 
 
 def _pp() -> Column:
-    return F.col("pp")
+    return _Obj("pp")
+
+
+class _Obj(str):
+    """Name of a parsed provider object column, used when declaring fields."""
+
+
+# Provider fields are first projected as their own variant columns and then
+# read by name, so each field is looked up once per record however many rules
+# use it, and the plan stays small.
+_FIELDS: dict[str, tuple[str, str]] = {}
 
 
 def _f(obj: Column, path: str) -> Column:
-    return V.field(obj, path)
+    source = str(obj)
+    name = "_f_" + source + "_" + re.sub(r"[^A-Za-z0-9]", "_", path)
+    _FIELDS[name] = (source, path)
+    return F.col(name)
+
+
+def _notices() -> Column:
+    """Strings of the first inner list of the store's ``Notices``; empty when absent."""
+    first = F.try_variant_get(_f(_ps(), "Notices[0]"), "$", "array<string>")
+    return F.coalesce(F.filter(first, lambda n: n.isNotNull()), F.array().cast("array<string>"))
+
+
+def fields_in(columns) -> list[str]:
+    """Names of the provider field columns that some of ``columns`` read."""
+    found: set[str] = set()
+    for c in columns:
+        found.update(re.findall(r"_f_[A-Za-z0-9_]+", str(c)))
+    return sorted(n for n in found if n in _FIELDS)
+
+
+def field_columns(names: list[str] | None = None) -> list[Column]:
+    """Variant columns for the provider fields the rules have asked for so far."""
+    wanted = sorted(_FIELDS) if names is None else names
+    return [V.field(F.col(_FIELDS[n][0]), _FIELDS[n][1]).alias(n) for n in wanted]
+
+
+def referenced_fields() -> set[str]:
+    return set(_FIELDS)
 
 
 def _first_present(*fields: Column) -> Column:
@@ -164,7 +201,7 @@ def _flag(cond: Column) -> Column:
 
 def flag_columns() -> dict[str, Column]:
     """Indie, PS5 Pro, exclusivity, microtransaction and remaster flags (needs identity columns)."""
-    notes = V.notices(_ps())
+    notes = _notices()
     indie_field = _f(_gg(), "IsIndie")
     indie = V.as_int(indie_field)
     infos = V.text_or_list(_f(_gg(), "InfosVR"))
@@ -190,7 +227,7 @@ def flag_columns() -> dict[str, Column]:
 
 
 def vr_columns() -> dict[str, Column]:
-    notes = V.notices(_ps())
+    notes = _notices()
     infos = V.text_or_list(_f(_gg(), "InfosVR"))
     in_notices = F.exists(notes, lambda n: _contains_any(n, VR_NOTICES))
     in_infos = F.coalesce(F.exists(infos, lambda s: _contains_any(s, VR_INFOS)), F.lit(False))
@@ -198,7 +235,7 @@ def vr_columns() -> dict[str, Column]:
 
 
 def local_play_columns() -> dict[str, Column]:
-    notes = V.notices(_ps())
+    notes = _notices()
     hits = F.filter(notes, lambda n: n.rlike(LOCAL_PLAYERS_RE))
     from_notice = F.regexp_extract(F.get(hits, 0), LOCAL_PLAYERS_RE, 1).try_cast("bigint")
     offline = V.as_int(_f(_pp(), "OfflinePlayers"))
@@ -214,7 +251,7 @@ def local_play_columns() -> dict[str, Column]:
 
 
 def online_play_columns() -> dict[str, Column]:
-    notes = V.notices(_ps())
+    notes = _notices()
 
     def count_in(n: Column) -> Column:
         return F.coalesce(*[F.nullif(F.regexp_extract(n, p, 1), F.lit("")) for p in ONLINE_PLAYERS_RES])

@@ -109,16 +109,21 @@ class CatalogContext:
             if g in ("flags", "publisher"):
                 continue
             cols.update(self.group_columns(g))
+        flags = C.flag_columns() if "flags" in wanted else {}
+        prices = C.base_price_columns() if base_price else {}
+        needed = C.fields_in([*cols.values(), *flags.values(), *prices.values()])
+        df = df.select("*", *C.field_columns(needed))
         df = df.withColumns(cols) if cols else df
-        if "flags" in wanted:
-            df = df.withColumns(C.flag_columns())
+        if flags:
+            df = df.withColumns(flags)
         if "publisher" in wanted:
             names = P.normalized_names(df, "publisher", self.suffix_patterns, self.aliases_map)
             df = (df.join(names, "publisher", "left")
                   .withColumnRenamed("publisher", "publisher_raw")
                   .withColumnRenamed("publisher_merged", "publisher"))
-        if base_price:
-            df = df.withColumns(C.base_price_columns()).drop("gg_max_price")
+        if prices:
+            df = df.withColumns(prices).drop("gg_max_price")
+        df = df.drop(*needed)
         if not keep_raw:
             df = df.drop("ps", "gg", "pp")
         return df
@@ -152,3 +157,46 @@ class CatalogContext:
         return (df.withColumns(T.early_flag_columns())
                 .withColumns(T.wait_class_columns(age))
                 .withColumns(T.label_columns(age)))
+
+    # ---- per-record catalog and features ----
+    ALL_GROUPS = ("identity", "release", "platforms", "counts", "trophies", "flags", "vr", "local_play",
+                  "online_play", "playtime", "difficulty", "download_size", "reviews", "ratings",
+                  "languages", "genres", "publisher")
+
+    def record_table(self) -> DataFrame:
+        """Every record with all conformed catalog columns and its lowest price."""
+        df = self.conformed(*self.ALL_GROUPS, base_price=True)
+        lowest = H.history_stats(self.merged).select("record_id", "lowest_price")
+        return df.join(lowest, "record_id", "left")
+
+    def record_features(self, base: DataFrame | None = None) -> DataFrame:
+        """Catalog columns plus every engineered feature and target, one row per record.
+
+        Ranks and percentiles are taken over the rows of ``base`` (all records
+        by default).  The result is checkpointed: several ranks are joined back
+        onto the same rows, and cutting the lineage keeps the plan small.
+        """
+        from pricewise.operators import features as FE
+        df = self.checkpoint(self.record_table() if base is None else base)
+        df = df.withColumns(FE.date_feature_columns(self.as_of))
+        df = df.withColumns(FE.genre_group_columns())
+        df = df.withColumn("publisher_category", P.tier_column(F.col("publisher"), self.inputs.publisher_tiers))
+        df = P.publisher_size(df)
+        df = df.withColumns(FE.size_feature_columns())
+        df = df.withColumns(FE.exclusive_content_column())
+        df = df.withColumns(FE.unified_age_column())
+        df = df.withColumns(FE.price_category_column())
+        df = FE.with_popularity(df)
+        df = FE.with_localization(df)
+        df = self.checkpoint(df)
+        df = FE.with_content_score(df)
+        df = FE.with_visibility_score(df)
+        attrs = df.select("record_id", "release_date", "base_price")
+        targets = self.targets(attrs).drop("release_date", "base_price")
+        return self.checkpoint(df.join(targets, "record_id", "left"))
+
+    def checkpoint(self, df: DataFrame) -> DataFrame:
+        """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
+        from pricewise.session import checkpoint_root
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
