@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.driver.memory": "8g",
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
