@@ -144,15 +144,15 @@ class CatalogContext:
         """record_id, release_date, base_price."""
         return self.conformed("release", base_price=True).select("record_id", "release_date", "base_price")
 
-    def discounts(self, attrs: DataFrame | None = None) -> DataFrame:
+    def discounts(self, attrs: DataFrame | None = None, merged: DataFrame | None = None) -> DataFrame:
         """Discount metrics for every record, with release date and base price."""
         attrs = self.attrs() if attrs is None else attrs
-        metrics = T.discount_metrics(self.merged, attrs)
+        metrics = T.discount_metrics(self.merged if merged is None else merged, attrs)
         return attrs.join(metrics, "record_id", "left")
 
-    def targets(self, attrs: DataFrame | None = None) -> DataFrame:
+    def targets(self, attrs: DataFrame | None = None, merged: DataFrame | None = None) -> DataFrame:
         """Every record with days to each depth, wait classes, labels and early flags."""
-        df = self.discounts(attrs)
+        df = self.discounts(attrs, merged)
         age = T.age_days(F.col("release_date"), self.as_of)
         return (df.withColumns(T.early_flag_columns())
                 .withColumns(T.wait_class_columns(age))
@@ -169,7 +169,7 @@ class CatalogContext:
         lowest = H.history_stats(self.merged).select("record_id", "lowest_price")
         return df.join(lowest, "record_id", "left")
 
-    def record_features(self, base: DataFrame | None = None) -> DataFrame:
+    def record_features(self, base: DataFrame | None = None, merged: DataFrame | None = None) -> DataFrame:
         """Catalog columns plus every engineered feature and target, one row per record.
 
         Ranks and percentiles are taken over the rows of ``base`` (all records
@@ -192,7 +192,7 @@ class CatalogContext:
         df = FE.with_content_score(df)
         df = FE.with_visibility_score(df)
         attrs = df.select("record_id", "release_date", "base_price")
-        targets = self.targets(attrs).drop("release_date", "base_price")
+        targets = self.targets(attrs, merged).drop("release_date", "base_price")
         return self.checkpoint(df.join(targets, "record_id", "left"))
 
     def checkpoint(self, df: DataFrame) -> DataFrame:
