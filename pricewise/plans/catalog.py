@@ -85,7 +85,7 @@ def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None =
     drops = EXPORT_DROPS + ([] if has_zero else ["is_ps5"])
     internal = ["vote_momentum", "content_raw", "visibility_raw", "discount_pct_at_30d", "discount_pct_at_60d",
                 "days_to_first_price_record", "publisher_raw", "publisher_normalized", "request", "dump_file",
-                "dump_pos", "slug", "fetched_at", "is_future", "repaired"]
+                "dump_pos", "slug", "fetched_at", "is_future", "repaired", "localization_score", "years_since_release"]
     out = feats.drop(*drops, *internal)
     path = out_dir or new_output_dir(spark, "features")
     out.write.parquet(path)
