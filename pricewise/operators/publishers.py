@@ -26,11 +26,16 @@ def suffix_patterns(name_suffixes: DataFrame) -> list[str]:
 
 
 def normalize_name(name: Column, patterns: list[str]) -> Column:
-    """Trim, strip edge punctuation, drop suffixes (three passes), tidy, lower-case."""
+    """Trim, strip edge punctuation, drop suffixes (three passes), tidy, lower-case.
+
+    The suffix passes fold over the ordered pattern list, which keeps the
+    expression small; it runs on distinct names, so the per-row pattern
+    compilation this implies is cheap.
+    """
     out = F.regexp_replace(_trim(name), _EDGE_NON_WORD_RE, "")
-    for _ in range(SUFFIX_PASSES):
-        for pattern in patterns:
-            out = _trim(F.regexp_replace(out, pattern, ""))
+    if patterns:
+        ordered = F.array(*[F.lit(p) for p in patterns * SUFFIX_PASSES])
+        out = F.aggregate(ordered, out, lambda acc, p: _trim(F.regexp_replace(acc, p, F.lit(""))))
     out = F.regexp_replace(out, ",+$", "")
     out = F.regexp_replace(out, r"(?U)\s+", " ")
     out = _trim(F.regexp_replace(out, _TRAILING_GROUP_RE, ""))

@@ -186,11 +186,10 @@ class CatalogContext:
         df = df.withColumns(FE.exclusive_content_column())
         df = df.withColumns(FE.unified_age_column())
         df = df.withColumns(FE.price_category_column())
-        df = FE.with_popularity(df)
-        df = FE.with_localization(df)
-        df = self.checkpoint(df)
-        df = FE.with_content_score(df)
-        df = FE.with_visibility_score(df)
+        df = self.checkpoint(FE.with_popularity(df))
+        df = self.checkpoint(FE.with_localization(df))
+        df = self.checkpoint(FE.with_content_score(df))
+        df = self.checkpoint(FE.with_visibility_score(df))
         attrs = df.select("record_id", "release_date", "base_price")
         targets = self.targets(attrs, merged).drop("release_date", "base_price")
         return self.checkpoint(df.join(targets, "record_id", "left"))
