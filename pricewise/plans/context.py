@@ -195,7 +195,6 @@ class CatalogContext:
         return self.checkpoint(df.join(targets, "record_id", "left"))
 
     def checkpoint(self, df: DataFrame) -> DataFrame:
-        """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-        from pricewise.session import checkpoint_root
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        """Cut lineage by writing ``df`` to the shared work folder and reading it back."""
+        from pricewise.session import materialize
+        return materialize(self.spark, df)

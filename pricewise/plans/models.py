@@ -20,7 +20,7 @@ from pricewise.ml import train as TR
 from pricewise.operators import features as FE
 from pricewise.operators import targets as T
 from pricewise.plans.context import CatalogContext
-from pricewise.plans.records import in_scope
+from pricewise.plans.records import in_scope, scope_condition
 from pricewise.session import new_output_dir
 
 LABEL_50 = T.label_name(50, "1")
@@ -139,17 +139,26 @@ def regression_residuals(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- trained models ----
 
+def _scoped_features(ctx: CatalogContext) -> DataFrame:
+    return ctx.record_features().where(scope_condition("default", ctx.as_of))
+
+
 def _model_frame(ctx: CatalogContext, label_expr, where=None) -> DataFrame:
-    feats = ctx.record_features()
-    df = feats.join(in_scope(ctx), "record_id", "left_semi").withColumn("label", label_expr)
+    df = _scoped_features(ctx).withColumn("label", label_expr)
     return df.where(F.col("label").isNotNull() if where is None else where)
 
 
 def _binary_frame(ctx: CatalogContext) -> DataFrame:
-    df = _model_frame(ctx, F.col(LABEL_50))
-    split = _split(ctx).select("record_id", "split")
-    folds = _train_folds(ctx).select("record_id", "fold")
-    return df.join(split, "record_id").join(folds, "record_id", "left").cache()
+    """Labelled in-scope feature rows with their split and (training rows) fold.
+
+    The split and folds are taken from the rows' own labels, the same rows
+    and labels ``split_train_test`` and ``stratified_folds`` rank.
+    """
+    df = ctx.checkpoint(_model_frame(ctx, F.col(LABEL_50)))
+    split = PR.split_train_test(df.select("record_id", "label"), "label", SEED)
+    folds = PR.assign_folds(split.where(F.col("split") == "train").select("record_id", "label"), "label", SEED)
+    return ctx.checkpoint(df.join(split.select("record_id", "split"), "record_id")
+                          .join(folds.select("record_id", "fold"), "record_id", "left"))
 
 
 SMALL_FOREST_GRID = [{"num_trees": 100, "max_depth": 8, "min_leaf": 5}, {"num_trees": 100, "max_depth": 10, "min_leaf": 5}]
@@ -258,7 +267,7 @@ def train_wait_class_classifier(spark: SparkSession, folder: str) -> DataFrame:
     df = _model_frame(ctx, cat, where=cat.isin(*WAIT_CLASSES))
     split = PR.split_train_test(df.select("record_id", "label"), "label", SEED)
     df = df.join(split.select("record_id", "split"), "record_id")
-    train = PR.assign_folds(df.where(F.col("split") == "train"), "label", SEED).cache()
+    train = ctx.checkpoint(PR.assign_folds(df.where(F.col("split") == "train"), "label", SEED))
     codes = {c: i for i, c in enumerate(WAIT_CLASSES)}
     roles = PR.FEATURE_SETS["engineered"]
     scores = TR.cross_validate(train, roles, TR.rf_classifier, SMALL_FOREST_GRID, "label", {}, metric="f1", label_codes=codes)
@@ -277,7 +286,7 @@ def train_days_regressor(spark: SparkSession, folder: str) -> DataFrame:
     days = F.col(T.days_col(50)).cast("double")
     df = _model_frame(ctx, days)
     split = PR.split_train_test(df.select("record_id", "label"), "label", SEED, stratified=False)
-    df = df.join(split.select("record_id", "split"), "record_id").cache()
+    df = ctx.checkpoint(df.join(split.select("record_id", "split"), "record_id"))
     train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
     roles = PR.FEATURE_SETS["engineered"]
     runs = {
@@ -305,7 +314,7 @@ def score_products(spark: SparkSession, folder: str, model_dir: str | None = Non
         _, _, _, fitted = _tuned_forest(ctx, "release_day", SMALL_FOREST_GRID)
         TR.save_fitted(fitted, model_dir)
     fitted = TR.load_fitted(model_dir)
-    rows = ctx.record_features().join(in_scope(ctx), "record_id", "left_semi").withColumn("label", F.lit(0))
+    rows = _scoped_features(ctx).withColumn("label", F.lit(0))
     pred = TR.predict(fitted, rows, "label", ["record_id"])
     return pred.select("record_id", F.col("_p1").alias("probability"),
                        F.when(F.col("_p1") > 0.5, 1).otherwise(0).alias("prediction"))

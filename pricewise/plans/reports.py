@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewise.functions.stats import quantiles, unpivot
+from pricewise.functions.stats import quantiles, quantiles_wide, unpivot
 from pricewise.operators import features as FE
 from pricewise.operators import reports as RP
 from pricewise.operators import targets as T
@@ -267,6 +267,47 @@ def genre_group_summary(spark: SparkSession, folder: str) -> DataFrame:
         "dimension", "value", "count", F.try_divide(F.col("count"), F.col("_all").cast("double")).alias("share"))
 
 
+CONTENT_MEDIANS = {"hours_main_story": "median_hours_main", "hours_completionist": "median_hours_completionist",
+                   "trophies_count": "median_trophies", "size_gb": "median_size_gb"}
+
+
+def content_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Playtime, languages, trophies, download size and difficulty of every record, in one row.
+
+    Language counts are 0 when a record lists none; difficulty statistics
+    cover the records that have one (easy up to 3, medium up to 7, hard above).
+    """
+    df = (CatalogContext(spark, folder).conformed("playtime", "languages", "trophies", "download_size", "difficulty")
+          .withColumns(FE.language_count_columns())
+          .withColumn("size_gb", F.col("download_size") / FE.GIB))
+    voice = F.coalesce(F.col("voice_languages_count"), F.lit(0))
+    subs = F.coalesce(F.col("sub_languages_count"), F.lit(0))
+    d = F.col("difficulty")
+    agg = df.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.avg("hours_main_story").alias("mean_hours_main"), F.max("hours_main_story").alias("max_hours_main"),
+        F.avg("hours_completionist").alias("mean_hours_completionist"),
+        F.max("hours_completionist").alias("max_hours_completionist"),
+        F.avg(voice).alias("mean_voice_languages"), F.avg(subs).alias("mean_subtitle_languages"),
+        F.count_if(voice > 0).alias("with_voice"), F.count_if(subs > 0).alias("with_subtitles"),
+        F.avg("trophies_count").alias("mean_trophies"), F.count_if(F.col("trophies_count") == 0).alias("without_trophies"),
+        F.avg("size_gb").alias("mean_size_gb"), F.max("size_gb").alias("max_size_gb"),
+        F.avg(d).alias("mean_difficulty"), F.count_if(d <= 3).alias("easy"),
+        F.count_if((d > 3) & (d <= 7)).alias("medium"), F.count_if(d > 7).alias("hard"))
+    med = quantiles_wide(df, list(CONTENT_MEDIANS), {"median": 0.5}).agg(
+        *[F.max(F.when(F.col("column_name") == c, F.col("median"))).alias(n) for c, n in CONTENT_MEDIANS.items()])
+
+    def share(c: str):
+        return F.try_divide(F.col(c) * 100.0, F.col("records")).alias(f"pct_{c}")
+
+    return agg.crossJoin(med).select(
+        "records", "mean_hours_main", "median_hours_main", "max_hours_main", "mean_hours_completionist",
+        "median_hours_completionist", "max_hours_completionist", "mean_voice_languages", "mean_subtitle_languages",
+        "with_voice", share("with_voice"), "with_subtitles", share("with_subtitles"), "mean_trophies",
+        "median_trophies", "without_trophies", "mean_size_gb", "median_size_gb", "max_size_gb", "mean_difficulty",
+        "easy", "medium", "hard")
+
+
 SIZE_RANGES = [("0-1", 0, 1), ("1-5", 1, 5), ("5-10", 5, 10), ("10-25", 10, 25), ("25-50", 25, 50), ("50-150", 50, 150)]
 
 

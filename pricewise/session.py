@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC dates, adaptive execution (runtime join
 # strategy, partition coalescing and skew splitting), and no web UI.
@@ -37,14 +38,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  The
-    jobs never invent a machine-local folder: on a cluster this must be a
-    shared file system path.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  On
+    a cluster this must be set to a shared file system path; only a
+    local-mode session without one gets a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # a local-mode session runs on one machine, so a fresh local folder is shared by all its tasks
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -59,6 +64,18 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/pricewise/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(spark: SparkSession, df: DataFrame, job: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared work folder and read it back.
+
+    This cuts the lineage in one pass (a reliable checkpoint computes its
+    input twice unless it is also cached), survives the loss of executors,
+    and gives later joins real file sizes to plan with.
+    """
+    path = new_output_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def stable_dir(spark: SparkSession, job: str) -> str:
     """A stable folder for a job that resumes across runs (landing, streams)."""
     return f"{checkpoint_root(spark)}/pricewise/{job}"
