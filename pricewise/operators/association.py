@@ -101,6 +101,50 @@ def correlation_ratio(df: DataFrame, categories: Sequence[str], target: str) ->
     return between.select("feature", "pairs", F.sqrt(F.try_divide(F.col("ssb"), F.col("v") * F.col("pairs"))).alias("eta"))
 
 
+def mixed_association_matrix(complete: DataFrame, id_col: str, numeric: Sequence[str],
+                             categorical: Sequence[str], method: str = "spearman") -> DataFrame:
+    """Association of every pair of columns: (column_a, column_b, kind, value).
+
+    Number-number pairs use Spearman's rho (or Pearson's r), category-category
+    pairs the bias-corrected Cramér's V, mixed pairs the correlation ratio.
+    ``complete`` must hold only rows with no null in any listed column; ranks
+    come from the distributed rank helper, and every other statistic from
+    one aggregation over all pairs at once.
+    """
+    spark: SparkSession = complete.sparkSession
+    numeric, categorical = list(numeric), list(categorical)
+    out = [(c, c, "self", 1.0) for c in numeric + categorical]
+    if len(numeric) > 1:
+        if method == "spearman":
+            long = unpivot(complete, numeric, "feature", "x", ids=[id_col])
+            ranked = average_ranks(long, "x", ["feature"], "r")
+            wide = ranked.groupBy(id_col).pivot("feature", numeric).agg(F.first("r"))
+        else:
+            wide = complete.select(id_col, *[F.col(c).cast("double").alias(c) for c in numeric])
+        pairs = list(itertools.combinations(numeric, 2))
+        row = wide.agg(*[F.corr(a, b).alias(f"_p{i}") for i, (a, b) in enumerate(pairs)]).collect()[0]
+        for i, (a, b) in enumerate(pairs):
+            out += [(a, b, "num-num", row[f"_p{i}"]), (b, a, "num-num", row[f"_p{i}"])]
+    if len(categorical) > 1:
+        for r in cramers_v_matrix(complete, categorical).where(F.col("column_a") != F.col("column_b")).collect():
+            out.append((r["column_a"], r["column_b"], "cat-cat", r["value"]))
+    if numeric and categorical:
+        cells = complete.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("cn"), F.col(c).cast("string").alias("cv"), F.lit(n).alias("nn"),
+                     F.col(n).cast("double").alias("y"))
+            for c in categorical for n in numeric])))
+        groups = cells.groupBy("cn", "nn", "cv").agg(F.count(F.lit(1)).alias("k"), F.avg("y").alias("m"))
+        overall = cells.groupBy("cn", "nn").agg(F.avg("y").alias("mu"), F.var_pop("y").alias("v"),
+                                                F.count(F.lit(1)).alias("n"))
+        eta = (groups.join(overall, ["cn", "nn"]).groupBy("cn", "nn")
+               .agg(F.sum(F.col("k") * (F.col("m") - F.col("mu")) ** 2).alias("ssb"),
+                    F.first("v").alias("v"), F.first("n").alias("n"))
+               .select("cn", "nn", F.sqrt(F.try_divide(F.col("ssb"), F.col("v") * F.col("n"))).alias("eta")))
+        for r in eta.collect():
+            out += [(r["cn"], r["nn"], "cat-num", r["eta"]), (r["nn"], r["cn"], "num-cat", r["eta"])]
+    return spark.createDataFrame(out, "column_a string, column_b string, kind string, value double")
+
+
 def strength(value: float) -> str:
     """Marks for the sign and size of an association."""
     if value > 0.3:

@@ -64,3 +64,23 @@ def rank_associations(spark: SparkSession, folder: str) -> DataFrame:
     out = [(i + 1, r["feature"], r["kind"], float(r["association"]), A.strength(r["association"]), r["pairs"])
            for i, r in enumerate(rows)]
     return spark.createDataFrame(out, "position int, feature string, kind string, association double, strength string, pairs bigint")
+
+
+POPULARITY = "pssstore_stars_rating_count"
+
+
+def mixed_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """Association matrix of the engineered features and vote count, on rows with no null.
+
+    Numbers against numbers use Spearman's rho, categories against categories
+    Cramér's V and mixed pairs the correlation ratio.  Rows with a null in
+    any of the columns are dropped first, as the matrix needs one row set.
+    """
+    ctx = CatalogContext(spark, folder)
+    roles = FEATURE_SETS["engineered"]
+    numeric = [c for r in ("numeric_continuous", "numeric_discrete_zero", "numeric_discrete_median", "boolean_cols",
+                           "ordinal_cols") for c in roles.get(r, [])] + [POPULARITY]
+    categorical = [c for c in roles.get("categorical_cols", []) if c not in numeric]
+    cols = numeric + categorical
+    complete = ctx.checkpoint(ctx.record_features().select("record_id", *cols).dropna(subset=cols))
+    return A.mixed_association_matrix(complete, "record_id", numeric, categorical)

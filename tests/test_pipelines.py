@@ -77,3 +77,31 @@ def test_cramers_v_hand_computed():
     rc = 2 - 1 / 99
     assert abs(v - (phi2 / (rc - 1)) ** 0.5) < 1e-12
     assert cramers_v_from_counts([("a", "x", 10)]) == 0.0
+
+
+def test_mixed_association_matrix_matches_brute_force(spark):
+    import math
+    import random
+
+    import pandas as pd
+
+    from pricewise.operators.association import mixed_association_matrix
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(200):
+        a = rng.choice([1.0, 2.0, 2.0, 3.0, 5.0])
+        b = a * 2 + rng.random() if i % 5 else -a
+        rows.append((i, a, b, rng.choice(["x", "y", "z"]), "p" if a > 2 else "q"))
+    df = spark.createDataFrame(rows, "id bigint, a double, b double, c string, d string")
+    got = {(r.column_a, r.column_b): r.value
+           for r in mixed_association_matrix(df, "id", ["a", "b"], ["c", "d"]).collect()}
+    pdf = pd.DataFrame(rows, columns=["id", "a", "b", "c", "d"])
+    assert math.isclose(got[("a", "b")], pdf["a"].rank().corr(pdf["b"].rank()), rel_tol=1e-9)
+    for cat in ("c", "d"):
+        for num in ("a", "b"):
+            y = pdf[num]
+            ssb = sum(len(g) * (g.mean() - y.mean()) ** 2 for _, g in y.groupby(pdf[cat]))
+            eta = math.sqrt(ssb / ((y - y.mean()) ** 2).sum())
+            assert math.isclose(got[(cat, num)], eta, rel_tol=1e-9) and got[(num, cat)] == got[(cat, num)]
+    assert got[("c", "d")] == got[("d", "c")] and got[("a", "a")] == 1.0
