@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 FORMATS = ("csv", "parquet")
 
 
+HISTORY_TYPE = "array<struct<date:date,price:double>>"
+
+
+def pack_json_list(values: Column) -> Column:
+    """A list as JSON text; an empty or missing list is null."""
+    return F.when(F.size(values) > 0, F.to_json(values))
+
+
+def unpack_price_history(text: Column, history_type: str = HISTORY_TYPE) -> Column:
+    """A price history written as JSON text back to its list of entries (null stays null)."""
+    return F.from_json(text, history_type)
+
+
 def _csv_ready(df: DataFrame) -> DataFrame:
     """Lists become comma-joined text and nested values JSON text, as CSV needs."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, ArrayType) and not isinstance(f.dataType.elementType, StructType):
             cols.append(F.array_join(F.col(f.name), ",").alias(f.name))
-        elif isinstance(f.dataType, (ArrayType, StructType)):
+        elif isinstance(f.dataType, ArrayType):
+            cols.append(pack_json_list(F.col(f.name)).alias(f.name))
+        elif isinstance(f.dataType, StructType):
             cols.append(F.to_json(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))

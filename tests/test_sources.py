@@ -83,3 +83,21 @@ def test_dump_read_matches_per_file_parse(spark, dump_dir):
     order = [r.slug for r in records.orderBy("dump_file", "dump_pos").collect()]
     assert order == ["slug-a", "slug-b", "slug-c", "slug-d"]
     assert records.where(F.col("fetched_at").isNull()).count() == 0
+
+
+def test_price_history_csv_round_trip(spark, scratch_dir):
+    import datetime as dt
+
+    from pricewise.sources.sinks import unpack_price_history
+
+    hist = "array<struct<date:date,price:double>>"
+    df = spark.createDataFrame(
+        [(1, [(dt.date(2024, 1, 1), 59.99), (dt.date(2024, 2, 1), 29.9)]), (2, []), (3, None)],
+        f"record_id bigint, price_history {hist}")
+    write_table(df, f"{scratch_dir}/h", "csv")
+    back = read_catalog_csv(spark, f"{scratch_dir}/h", "record_id bigint, price_history string")
+    rows = {r.record_id: r for r in back.collect()}
+    assert rows[2].price_history is None and rows[3].price_history is None
+    unpacked = {r.record_id: r.h for r in back.select("record_id", unpack_price_history(F.col("price_history")).alias("h")).collect()}
+    assert [(e.date, e.price) for e in unpacked[1]] == [(dt.date(2024, 1, 1), 59.99), (dt.date(2024, 2, 1), 29.9)]
+    assert unpacked[2] is None
