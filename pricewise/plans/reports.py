@@ -328,11 +328,11 @@ def _genre_counts(df: DataFrame) -> DataFrame:
 def top_tokens_with_other(spark: SparkSession, folder: str, k: int = 11, other: str = "Autres") -> DataFrame:
     """The k most frequent genres plus one remainder row for the rest."""
     counts = _genre_counts(CatalogContext(spark, folder).conformed("genres"))
-    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("token").asc())))
     total = counts.agg(F.sum("count").alias("_total"))
-    top = ranked.where(F.col("rank") <= k)
-    rest = ranked.where(F.col("rank") > k).agg(F.sum("count").alias("count")).where(F.col("count") > 0).select(
-        F.lit(k + 1).alias("rank"), F.lit(other).alias("token"), "count")
+    top = RP.top_values(counts, "token", k)
+    rest = (counts.join(F.broadcast(top.select("token")), "token", "left_anti")
+            .agg(F.sum("count").alias("count")).where(F.col("count") > 0)
+            .select(F.lit(k + 1).alias("rank"), F.lit(other).alias("token"), "count"))
     return (top.select("rank", "token", "count").unionByName(rest).crossJoin(total)
             .select(F.col("rank").cast("int"), "token", F.col("count").cast("bigint"),
                     (F.col("count") / F.col("_total")).alias("share")))
