@@ -36,8 +36,10 @@ def merge_price_histories(price_points: DataFrame, as_of: str = AS_OF) -> DataFr
     rows and row order change nothing.
     """
     entries = classify_entries(price_points, as_of).where(F.col("reject").isNull())
-    rank = F.struct(F.coalesce(F.when(F.col("provider") == "PlatPrices", F.lit(1)), F.lit(0)).alias("r"),
-                    F.col("entry_pos").alias("pos"))
+    # (tracker first, then position) packed into one long: a fixed-width
+    # aggregation buffer keeps the merge a hash aggregate instead of a sort
+    tracker = F.when(F.col("provider") == "PlatPrices", F.lit(1)).otherwise(F.lit(0)).cast("long")
+    rank = tracker * F.lit(1 << 32) + F.col("entry_pos").cast("long")
     return (entries.groupBy("record_id", "date")
             .agg(F.max_by("price", rank).alias("price")))
 
