@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from pricewise.plans import histories, reports
+from pricewise.plans import histories, records, reports
 from pricewise.plans.sql import read_sql
 
 CASES = {
@@ -16,6 +16,12 @@ CASES = {
     "history_price_drops": (histories.price_drop_count, ["record_id"]),
     "history_feed_quality": (histories.history_quality, ["record_id"]),
     "raw_column_profile": (reports.profile_columns, ["table_name", "column_name"]),
+    "record_trophy_count": (records.conform_trophies, ["record_id"]),
+    "record_content_counts": (records.conform_counts, ["record_id"]),
+    "record_download_size": (records.conform_download_size, ["record_id"]),
+    "record_difficulty": (records.conform_difficulty, ["record_id"]),
+    "record_playtime": (records.conform_playtime, ["record_id"]),
+    "record_release_date": (records.conform_release_date, ["record_id"]),
 }
 
 
