@@ -22,6 +22,9 @@ CASES = {
     "record_difficulty": (records.conform_difficulty, ["record_id"]),
     "record_playtime": (records.conform_playtime, ["record_id"]),
     "record_release_date": (records.conform_release_date, ["record_id"]),
+    "record_identity": (records.conform_identity, ["record_id"]),
+    "record_review_scores": (records.conform_review_scores, ["record_id"]),
+    "record_vr_flag": (records.conform_vr_flag, ["record_id"]),
 }
 
 
