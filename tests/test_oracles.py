@@ -25,6 +25,8 @@ CASES = {
     "record_identity": (records.conform_identity, ["record_id"]),
     "record_review_scores": (records.conform_review_scores, ["record_id"]),
     "record_vr_flag": (records.conform_vr_flag, ["record_id"]),
+    "record_base_price": (records.conform_base_price, ["record_id"]),
+    "record_days_to_discount": (histories.days_to_discount, ["record_id"]),
 }
 
 
