@@ -2,7 +2,7 @@
 
 Contingency tables for every column pair come from one aggregation over an
 exploded (pair, a, b) projection, so the pass over the records is shared by
-all pairs; the per-pair statistics then run on the small aggregated tables.
+all pairs; the per-pair statistics are further aggregations over those cells.
 """
 
 from __future__ import annotations
@@ -52,23 +52,52 @@ def cramers_v_from_counts(cells: list[tuple[str, str, int]]) -> float:
 
 
 def cramers_v_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Symmetric matrix (column_a, column_b, value) with 1 on the diagonal."""
+    """Symmetric matrix (column_a, column_b, value) with 1 on the diagonal.
+
+    Every statistic is an aggregation over the contingency cells, so no table
+    passes through the driver. Cells never observed add their expected count
+    to chi-squared, which is n minus the expected counts of the observed
+    cells; 2 x 2 tables take Yates' correction per cell, so their four-cell
+    grid is built in full (four rows per pair, whatever the data size).
+    """
     spark: SparkSession = df.sparkSession
-    tables: dict[tuple[str, str], list] = {}
-    for row in contingency(df, columns).collect():
-        tables.setdefault((row["ca"], row["cb"]), []).append((row["a"], row["b"], row["o"]))
-    out = []
-    for a in columns:
-        for b in columns:
-            if a == b:
-                out.append((a, b, 1.0))
-                continue
-            key = (a, b) if (a, b) in tables else (b, a)
-            cells = tables.get(key, [])
-            if key != (a, b):
-                cells = [(y, x, o) for x, y, o in cells]
-            out.append((a, b, cramers_v_from_counts(cells)))
-    return spark.createDataFrame(out, "column_a string, column_b string, value double")
+    columns = list(columns)
+    pair = ["ca", "cb"]
+    cells = contingency(df, columns)
+    row_tot = cells.groupBy(*pair, "a").agg(F.sum("o").alias("ra"))
+    col_tot = cells.groupBy(*pair, "b").agg(F.sum("o").alias("cb_tot"))
+    shape = (row_tot.groupBy(*pair).agg(F.count(F.lit(1)).alias("r"), F.sum("ra").alias("n"))
+             .join(col_tot.groupBy(*pair).agg(F.count(F.lit(1)).alias("k")), pair))
+    expected = F.col("ra") * F.col("cb_tot") / F.col("n")
+    observed = (cells.join(row_tot, [*pair, "a"]).join(col_tot, [*pair, "b"]).join(shape, pair)
+                .where(~((F.col("r") == 2) & (F.col("k") == 2)))
+                .withColumn("e", expected)
+                .groupBy(*pair).agg(F.sum((F.col("o") - F.col("e")) ** 2 / F.col("e")).alias("_seen"),
+                                    F.sum("e").alias("_seen_e"), F.first("n").alias("n")))
+    general = observed.select(*pair, (F.col("_seen") + F.greatest(F.col("n") - F.col("_seen_e"), F.lit(0.0)))
+                              .alias("chi2"))
+    two = shape.where((F.col("r") == 2) & (F.col("k") == 2))
+    grid = (row_tot.join(two, pair, "left_semi").join(col_tot, pair).join(two, pair)
+            .join(cells, [*pair, "a", "b"], "left").withColumn("e", expected))
+    diff = F.greatest(F.abs(F.coalesce(F.col("o"), F.lit(0)) - F.col("e")) - 0.5, F.lit(0.0))
+    yates = grid.groupBy(*pair).agg(F.sum(diff * diff / F.col("e")).alias("chi2"))
+    chi2 = general.unionByName(yates).join(shape, pair)
+    n, r, k = F.col("n"), F.col("r"), F.col("k")
+    phi2 = F.greatest(F.col("chi2") / n - (k - 1) * (r - 1) / (n - 1), F.lit(0.0))
+    denom = F.least(k - (k - 1) ** 2 / (n - 1) - 1, r - (r - 1) ** 2 / (n - 1) - 1)
+    value = F.when((n > 1) & (denom > 0), F.sqrt(phi2 / denom)).otherwise(F.lit(0.0))
+    stats = chi2.select(*pair, value.alias("value"))
+    pos = {c: i for i, c in enumerate(columns)}
+    names = spark.createDataFrame([(a, b, pos[a], pos[b]) for a, b in itertools.combinations(columns, 2)],
+                                  "ca string, cb string, ia int, ib int")
+    both = names.join(stats, pair, "left").withColumn("value", F.coalesce("value", F.lit(0.0)))
+    diagonal = spark.createDataFrame([(c, c, i, i, 1.0) for c, i in pos.items()],
+                                     "column_a string, column_b string, ia int, ib int, value double")
+    out = (both.select(F.col("ca").alias("column_a"), F.col("cb").alias("column_b"), "ia", "ib", "value")
+           .unionByName(both.select(F.col("cb").alias("column_a"), F.col("ca").alias("column_b"),
+                                    F.col("ib").alias("ia"), F.col("ia").alias("ib"), "value"))
+           .unionByName(diagonal))
+    return out.orderBy("ia", "ib").select("column_a", "column_b", F.col("value").cast("double"))
 
 
 def average_ranks(long: DataFrame, value: str, by: Sequence[str], out: str) -> DataFrame:

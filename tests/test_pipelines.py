@@ -79,6 +79,35 @@ def test_cramers_v_hand_computed():
     assert cramers_v_from_counts([("a", "x", 10)]) == 0.0
 
 
+def test_cramers_v_matrix_matches_per_table_formula(spark):
+    import itertools
+    import random
+
+    from pricewise.operators.association import cramers_v_matrix
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        two = rng.choice(["u", "v"])
+        other = "p" if (two == "u") ^ (rng.random() < 0.2) else "q"
+        many = rng.choice(["a", "b", "c", "d", None])
+        rows.append((two, other, many, "same", rng.choice(["x", "y", "y", "z"])))
+    cols = ["two", "other", "many", "constant", "skewed"]
+    df = spark.createDataFrame(rows, "two string, other string, many string, constant string, skewed string")
+    got = {(r.column_a, r.column_b): r.value for r in cramers_v_matrix(df, cols).collect()}
+    assert len(got) == len(cols) ** 2
+    for a, b in itertools.product(cols, cols):
+        if a == b:
+            assert got[(a, b)] == 1.0
+            continue
+        counts = {}
+        for row in rows:
+            key = tuple("0" if v is None else v for v in (row[cols.index(a)], row[cols.index(b)]))
+            counts[key] = counts.get(key, 0) + 1
+        want = cramers_v_from_counts([(x, y, o) for (x, y), o in counts.items()])
+        assert abs(got[(a, b)] - want) < 1e-9, (a, b, got[(a, b)], want)
+
+
 def test_mixed_association_matrix_matches_brute_force(spark):
     import math
     import random
