@@ -27,6 +27,11 @@ CASES = {
     "record_vr_flag": (records.conform_vr_flag, ["record_id"]),
     "record_base_price": (records.conform_base_price, ["record_id"]),
     "record_days_to_discount": (histories.days_to_discount, ["record_id"]),
+    "record_wait_category": (histories.wait_category, ["record_id"]),
+    "record_discount_labels": (histories.discount_labels, ["record_id"]),
+    "record_days_to_first_price": (histories.days_to_first_record, ["record_id"]),
+    "record_price_amplitude": (histories.price_amplitude, ["record_id"]),
+    "record_early_discount": (histories.early_discount_flags, ["record_id"]),
 }
 
 
