@@ -21,6 +21,16 @@ DEFAULT_BUCKETS = 256
 MAX_GROUPS = 10_000
 
 
+def scalars(one_row: DataFrame) -> dict[str, Column]:
+    """Literal columns holding the values of a one-row global aggregate.
+
+    The aggregate runs as its own small job, as a broadcast side would; its few
+    values then enter other plans as constants, so no plan joins without keys.
+    """
+    row = one_row.first()
+    return {c: F.lit(None if row is None else row[c]).cast(t) for c, t in one_row.dtypes}
+
+
 def round_half_even(x: Column, digits: int = 0) -> Column:
     """Round to ``digits`` decimals, halves to even, as NumPy and pandas do."""
     if digits == 0:
@@ -47,7 +57,7 @@ def cumulative_counts(df: DataFrame, value: str, by: Sequence[str] = (),
         bounded_rows(cuts.select(*by), MAX_GROUPS)
         with_cuts = counts.join(F.broadcast(cuts), by, "inner")
     else:
-        with_cuts = counts.crossJoin(F.broadcast(cuts))
+        with_cuts = counts.withColumns(scalars(cuts))
     bucketed = with_cuts.withColumn(
         "_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
     within = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(

@@ -68,10 +68,10 @@ def confusion_matrix(pred: DataFrame, classes: Sequence, label: str = "label", p
 def regression_report(pred: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """n, MAE, RMSE and R² (null when the actual values do not vary)."""
     r = F.col(actual) - F.col(predicted)
-    mean = pred.agg(F.avg(actual).alias("_mean"))
-    return pred.crossJoin(mean).agg(
+    total_ss = F.var_pop(actual) * F.count(F.lit(1))
+    return pred.agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(r)).alias("mae"), F.sqrt(F.avg(r * r)).alias("rmse"),
-        (F.lit(1.0) - F.try_divide(F.sum(r * r), F.sum((F.col(actual) - F.col("_mean")) ** 2))).alias("r2"))
+        (F.lit(1.0) - F.try_divide(F.sum(r * r), total_ss)).alias("r2"))
 
 
 def residual_histogram(pred: DataFrame, actual: str = "actual", predicted: str = "predicted", bins: int = 50) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.functions.lookups import bounded_rows
-from pricewise.functions.stats import cumulative_counts, quantiles, unpivot
+from pricewise.functions.stats import cumulative_counts, quantiles, scalars, unpivot
 
 CATALOG_FLAGS = ["is_ps4", "is_indie", "is_vr", "is_opti_ps5_pro", "is_remaster", "is_ps_exclusive",
                  "has_microtransactions", "has_local_multiplayer", "has_online_multiplayer", "is_online_only"]
@@ -92,7 +92,7 @@ def class_weights(train: DataFrame, label: str) -> DataFrame:
     """Balanced weights n / (classes x rows of the class)."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
     tot = counts.agg(F.sum("rows").alias("_n"), F.count(F.lit(1)).alias("_c"))
-    return counts.crossJoin(tot).select(label, "rows", (F.col("_n") / (F.col("_c") * F.col("rows"))).alias("weight"))
+    return counts.withColumns(scalars(tot)).select(label, "rows", (F.col("_n") / (F.col("_c") * F.col("rows"))).alias("weight"))
 
 
 # ---- fitted preprocessing ----

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise import AS_OF
-from pricewise.functions.stats import percentile_rank, quantiles, round_half_even
+from pricewise.functions.stats import percentile_rank, quantiles, round_half_even, scalars
 
 SEASONS = [((12, 1, 2), "winter"), ((3, 4, 5), "spring"), ((6, 7, 8), "summer")]
 GENRE_GROUPS = {
@@ -187,10 +187,10 @@ def with_content_score(df: DataFrame) -> DataFrame:
     """
     mq = quantiles(df, "vote_momentum", [0.25, 0.5, 0.75, 0.9]).groupBy().pivot("p", [0.25, 0.5, 0.75, 0.9]).agg(F.first("q"))
     mq = mq.toDF("_m25", "_m50", "_m75", "_m90")
-    df = df.crossJoin(F.broadcast(mq))
+    df = df.withColumns(scalars(mq))
     df = df.withColumn("content_raw", content_raw(F.col("_m25"), F.col("_m50"), F.col("_m75"), F.col("_m90")))
     rq = quantiles(df, "content_raw", [0.05, 0.95]).groupBy().pivot("p", [0.05, 0.95]).agg(F.first("q")).toDF("_p5", "_p95")
-    df = df.crossJoin(F.broadcast(rq))
+    df = df.withColumns(scalars(rq))
     spread = F.col("_p95") - F.col("_p5")
     scaled = F.when(spread > 0, (F.col("content_raw") - F.col("_p5")) / spread * 100)
     clipped = F.when(scaled.isNotNull(), F.least(F.greatest(scaled, F.lit(0.0)), F.lit(100.0)))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewise.functions.stats import quantiles, unpivot
+from pricewise.functions.stats import quantiles, scalars, unpivot
 
 LOW_CARDINALITY = 150
 
@@ -89,7 +89,7 @@ def medians(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def distribution(df: DataFrame, dimension: str, value: Column) -> DataFrame:
     """Count and share per value of ``value``, nulls as their own group."""
     counts = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("count"))
-    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    share = F.col("count") / F.lit(df.count())
     return counts.select(F.lit(dimension).alias("dimension"), F.col("value").cast("string"), "count",
                          share.alias("share"))
 
@@ -106,11 +106,11 @@ def histogram(df: DataFrame, series: str, value: str, bins: int) -> DataFrame:
     vals = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
     stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.avg("v").alias("mean"), F.count("v").alias("n"))
     med = quantiles(vals, "v", [0.5]).select(F.col("q").alias("median"))
-    bounds = (stats.where(F.col("n") > 0).crossJoin(med)
+    bounds = (stats.where(F.col("n") > 0).withColumns(scalars(med))
               .withColumn("lo2", F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")))
               .withColumn("hi2", F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")))
               .withColumn("width", (F.col("hi2") - F.col("lo2")) / bins))
-    binned = vals.crossJoin(F.broadcast(bounds.select("lo2", "width"))).select(
+    binned = vals.withColumns(scalars(bounds.select("lo2", "width"))).select(
         F.least(F.floor((F.col("v") - F.col("lo2")) / F.col("width")).cast("int") + 1, F.lit(bins)).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     frame = bounds.select("lo2", "width", "mean", "median", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

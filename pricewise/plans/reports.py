@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewise.functions.stats import quantiles, quantiles_wide, unpivot
+from pricewise.functions.stats import quantiles, quantiles_wide, scalars, unpivot
 from pricewise.operators import features as FE
 from pricewise.operators import reports as RP
 from pricewise.operators import targets as T
@@ -67,7 +67,7 @@ def release_summary(spark: SparkSession, folder: str) -> DataFrame:
         *[F.count_if((a >= 0) & (a <= d)).alias(f"recent_{d}") for d in (30, 90, 180, 365)],
         *[F.count_if(a / 365.25 >= y).alias(f"older_{y}y") for y in (2, 5, 10)],
         F.count("release_date").alias("_dated"))
-    out = agg.crossJoin(_median_of(df, "age", "median_age"))
+    out = agg.withColumns(scalars(_median_of(df, "age", "median_age")))
     return out.select("first_release", "last_release",
                       F.datediff("last_release", "first_release").alias("span_days"), "missing",
                       "mean_age", "median_age", "min_age", "max_age",
@@ -153,7 +153,7 @@ def discount_summary(spark: SparkSession, folder: str) -> DataFrame:
     agg = long.groupBy("threshold").agg(F.count("days").alias("reached"), F.avg("days").alias("mean_days"),
                                         F.min("days").cast("int").alias("min_days"), F.max("days").cast("int").alias("max_days"))
     med = quantiles(long, "days", [0.5], by=["threshold"]).select("threshold", F.col("q").alias("median_days"))
-    return (agg.join(med, "threshold", "left").crossJoin(total)
+    return (agg.join(med, "threshold", "left").withColumns(scalars(total))
             .select("threshold", "reached", (F.col("reached") * 100.0 / F.col("_all")).alias("pct_reached"),
                     "median_days", "mean_days", "min_days", "max_days").orderBy("threshold"))
 
@@ -167,7 +167,7 @@ def wait_class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     counts = long.groupBy("threshold", "category").agg(F.count(F.lit(1)).alias("count"))
     grid = spark.createDataFrame([(t, c) for t in T.THRESHOLDS for c in T.WAIT_LABELS], "threshold int, category string")
     total = df.agg(F.count(F.lit(1)).alias("_all"))
-    return (grid.join(counts, ["threshold", "category"], "left").crossJoin(total)
+    return (grid.join(counts, ["threshold", "category"], "left").withColumns(scalars(total))
             .select("threshold", "category", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                     (F.coalesce("count", F.lit(0)) / F.col("_all")).alias("share")))
 
@@ -196,7 +196,7 @@ def history_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(~F.coalesce("has_valid_data", F.lit(False))).alias("invalid_records"))
     med = quantiles(df.where(has).select(F.col("entry_count").cast("double").alias("v")), "v", [0.5])
     med = med.agg(F.max("q").alias("median_entries"))
-    return agg.crossJoin(med).select(
+    return agg.withColumns(scalars(med)).select(
         "with_history", "without_history", "earliest_date", "latest_date", "mean_entries", "median_entries",
         "mean_drops", "no_drop_records", "mean_cadence", "mean_max_discount", "zero_price_records",
         "negative_price_records", "invalid_records")
@@ -215,8 +215,8 @@ def series_dlc_summary(spark: SparkSession, folder: str) -> DataFrame:
                  F.avg(F.when(s > 0, s)).alias("mean_series"), F.max(F.when(s > 0, s)).alias("max_series"),
                  F.count_if(d > 0).alias("with_dlc"), F.avg(F.when(d > 0, d)).alias("mean_dlc"),
                  F.count_if(F.col("has_microtransactions") == 1).alias("with_microtransactions"))
-    out = agg.crossJoin(_median_of(df.where(s > 0), "series_count", "median_series")) \
-             .crossJoin(_median_of(df.where(d > 0), "dlcs_count", "median_dlc"))
+    out = agg.withColumns({**scalars(_median_of(df.where(s > 0), "series_count", "median_series")),
+                           **scalars(_median_of(df.where(d > 0), "dlcs_count", "median_dlc"))})
     return out.select("records", "in_series", F.try_divide(F.col("in_series") * 100.0, F.col("records")).alias("pct_in_series"),
                       "mean_series", "median_series", "max_series", "with_dlc",
                       F.try_divide(F.col("with_dlc") * 100.0, F.col("records")).alias("pct_with_dlc"),
@@ -231,8 +231,8 @@ def rating_summary(spark: SparkSession, folder: str) -> DataFrame:
                  F.count(critic).alias("critic_records"), F.avg(critic).alias("mean_critic"),
                  F.avg(F.when(critic.isNotNull(), F.col("metacritic_critic_userscore"))).alias("mean_user"),
                  F.count(F.lit(1)).alias("_all"))
-    out = agg.crossJoin(_median_of(df, "pssstore_stars_rating", "median_stars")).crossJoin(
-        _median_of(df, "pssstore_stars_rating_count", "median_votes"))
+    out = agg.withColumns({**scalars(_median_of(df, "pssstore_stars_rating", "median_stars")),
+                           **scalars(_median_of(df, "pssstore_stars_rating_count", "median_votes"))})
     return out.select("mean_stars", "median_stars", "mean_votes", "median_votes", "critic_records", "mean_critic",
                       "mean_user", F.try_divide(F.col("critic_records") * 100.0, F.col("_all")).alias("critic_coverage_pct"))
 
@@ -300,7 +300,7 @@ def content_summary(spark: SparkSession, folder: str) -> DataFrame:
     def share(c: str):
         return F.try_divide(F.col(c) * 100.0, F.col("records")).alias(f"pct_{c}")
 
-    return agg.crossJoin(med).select(
+    return agg.withColumns(scalars(med)).select(
         "records", "mean_hours_main", "median_hours_main", "max_hours_main", "mean_hours_completionist",
         "median_hours_completionist", "max_hours_completionist", "mean_voice_languages", "mean_subtitle_languages",
         "with_voice", share("with_voice"), "with_subtitles", share("with_subtitles"), "mean_trophies",
@@ -333,7 +333,7 @@ def top_tokens_with_other(spark: SparkSession, folder: str, k: int = 11, other:
     rest = (counts.join(F.broadcast(top.select("token")), "token", "left_anti")
             .agg(F.sum("count").alias("count")).where(F.col("count") > 0)
             .select(F.lit(k + 1).alias("rank"), F.lit(other).alias("token"), "count"))
-    return (top.select("rank", "token", "count").unionByName(rest).crossJoin(total)
+    return (top.select("rank", "token", "count").unionByName(rest).withColumns(scalars(total))
             .select(F.col("rank").cast("int"), "token", F.col("count").cast("bigint"),
                     (F.col("count") / F.col("_total")).alias("share")))
 
