@@ -146,14 +146,18 @@ def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per discount depth: records that reached it and the days it took."""
-    df = CatalogContext(spark, folder).discounts()
-    total = df.agg(F.count(F.lit(1)).alias("_all"))
-    long = unpivot(df, [T.days_col(t) for t in T.THRESHOLDS], "_c", "days").withColumn(
+    ctx = CatalogContext(spark, folder)
+    days = [T.days_col(t) for t in T.THRESHOLDS]
+    # The per-record days feed four aggregations; write them once instead of
+    # merging the price histories for each.
+    df = ctx.checkpoint(ctx.discounts().select(*days))
+    long = unpivot(df, days, "_c", "days").withColumn(
         "threshold", F.regexp_extract("_c", "([0-9]+)", 1).cast("int"))
     agg = long.groupBy("threshold").agg(F.count("days").alias("reached"), F.avg("days").alias("mean_days"),
-                                        F.min("days").cast("int").alias("min_days"), F.max("days").cast("int").alias("max_days"))
+                                        F.min("days").cast("int").alias("min_days"), F.max("days").cast("int").alias("max_days"),
+                                        F.count(F.lit(1)).alias("_all"))
     med = quantiles(long, "days", [0.5], by=["threshold"]).select("threshold", F.col("q").alias("median_days"))
-    return (agg.join(med, "threshold", "left").withColumns(scalars(total))
+    return (agg.join(med, "threshold", "left")
             .select("threshold", "reached", (F.col("reached") * 100.0 / F.col("_all")).alias("pct_reached"),
                     "median_days", "mean_days", "min_days", "max_days").orderBy("threshold"))
 
@@ -164,10 +168,12 @@ def wait_class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     cats = [f"{T.days_col(t)}_category" for t in T.THRESHOLDS]
     long = unpivot(df, cats, "_c", "category", value_type="string").withColumn(
         "threshold", F.regexp_extract("_c", "([0-9]+)", 1).cast("int"))
-    counts = long.groupBy("threshold", "category").agg(F.count(F.lit(1)).alias("count"))
+    counts = (long.groupBy("threshold", "category").agg(F.count(F.lit(1)).alias("count"))
+              .withColumn("_all", F.sum("count").over(Window.partitionBy("threshold"))))
+    totals = counts.groupBy("threshold").agg(F.max("_all").alias("_all"))
     grid = spark.createDataFrame([(t, c) for t in T.THRESHOLDS for c in T.WAIT_LABELS], "threshold int, category string")
-    total = df.agg(F.count(F.lit(1)).alias("_all"))
-    return (grid.join(counts, ["threshold", "category"], "left").withColumns(scalars(total))
+    return (grid.join(F.broadcast(totals), "threshold", "left")
+            .join(counts.drop("_all"), ["threshold", "category"], "left")
             .select("threshold", "category", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                     (F.coalesce("count", F.lit(0)) / F.col("_all")).alias("share")))
 
@@ -182,6 +188,9 @@ def history_summary(spark: SparkSession, folder: str) -> DataFrame:
     df = (stats.join(prices, "record_id", "left").join(drops, "record_id", "left").join(quality, "record_id", "left")
           .withColumn("price_drops", F.coalesce("price_drops", F.lit(0)))
           .withColumn("max_discount_percent", F.when(F.col("base_price") > 0, (F.col("base_price") - F.col("min_plausible_price")) / F.col("base_price") * 100)))
+    # One row per record; written once so the roll-up and the median do not
+    # each merge the price histories again.
+    df = ctx.checkpoint(df)
     has = F.col("entry_count") > 0
     agg = df.agg(
         F.count_if(has).alias("with_history"), F.count_if(~has).alias("without_history"),

@@ -32,6 +32,8 @@ CASES = {
     "record_days_to_first_price": (histories.days_to_first_record, ["record_id"]),
     "record_price_amplitude": (histories.price_amplitude, ["record_id"]),
     "record_early_discount": (histories.early_discount_flags, ["record_id"]),
+    "discount_depth_summary": (reports.discount_summary, ["threshold"]),
+    "wait_class_shares": (reports.wait_class_distribution, ["threshold", "category"]),
 }
 
 
