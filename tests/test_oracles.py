@@ -34,6 +34,8 @@ CASES = {
     "record_early_discount": (histories.early_discount_flags, ["record_id"]),
     "discount_depth_summary": (reports.discount_summary, ["threshold"]),
     "wait_class_shares": (reports.wait_class_distribution, ["threshold", "category"]),
+    "release_overview": (reports.release_summary, []),
+    "base_price_segments": (reports.price_segment_counts, ["segment"]),
 }
 
 
