@@ -36,6 +36,8 @@ CASES = {
     "wait_class_shares": (reports.wait_class_distribution, ["threshold", "category"]),
     "release_overview": (reports.release_summary, []),
     "base_price_segments": (reports.price_segment_counts, ["segment"]),
+    "store_rating_overview": (reports.rating_summary, []),
+    "download_size_ranges": (reports.size_distribution, ["size_range"]),
 }
 
 
