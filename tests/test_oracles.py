@@ -38,6 +38,7 @@ CASES = {
     "base_price_segments": (reports.price_segment_counts, ["segment"]),
     "store_rating_overview": (reports.rating_summary, []),
     "download_size_ranges": (reports.size_distribution, ["size_range"]),
+    "price_history_overview": (reports.history_summary, []),
 }
 
 
