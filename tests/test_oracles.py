@@ -39,6 +39,7 @@ CASES = {
     "store_rating_overview": (reports.rating_summary, []),
     "download_size_ranges": (reports.size_distribution, ["size_range"]),
     "price_history_overview": (reports.history_summary, []),
+    "numeric_field_summary": (reports.describe_numeric, ["column_name"]),
 }
 
 
