@@ -78,12 +78,9 @@ def _grouped_quartiles(long: DataFrame) -> DataFrame:
 
 def medians(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """One row: the exact median of each named expression (mean of the middle two)."""
-    spark = df.sparkSession
     exprs = df.select(*[c.cast("double").alias(name) for name, c in columns.items()])
     q = quantiles(unpivot(exprs, list(columns), "_name", "_v"), "_v", [0.5], by=["_name"])
-    got = {r["_name"]: r["q"] for r in q.collect()}
-    return spark.createDataFrame([tuple(got.get(n) for n in columns)],
-                                 ", ".join(f"{n} double" for n in columns))
+    return q.agg(*[F.max(F.when(F.col("_name") == n, F.col("q"))).alias(n) for n in columns])
 
 
 def distribution(df: DataFrame, dimension: str, value: Column) -> DataFrame:
