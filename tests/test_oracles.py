@@ -40,6 +40,8 @@ CASES = {
     "download_size_ranges": (reports.size_distribution, ["size_range"]),
     "price_history_overview": (reports.history_summary, []),
     "numeric_field_summary": (reports.describe_numeric, ["column_name"]),
+    "record_platforms": (records.conform_platforms, ["record_id"]),
+    "console_platform_mix": (reports.platform_mix, []),
 }
 
 
