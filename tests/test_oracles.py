@@ -1,6 +1,7 @@
 """Jobs against their reference SQL, run by DuckDB over the same tables."""
 
 import math
+import pathlib
 
 import duckdb
 import pytest
@@ -42,13 +43,14 @@ CASES = {
     "numeric_field_summary": (reports.describe_numeric, ["column_name"]),
     "record_platforms": (records.conform_platforms, ["record_id"]),
     "console_platform_mix": (reports.platform_mix, []),
+    "mean_price_by_age_rating": (reports.mean_price_by_rating, ["dimension", "value"]),
 }
 
 
 def _duck(folder: str, sql: str):
     con = duckdb.connect()
-    for t in ("raw_records", "price_points"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for path in sorted(pathlib.Path(folder).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return [dict(zip(names, row)) for row in cur.fetchall()]
