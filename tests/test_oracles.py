@@ -44,6 +44,7 @@ CASES = {
     "record_platforms": (records.conform_platforms, ["record_id"]),
     "console_platform_mix": (reports.platform_mix, []),
     "mean_price_by_age_rating": (reports.mean_price_by_rating, ["dimension", "value"]),
+    "category_shares": (reports.category_distribution, ["dimension", "value"]),
 }
 
 
