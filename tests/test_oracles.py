@@ -45,6 +45,7 @@ CASES = {
     "console_platform_mix": (reports.platform_mix, []),
     "mean_price_by_age_rating": (reports.mean_price_by_rating, ["dimension", "value"]),
     "category_shares": (reports.category_distribution, ["dimension", "value"]),
+    "series_dlc_overview": (reports.series_dlc_summary, []),
 }
 
 
