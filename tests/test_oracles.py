@@ -46,6 +46,7 @@ CASES = {
     "mean_price_by_age_rating": (reports.mean_price_by_rating, ["dimension", "value"]),
     "category_shares": (reports.category_distribution, ["dimension", "value"]),
     "series_dlc_overview": (reports.series_dlc_summary, []),
+    "price_and_wait_histograms": (reports.price_histogram, ["series", "bin"]),
 }
 
 
