@@ -47,6 +47,8 @@ CASES = {
     "category_shares": (reports.category_distribution, ["dimension", "value"]),
     "series_dlc_overview": (reports.series_dlc_summary, []),
     "price_and_wait_histograms": (reports.price_histogram, ["series", "bin"]),
+    "record_flags": (records.conform_flags, ["record_id"]),
+    "binary_flag_shares": (reports.flag_shares, ["flag"]),
 }
 
 
