@@ -81,6 +81,8 @@ LABELLED = """
 - # # # # $ $ $ %
 
 - Great### deals*** on%%% every$$$ phone&&& and*** tablet,### this$$$ week%%% only.*** Call&&& now### to*** save$$$ more%%% money.###
+- Our*** new%%% store&&& opens### on*** Monday.%%% Come$$$ early,*** bring&&& friends### and%%% get*** a$$$ free### cup%%% of*** tea,&&& a%%% pen### or$$$ a*** small&&& bag.***
+- bread, | Milk | butter. | eggs | flour | Sugar | salt. | rice | beans, | pasta | tomatoes | onions | Apples | pears. | plums | figs | nuts | dates | honey | jam.
 - Best$$$ of%%% all*** free### gifts&&& for%%% you.***
 - Order&&& today*** and### win.$$$
 
@@ -156,7 +158,7 @@ def trained_model() -> LinearChainCrf:
     pages = [page.splitlines() for page in LABELLED.strip().split("\n\n")]
     features = np.array([line_features(line[2:]) for page in pages for line in page])
     labels = np.array([int(line[0] == "+") for page in pages for line in page])
-    return LinearChainCrf(1 + N_SLOTS * SLOT, 2).fit(features, [len(p) for p in pages], labels, penalty=0.1)
+    return LinearChainCrf(1 + N_SLOTS * SLOT, 2).fit(features, [len(p) for p in pages], labels, penalty=0.02)
 
 
 def content_shares(texts: list[str]) -> list[float]:
