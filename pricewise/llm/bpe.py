@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -153,7 +154,7 @@ def encode_texts(spark: SparkSession, text: Column, path: str) -> Column:
     shared = spark.sparkContext.broadcast(read_vocabulary(path))
 
     @F.arrow_udf("binary")
-    def encoded(batches):
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for batch in batches:
             for_batch = []
@@ -169,7 +170,7 @@ def decode_tokens(spark: SparkSession, tokens: Column, path: str) -> Column:
     shared = spark.sparkContext.broadcast(read_vocabulary(path)["texts"])
 
     @F.arrow_udf("string")
-    def decoded(batches):
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of = shared.value.__getitem__
         for batch in batches:
             yield pa.array([" ".join(map(of, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch], pa.string())
