@@ -12,7 +12,7 @@ sorted pair keys, and every word merges its lowest-ranked pair.
 
 Defined results: a null or empty text gives no tokens and decodes to an empty
 text; texts of any length are encoded whole; repeated rows give equal tokens;
-an empty table gives an empty result; other columns pass through.
+an empty table gives an empty result; the named columns are kept.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 WHITE_SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 PIECES = regex.compile(rf"[^{WHITE_SPACE}]+")
@@ -34,7 +35,8 @@ WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE_SPACE
 SEPARATORS = regex.compile(r"[\x1C-\x1F]")
 WORD_END = "</w>"
 NO_RANK = np.iinfo(np.int64).max
-CACHED_PIECES = 400_000  # pieces kept per task; the cache starts afresh beyond it
+BATCH_ROWS = 256
+CACHED_PIECES = 150_000  # pieces kept per task; the cache starts afresh beyond it
 
 
 def byte_letters() -> list[str]:
@@ -149,33 +151,38 @@ class Encoder:
         return [b"".join([known[p] for p in of]) for of in pieces]
 
 
-def encode_texts(spark: SparkSession, text: Column, path: str) -> Column:
-    """The text's token ids, packed as little-endian unsigned 32-bit integers (binary)."""
+def encode_texts(spark: SparkSession, docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns of ``docs`` with its texts' ``tokens``, packed as little-endian unsigned 32-bit integers."""
     shared = spark.sparkContext.broadcast(read_vocabulary(path))
 
-    @F.arrow_udf("binary")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for batch in batches:
-            for_batch = []
-            for at in range(0, len(batch), 256):  # bounds the pieces held at once
-                for_batch += encoder.encode(batch.slice(at, 256).to_pylist())
-            yield pa.array(for_batch, pa.binary())
+        for part in small_batches(batches):
+            tokens = pa.array(encoder.encode(part.column("_text").to_pylist()), pa.binary())
+            yield part.drop_columns("_text").append_column("tokens", tokens)
 
-    return encoded(text)
+    kept = docs.select(*keep, F.col("text").alias("_text"))
+    return kept.mapInArrow(encoded, StructType([*kept.schema.fields[:-1], StructField("tokens", BinaryType())]))
 
 
-def decode_tokens(spark: SparkSession, tokens: Column, path: str) -> Column:
-    """The text of packed token ids: the tokens' own texts with spaces between, as the vocabulary has no decoder."""
+def decode_tokens(spark: SparkSession, encoded: DataFrame, path: str) -> DataFrame:
+    """``encoded`` with the ``decoded`` text of its tokens: their own texts with spaces between, as there is no decoder."""
     shared = spark.sparkContext.broadcast(read_vocabulary(path)["texts"])
 
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = shared.value.__getitem__
-        for batch in batches:
-            yield pa.array([" ".join(map(of, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch], pa.string())
+        for part in small_batches(batches):
+            texts = [" ".join(map(of, np.frombuffer(t.as_py() or b"", "<u4").tolist())) for t in part.column("tokens")]
+            yield part.append_column("decoded", pa.array(texts, pa.string()))
 
-    return decoded(tokens)
+    return encoded.mapInArrow(decoded, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time: what comes of them is larger, and is handed on before the next ones are read."""
+    for batch in batches:
+        for at in range(0, len(batch), BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
 
 
 def vocabulary_path() -> str:
@@ -185,13 +192,12 @@ def vocabulary_path() -> str:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id``, the packed ``tokens`` and their number for each document."""
-    return (docs.select("doc_id", encode_texts(spark, F.col("text"), path or vocabulary_path()).alias("tokens"))
-            .select("doc_id", "tokens", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens")))
+    return (encode_texts(spark, docs, path or vocabulary_path())
+            .withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long")))
 
 
 def token_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     encoded = encode_documents(spark, spark.read.parquet(f"{folder}/documents.parquet"), path)
-    decoded = encoded.withColumn("decoded", decode_tokens(spark, F.col("tokens"), path or vocabulary_path()))
-    return decoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return decode_tokens(spark, encoded, path or vocabulary_path()).select(
+        "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
