@@ -36,7 +36,7 @@ SEPARATORS = regex.compile(r"[\x1C-\x1F]")
 WORD_END = "</w>"
 NO_RANK = np.iinfo(np.int64).max
 BATCH_ROWS = 256
-CACHED_PIECES = 150_000  # pieces kept per task; the cache starts afresh beyond it
+CACHED_PIECES = 100_000  # beyond it, pieces that were not met since the last time are forgotten
 
 
 def byte_letters() -> list[str]:
@@ -107,9 +107,10 @@ def merge_words(words: list[bytes], vocabulary: dict) -> tuple[np.ndarray, np.nd
 def piece_words(piece: str) -> list[bytes]:
     """The words of a piece without white space, in composed form and lower case, as UTF-8."""
     if not piece.isascii():
-        # one character at a time: a sigma at the end of a word is not treated apart
-        piece = "".join(map(str.lower, unicodedata.normalize("NFC", piece)))
-    return [w.encode() for w in WORDS.findall(piece.lower() if piece.isascii() else piece)]
+        # a sigma at the end of a word is not treated apart, as str.lower() would
+        piece = unicodedata.normalize("NFC", piece).replace("\u03A3", "\u03C3")
+    piece = piece.lower()
+    return [piece.encode()] if piece.isalpha() else [w.encode() for w in WORDS.findall(piece)]
 
 
 class Encoder:
@@ -119,6 +120,7 @@ class Encoder:
         self.vocabulary = vocabulary
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary["special"])) + ")")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def learn(self, pieces: set[str]) -> None:
         """Add the packed tokens of new pieces to ``known``."""
@@ -143,10 +145,11 @@ class Encoder:
         # str.split() also cuts at four control characters that are no white space here
         pieces = [PIECES.findall(t) if SEPARATORS.search(t) else t.split() for t in (t or "" for t in texts)]
         if len(self.known) > CACHED_PIECES:
-            self.known = {}
+            self.known, self.older = {}, self.known
         new = set().union(*pieces).difference(self.known)
-        if new:
-            self.learn(new)
+        seen = new.intersection(self.older)  # pieces still in use move over, the rest goes next time
+        self.known.update((p, self.older[p]) for p in seen)
+        self.learn(new - seen)
         known = self.known
         return [b"".join([known[p] for p in of]) for of in pieces]
 
