@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm import bpe, mixing, private_data, simhash, toxicity
+from pricewise.llm.batches import bound_text_batches
 from pricewise.session import materialize
 
 
@@ -27,6 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind, and ``n_chars`` set to the new length where it is present."""
+    bound_text_batches(spark)
     text = private_data.masked(F.col("text"))
     changed = docs.withColumn("text", text)
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed

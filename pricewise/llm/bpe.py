@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from pricewise.llm.batches import bound_text_batches
+
 WHITE_SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 PIECES = regex.compile(rf"[^{WHITE_SPACE}]+")
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE_SPACE}\p{{L}}\p{{N}}]+")
@@ -156,6 +158,7 @@ class Encoder:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of ``docs`` with its texts' ``tokens``, packed as little-endian unsigned 32-bit integers."""
+    bound_text_batches(spark)
     shared = spark.sparkContext.broadcast(read_vocabulary(path))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.llm.batches import bound_text_batches
 from pricewise.llm.url_rules import url_host
 from pricewise.session import materialize
 
@@ -203,6 +204,7 @@ def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     The per-host node lists are written first, so Spark knows their size when
     it chooses how to join them.
     """
+    bound_text_batches(spark)
     pages = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
     low = materialize(spark, unimportant_nodes(pages).withColumnRenamed("host", "site"), "style_nodes")
     return (pages.join(low, F.col("host") == F.col("site"), "left")

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.llm.batches import bound_text_batches
 from pricewise.llm.crf import LinearChainCrf
 
 SYMBOLS = b"#*$%&|<>"
@@ -196,6 +197,7 @@ def text_quality(text: Column) -> Column:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, content share and the verdict of every document."""
+    bound_text_batches(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return (docs.select("doc_id", text_quality(F.col("text")).alias("quality")).select("doc_id", "quality.*")

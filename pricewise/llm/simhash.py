@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.llm.batches import bound_text_batches
 from pricewise.llm.components import connected_components
 from pricewise.session import materialize
 
@@ -101,6 +102,7 @@ def fingerprint_links(spark: SparkSession, nodes: DataFrame, blocks: int = BLOCK
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(doc_id, fp, component_id) for each row of ``docs``; the component is the smallest doc_id reachable."""
+    bound_text_batches(spark)
     prints = materialize(spark, docs.select("doc_id", fingerprint(F.col("text")).alias("fp")), "fingerprints")
     nodes = materialize(spark, prints.groupBy("fp").agg(F.min("doc_id").alias("id")), "fingerprints")
     named = nodes.where(F.col("id").isNotNull())

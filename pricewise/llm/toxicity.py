@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.llm.batches import bound_text_batches
 from pricewise.session import materialize
 
 MAX_EXAMPLES = 20_000
@@ -131,6 +132,7 @@ def learn_examples(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_
     Term counts are Spark aggregates; the driver gets the telling terms and the
     examples' short vectors over them, both bounded by parameters.
     """
+    bound_text_batches(spark)
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
@@ -175,6 +177,7 @@ def learn_examples(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_
 
 def toxicity(spark: SparkSession, text: Column, index: ExampleIndex) -> Column:
     """Struct of the text's score and its evidence: the nearest examples with similarity and label."""
+    bound_text_batches(spark)
     shared = spark.sparkContext.broadcast(index)
     kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struct(
         [("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())])))])
