@@ -103,7 +103,8 @@ FORMS = (
     ("(this|see|subject to|covered by) (the )?{name}" + VERSION, "", 0.85),
     ("{name}" + VERSION, "", 0.7),
 )
-MENTION = r"(?i)(licen[sc]| cc0? |creative commons|all rights reserved)"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+MENTION = r"(?i)licen[sc]|(?<![a-z0-9])cc0?(?![a-z0-9])|creative|reserved"  # every phrase and signature has one of these
 
 
 def signatures() -> list[tuple[str, str, str, str, float]]:
@@ -153,13 +154,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     last = [F.when(n > 0, F.col("_n") - phrase.count(" ") - 1 - (count_spaces(F.element_at(p, -1)) - 1))
             for p, n, (phrase, _) in zip(pieces, places, BASE_PHRASES)]
     base = F.array_compact(F.array(*[F.when(n > 0, F.lit(label)) for n, (_, label) in zip(places, BASE_PHRASES)]))
-    lower = F.translate(words, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     closely = F.struct(sum(places[1:], places[0]).cast("long").alias("n_base"),
                        F.least(*first).cast("long").alias("first_word"), F.greatest(*last).cast("long").alias("last_word"),
-                       base.alias("base_labels"), detected_licenses(lower).alias("found"))
-    scanned = (docs.withColumn("_words", spaced_words(F.col("text")))
-               .withColumn("_n", count_spaces(words) - 1)
-               .withColumn("_scan", F.when(F.regexp_like(words, F.lit(MENTION)), closely)))
+                       base.alias("base_labels"), detected_licenses(F.col("_lower")).alias("found"))
+    # only the count and one search read every text; the rest is done where a licence may be mentioned
+    scanned = (docs.withColumn("_n", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)))
+               .withColumn("_words", F.when(F.regexp_like("text", F.lit(MENTION)), spaced_words(F.col("text"))))
+               # a column of its own: inside the rules' loop it would be worked out for each rule
+               .withColumn("_lower", F.translate("_words", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+               .withColumn("_scan", F.when(F.col("_words").isNotNull(), closely)))
     labels = F.array_sort(F.array_distinct(F.concat(F.col("_scan.base_labels"), F.col("_scan.found.label"))))
     score = F.when(F.col("_scan.n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max("_scan.found.sure"), F.lit(0.0)))
     result = F.struct(
@@ -167,7 +170,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.col("_scan.first_word").alias("first_word"), F.col("_scan.last_word").alias("last_word"),
         F.coalesce(F.array_sort("_scan.base_labels"), F.array().cast("array<string>")).alias("base_labels"),
         F.coalesce(labels, F.array().cast("array<string>")).alias("labels"), score.alias("score"))
-    return scanned.withColumn("license_scan", result).drop("_words", "_n", "_scan")
+    return scanned.withColumn("license_scan", result).drop("_words", "_lower", "_n", "_scan")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
