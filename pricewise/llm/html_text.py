@@ -106,6 +106,9 @@ def page_blocks(page: str | None) -> Iterator[tuple[str, bool, bool, str]]:
         begin = page.find("<", at)
         match = TAG.match(page, begin) if begin >= 0 else None
         if not match:
+            if begin >= 0 and page[begin:] in ("<", "</"):  # a tag cut off before its name
+                pieces.append(page[at:begin])
+                break
             end = len(page) if begin < 0 else begin + 1
             pieces.append(page[at:end])
             at = end
