@@ -15,10 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewise.functions.lookups import bounded_rows
-
 DEFAULT_BUCKETS = 256
-MAX_GROUPS = 10_000
 
 
 def scalars(one_row: DataFrame) -> dict[str, Column]:
@@ -54,8 +51,7 @@ def cumulative_counts(df: DataFrame, value: str, by: Sequence[str] = (),
     cuts = counts.groupBy(*by).agg(
         F.percentile_approx(value, probs, 10_000).alias("_cuts"))
     if by:
-        bounded_rows(cuts.select(*by), MAX_GROUPS)
-        with_cuts = counts.join(F.broadcast(cuts), by, "inner")
+        with_cuts = counts.join(cuts, by, "inner")
     else:
         with_cuts = counts.withColumns(scalars(cuts))
     bucketed = with_cuts.withColumn(
@@ -70,7 +66,7 @@ def cumulative_counts(df: DataFrame, value: str, by: Sequence[str] = (),
                    ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .withColumn("_n", F.sum("_btot").over(Window.partitionBy(*by)))
                .drop("_btot"))
-    return (bucketed.join(F.broadcast(offsets), [*by, "_bucket"], "inner")
+    return (bucketed.join(offsets, [*by, "_bucket"], "inner")
             .select(*by, value, "_cnt", (F.col("_off") + F.col("_run") - F.col("_cnt")).alias("_below"), "_n"))
 
 

@@ -143,7 +143,7 @@ def fit_preprocessing(train: DataFrame, roles: dict, scaler: str = "none", clip:
     if encoder not in ("ordinal", "onehot"):
         encoder = "ordinal"
     numeric = (roles.get("numeric_continuous", []) + roles.get("numeric_discrete_zero", [])
-               + roles.get("numeric_discrete_median", []) + roles.get("ordinal_cols", []))
+               + roles.get("numeric_discrete_median", []) + roles.get("ordinal_cols", []) + roles.get("score_cols", []))
     prep = Preprocessing(roles, scaler, clip, encoder)
     prep.stats["numeric"] = numeric_stats(train, numeric)
     cats = {}

@@ -370,14 +370,14 @@ def genre_columns(tag_genres: Column) -> dict[str, Column]:
     tags = F.split(V.as_text(_f(_gg(), "Tags")), ",")
     from_tags = F.coalesce(F.flatten(F.transform(tags, lambda t: F.coalesce(
         F.try_element_at(tag_genres, t), F.array().cast("array<string>")))), F.array().cast("array<string>"))
-    picks = []
-    for g in GENRES:
+    def flagged(g: str) -> Column:
         flags = [_f(obj, f"Genre{g}") for obj in (_gg(), _pp())]
-        set_by_flag = F.lit(False)
-        for fl in flags:
-            set_by_flag = set_by_flag | F.coalesce(V.is_number(fl) & (F.try_variant_get(fl, "$", "double") == 1), F.lit(False))
-        picks.append(F.when(set_by_flag | F.array_contains(from_tags, g), F.lit(g)))
-    out = F.filter(F.array(*picks), lambda g: g.isNotNull())
+        return F.array_compact(F.array(*[F.when(V.is_number(fl) & (F.try_variant_get(fl, "$", "double") == 1), F.lit(g))
+                                         for fl in flags]))
+
+    # one list of hits, so the tag lookup stands in the plan once; the intersection keeps the fixed order
+    hits = F.concat(from_tags, *map(flagged, GENRES))
+    out = F.array_intersect(F.array(*map(F.lit, GENRES)), hits)
     return {"genres": F.when(F.size(out) > 0, out)}
 
 

@@ -48,7 +48,7 @@ def discount_metrics(merged: DataFrame, attrs: DataFrame) -> DataFrame:
     for n, _ in EARLY_WINDOWS:
         cols.append(F.when(F.col("_b") > 0, F.round((F.col("_b") - F.col(f"_m{n}")) / F.col("_b") * 100, 2))
                     .alias(f"discount_pct_at_{n}d"))
-    cols.append(F.greatest(F.datediff("_first", "_r"), F.lit(0)).alias("days_to_first_price_record"))
+    cols.append(F.when(F.col("_r").isNotNull(), F.greatest(F.datediff("_first", "_r"), F.lit(0))).alias("days_to_first_price_record"))
     return g.select(*cols)
 
 

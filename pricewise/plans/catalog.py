@@ -12,7 +12,7 @@ from pricewise.operators import reports as RP
 from pricewise.operators import targets as T
 from pricewise.plans.context import CatalogContext
 from pricewise.plans.records import scope_condition
-from pricewise.session import new_output_dir, stable_dir
+from pricewise.session import new_output_dir, source_key, stable_dir
 from pricewise.sources import landing as L
 
 CATALOG_COLUMNS = [
@@ -32,7 +32,7 @@ EXPORT_DROPS = ["genres", "rating_descriptions", "voice_languages", "subtitle_la
 def land_raw_dump(spark: SparkSession, folder: str, landing_dir: str | None = None) -> DataFrame:
     """Land the crawl dump (resumable, per dump file) and return the typed landing rows."""
     ctx = CatalogContext(spark, folder)
-    target = landing_dir or stable_dir(spark, "landing")
+    target = landing_dir or stable_dir(spark, f"landing/{source_key(folder)}")
     L.land(spark, ctx.inputs.raw_records, target)
     return L.read_landed(spark, target).select("record_id", "slug", "request_kind", "has_ps_store", "has_gg_deals",
                                                "has_plat_prices", "status")

@@ -39,6 +39,9 @@ _SIMPLE_GROUPS = {
 
 class CatalogContext:
     def __init__(self, spark: SparkSession, folder: str, as_of: str = AS_OF):
+        # Spark would derive constraints from every nested parsing rule, which takes longer than the jobs themselves
+        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.inputs = Inputs(spark, folder)
         self.as_of = as_of

@@ -207,7 +207,7 @@ def grid_search_forest(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """The largest impurity importances of the tuned forest, by model input name."""
     ctx = CatalogContext(spark, folder)
-    _, _, _, fitted = _tuned_forest(ctx, "release_day", SMALL_FOREST_GRID)
+    _, _, _, fitted = _tuned_forest(ctx, "release_day", FOREST_GRID)
     imp = fitted.model.featureImportances.toArray().tolist()
     ranked = sorted(zip(fitted.names, imp), key=lambda x: (-x[1], x[0]))[:k]
     return spark.createDataFrame([(i + 1, n, float(v)) for i, (n, v) in enumerate(ranked)],
@@ -244,11 +244,13 @@ def kernel_svm_classifier(spark: SparkSession, folder: str) -> DataFrame:
     roles = PR.FEATURE_SETS["engineered"]
     options = {"scaler": "minmax", "clip": True, "encoder": "onehot"}
     n = max(train.count(), 1)
+    # every kernel width and C reads the same prepared rows
+    prepared = [(ctx.checkpoint(tr), ctx.checkpoint(va)) for tr, va in TR.prepared_folds(train, roles, "label", options)]
     best = None
     for gamma in SVM_GAMMA:
         cands = [{"reg_param": 1.0 / (c * n), "C": c} for c in SVM_C]
         scores = TR.cross_validate(train, roles, TR.svm_classifier, cands, "label", options,
-                                   transform_features=TR.rff_stage(gamma))
+                                   transform_features=TR.rff_stage(gamma), prepared=prepared)
         for s in scores:
             if best is None or s["mean_score"] > best[0]:
                 best = (s["mean_score"], s["C"], gamma, s["reg_param"])

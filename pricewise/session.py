@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -79,3 +80,8 @@ def materialize(spark: SparkSession, df: DataFrame, job: str = "stage") -> DataF
 def stable_dir(spark: SparkSession, job: str) -> str:
     """A stable folder for a job that resumes across runs (landing, streams)."""
     return f"{checkpoint_root(spark)}/pricewise/{job}"
+
+
+def source_key(folder: str) -> str:
+    """A folder name for what belongs to one input folder, so two inputs never share a landing table or model."""
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]

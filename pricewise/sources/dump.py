@@ -42,9 +42,9 @@ def parse_dump(texts: DataFrame) -> DataFrame:
     return items.select("dump_file", "dump_pos", "fetched_at", F.explode("_item").alias("slug", "_rec"))
 
 
-def record_id(dump_file: Column, dump_pos: Column) -> Column:
-    """A stable record identity from the record's place in the dump."""
-    return F.xxhash64(dump_file, dump_pos)
+def record_id(dump_file: Column, dump_pos: Column, slug: Column) -> Column:
+    """A stable record identity from the record's place in the dump; an object may hold several slugs."""
+    return F.xxhash64(dump_file, dump_pos, slug)
 
 
 def _provider_text(key: str) -> Column:
@@ -55,7 +55,7 @@ def _provider_text(key: str) -> Column:
 def dump_records(parsed: DataFrame) -> DataFrame:
     """Records in the ``raw_records`` shape."""
     return parsed.select(
-        record_id(F.col("dump_file"), F.col("dump_pos")).alias("record_id"), "dump_file",
+        record_id(F.col("dump_file"), F.col("dump_pos"), F.col("slug")).alias("record_id"), "dump_file",
         F.col("dump_pos").cast("int").alias("dump_pos"), "slug",
         F.variant_get(F.col("_rec"), "$.Request", "string").alias("request"),
         *[_provider_text(key).alias(col) for col, key in PROVIDER_KEYS.items()],
@@ -71,7 +71,7 @@ def dump_price_points(parsed: DataFrame) -> DataFrame:
                                                          e["x"].alias("x"), e["y"].alias("y")))
 
     per_provider = [entries(p) for p in HISTORY_PROVIDERS]
-    rid = record_id(F.col("dump_file"), F.col("dump_pos")).alias("record_id")
+    rid = record_id(F.col("dump_file"), F.col("dump_pos"), F.col("slug")).alias("record_id")
     return (parsed.select(rid, F.col("fetched_at").cast("timestamp").alias("fetched_at"),
                           F.inline(F.concat(*per_provider)))
             .select("record_id", "provider", "entry_pos", "x", "y", "fetched_at"))

@@ -50,5 +50,5 @@ def write_table(df: DataFrame, path: str, output_format: str = "parquet") -> str
 
 
 def read_catalog_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a headed catalog CSV with a declared schema (doubled quotes escape quotes)."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    """Read a headed catalog CSV with a declared schema (doubled quotes escape quotes); unreadable values raise."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("header", True).option("escape", '"').csv(path)
