@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from pricewise.plans import features, histories, records
+from pricewise.plans import catalog, features, histories, records
 from tests.helpers import by_id, make_folder
 
 D = dt.date
@@ -129,3 +129,18 @@ def test_wait_and_label_boundaries(spark):
         .withColumn("days_to_33_percent_discount", F.lit(None).cast("int"))
     got = [r[0] for r in out.select(label_columns(F.col("age"))["has_50_percent_discount_before_1_year"]).collect()]
     assert got == [1, 0, 0, None]
+
+
+def test_without_release_date_there_are_no_days_to_the_first_price(spark, data_dir, scratch_dir):
+    records_in = [{"record_id": 1, "ps": {"Name": "A"}}, {"record_id": 2, "ps": {"Name": "B", "ReleaseDate": "2023-01-01"}}]
+    points = [(i, "GGDeals", 0, "2023-01-11", "20") for i in (1, 2)]
+    folder = make_folder(spark, scratch_dir, f"{data_dir}/sf0.001", records_in, points)
+    got = by_id(histories.days_to_first_record(spark, folder))
+    assert (got[1]["days_to_first_price_record"], got[2]["days_to_first_price_record"]) == (None, 10)
+
+
+def test_two_inputs_with_equal_file_names_are_both_landed(spark, data_dir, scratch_dir):
+    folders = [make_folder(spark, f"{scratch_dir}/{i}", f"{data_dir}/sf0.001", [{"record_id": i, "ps": {"Name": "A"}}], [])
+               for i in (1, 2)]
+    landed = [[r.record_id for r in catalog.land_raw_dump(spark, f).collect()] for f in [*folders, folders[0]]]
+    assert landed == [[1], [2], [1]]

@@ -101,3 +101,20 @@ def test_price_history_csv_round_trip(spark, scratch_dir):
     unpacked = {r.record_id: r.h for r in back.select("record_id", unpack_price_history(F.col("price_history")).alias("h")).collect()}
     assert [(e.date, e.price) for e in unpacked[1]] == [(dt.date(2024, 1, 1), 59.99), (dt.date(2024, 2, 1), 29.9)]
     assert unpacked[2] is None
+
+
+def test_two_slugs_of_one_object_are_two_records(spark, scratch_dir):
+    both = {slug: {"GGDeals": {"GameName": slug, "SalesHistory": [{"x": "2024-01-01", "y": "5"}]}} for slug in ("one", "two")}
+    with open(os.path.join(scratch_dir, "catalog-dump-00001.json"), "w", encoding="utf-8") as fh:
+        json.dump([both], fh)
+    records, points = D.read_raw_dump(spark, scratch_dir)
+    ids = {r.record_id for r in records.collect()}
+    assert len(ids) == 2 and {p.record_id for p in points.collect()} == ids
+
+
+def test_unreadable_csv_value_raises(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "bad.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("record_id,base_price\n1,nine\n")
+    with pytest.raises(Exception, match="nine|MALFORMED"):
+        read_catalog_csv(spark, path, "record_id long, base_price double").collect()
