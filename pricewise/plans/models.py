@@ -248,7 +248,8 @@ def kernel_svm_classifier(spark: SparkSession, folder: str) -> DataFrame:
     prepared = [(ctx.checkpoint(tr), ctx.checkpoint(va)) for tr, va in TR.prepared_folds(train, roles, "label", options)]
     best = None
     for gamma in SVM_GAMMA:
-        cands = [{"reg_param": 1.0 / (c * n), "C": c} for c in SVM_C]
+        # few solver steps rank the candidates; the best one is then fitted in full
+        cands = [{"reg_param": 1.0 / (c * n), "C": c, "max_iter": 20} for c in SVM_C]
         scores = TR.cross_validate(train, roles, TR.svm_classifier, cands, "label", options,
                                    transform_features=TR.rff_stage(gamma), prepared=prepared)
         for s in scores:
