@@ -44,10 +44,23 @@ def merge_price_histories(price_points: DataFrame, as_of: str = AS_OF) -> DataFr
             .agg(F.max_by("price", rank).alias("price")))
 
 
+PROVIDERS = ["GGDeals", "PlatPrices"]
+REJECT_REASONS = ["bad_date", "after_as_of", "bad_price"]
+
+
 def rejected_entry_counts(price_points: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Rejected entries per reason: bad date, after as_of, bad price."""
-    return (classify_entries(price_points, as_of).where(F.col("reject").isNotNull())
-            .groupBy(F.col("reject").alias("reason")).agg(F.count(F.lit(1)).alias("entries")))
+    """Rejected entries per provider and reason, zero included.
+
+    Repeated deliveries of an entry count once.  Only rejected rows are
+    compared for repeats, so the valid bulk of the feed is never shuffled.
+    """
+    spark = price_points.sparkSession
+    rejected = (classify_entries(price_points, as_of).where(F.col("reject").isNotNull())
+                .select("record_id", "provider", "entry_pos", F.col("reject").alias("reason"))
+                .dropDuplicates(["record_id", "provider", "entry_pos"]))
+    counts = rejected.groupBy("provider", "reason").agg(F.count(F.lit(1)).alias("entries"))
+    every = spark.createDataFrame([(p, r) for p in PROVIDERS for r in REJECT_REASONS], "provider string, reason string")
+    return every.join(counts, ["provider", "reason"], "left").fillna(0, ["entries"])
 
 
 def nest_histories(merged: DataFrame) -> DataFrame:

@@ -62,6 +62,28 @@ def catalog_frame(ctx: CatalogContext, preset: str = "default") -> DataFrame:
     return _blank_to_null(merged.select("record_id", *CATALOG_COLUMNS))
 
 
+def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that the store catalog leaves out, each with the first reason that holds.
+
+    ``out_of_scope`` and ``incomplete`` follow the catalog's own filters;
+    ``null_key`` marks complete records that can't be merged, because they have
+    no store id or no record with their store id has a name.
+    """
+    ctx = CatalogContext(spark, folder)
+    records = ctx.conformed("identity", "release", "ratings", base_price=True)
+    records = records.join(H.history_stats(ctx.merged).select("record_id", "lowest_price"), "record_id", "left")
+    rated = F.col("pegi_rating").isNotNull() | F.col("esrb_rating").isNotNull()
+    reason = (F.when(~scope_condition("default", ctx.as_of), F.lit("out_of_scope"))
+              .when(~(rated & F.col("lowest_price").isNotNull()), F.lit("incomplete"))
+              .when(F.col("id_store").isNull(), F.lit("null_key")))
+    judged = ctx.checkpoint(records.select("record_id", "id_store", "game_name", reason.alias("reason")))
+    mergeable = judged.where(F.col("reason").isNull())
+    named = mergeable.where(F.col("game_name").isNotNull()).select("id_store").distinct()
+    nameless = mergeable.where(F.col("game_name").isNull()).join(named, "id_store", "left_anti")
+    return (judged.where(F.col("reason").isNotNull()).select("record_id", "reason")
+            .unionByName(nameless.select("record_id", F.lit("null_key").alias("reason"))))
+
+
 def build_store_catalog(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Raw dump and price feed to the deduplicated catalog with price histories, written as Parquet."""
     ctx = CatalogContext(spark, folder)

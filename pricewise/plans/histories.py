@@ -13,8 +13,18 @@ from pricewise.session import new_output_dir
 
 
 def merge_price_histories(spark: SparkSession, folder: str) -> DataFrame:
-    """One dated price per (record, date): valid entries only, the tracker's latest entry wins."""
-    return CatalogContext(spark, folder).merged.select("record_id", "date", "price")
+    """One dated price per (record, date): valid entries only, the tracker's latest entry wins.
+
+    The nested histories and the reject counts are written beside the long
+    table that is returned (see ``publish_price_histories``).
+    """
+    return spark.read.parquet(publish_price_histories(spark, folder)["long"]).select("record_id", "date", "price")
+
+
+def history_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Price entries that the history merge leaves out, per provider and reason."""
+    ctx = CatalogContext(spark, folder)
+    return H.rejected_entry_counts(ctx.inputs.price_points, ctx.as_of)
 
 
 def publish_price_histories(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict:

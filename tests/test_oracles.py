@@ -6,7 +6,7 @@ import pathlib
 import duckdb
 import pytest
 
-from pricewise.plans import histories, records, reports
+from pricewise.plans import catalog, discounts, histories, records, reports
 from pricewise.plans.sql import read_sql
 
 CASES = {
@@ -49,6 +49,10 @@ CASES = {
     "price_and_wait_histograms": (reports.price_histogram, ["series", "bin"]),
     "record_flags": (records.conform_flags, ["record_id"]),
     "binary_flag_shares": (reports.flag_shares, ["flag"]),
+    "history_reject_counts": (histories.history_rejects, ["provider", "reason"]),
+    "discount_reach_by_day": (discounts.discount_survival, ["threshold", "day"]),
+    "monthly_discount_shares": (discounts.discount_calendar, ["month", "threshold"]),
+    "catalog_left_out": (catalog.catalog_rejects, ["record_id"]),
 }
 
 
