@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewise.functions.stats import scalars
 from pricewise.operators.reports import histogram
 
 
@@ -78,9 +79,26 @@ def residual_histogram(pred: DataFrame, actual: str = "actual", predicted: str =
     return histogram(pred.withColumn("_residual", F.col(actual) - F.col(predicted)), "residual", "_residual", bins)
 
 
-def accuracy(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
-    row = pred.agg(F.avg((F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double")).alias("a")).collect()[0]
-    return float(row["a"] or 0.0)
+OVERFITTING_GAP = 0.2
+
+
+def fit_report(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Test scores per class with the accuracy on training and test rows, and whether the gap between them is too wide.
+
+    Both tables hold ``label`` and ``prediction``.
+    """
+    right = F.col("label").cast("string") == F.col("prediction").cast("string")
+    shares = [rows.agg(F.avg(right.cast("double"))).first()[0] for rows in (train, test)]
+    on_train, on_test = (F.lit(s).cast("double") for s in shares)
+    return (classification_report(test).where(F.col("class") != "accuracy")
+            .withColumns({"train_accuracy": on_train, "test_accuracy": on_test, "gap": on_train - on_test,
+                          "overfitting": on_train - on_test > OVERFITTING_GAP}))
+
+
+def residual_report(pred: DataFrame) -> DataFrame:
+    """Residual histogram of ``actual`` and ``predicted``, each bin with the error metrics of all rows."""
+    bins = residual_histogram(pred).select("bin", "lower", "upper", "count")
+    return bins.withColumns(scalars(regression_report(pred)))
 
 
 def compare_runs(preds: dict[str, DataFrame], label: str = "label", prediction: str = "prediction") -> DataFrame:

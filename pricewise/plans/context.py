@@ -197,6 +197,11 @@ class CatalogContext:
         targets = self.targets(attrs, merged).drop("release_date", "base_price")
         return self.checkpoint(df.join(targets, "record_id", "left"))
 
+    @cached_property
+    def features(self) -> DataFrame:
+        """``record_features`` of all records, computed once for all models of a job."""
+        return self.record_features()
+
     def checkpoint(self, df: DataFrame) -> DataFrame:
         """Cut lineage by writing ``df`` to the shared work folder and reading it back."""
         from pricewise.session import materialize

@@ -10,7 +10,13 @@ must be read with that in mind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.functions.stats import quantiles, unpivot
@@ -21,7 +27,7 @@ from pricewise.operators import features as FE
 from pricewise.operators import targets as T
 from pricewise.plans.context import CatalogContext
 from pricewise.plans.records import in_scope, scope_condition
-from pricewise.session import new_output_dir
+from pricewise.session import materialize, new_output_dir, source_key, stable_dir
 
 LABEL_50 = T.label_name(50, "1")
 SEED = 42
@@ -140,50 +146,104 @@ def regression_residuals(spark: SparkSession, folder: str) -> DataFrame:
 # ---- trained models ----
 
 def _scoped_features(ctx: CatalogContext) -> DataFrame:
-    return ctx.record_features().where(scope_condition("default", ctx.as_of))
-
+    return ctx.features.where(scope_condition("default", ctx.as_of))
 
-def _model_frame(ctx: CatalogContext, label_expr, where=None) -> DataFrame:
-    df = _scoped_features(ctx).withColumn("label", label_expr)
-    return df.where(F.col("label").isNotNull() if where is None else where)
 
-
-def _binary_frame(ctx: CatalogContext) -> DataFrame:
-    """Labelled in-scope feature rows with their split and (training rows) fold.
+def _with_split(ctx: CatalogContext, label: Column, known: Column | None = None) -> DataFrame:
+    """In-scope feature rows whose label is known, with their split and (training rows) fold.
 
     The split and folds are taken from the rows' own labels, the same rows
     and labels ``split_train_test`` and ``stratified_folds`` rank.
     """
-    df = ctx.checkpoint(_model_frame(ctx, F.col(LABEL_50)))
+    df = _scoped_features(ctx).withColumn("label", label)
+    df = ctx.checkpoint(df.where(F.col("label").isNotNull() if known is None else known))
     split = PR.split_train_test(df.select("record_id", "label"), "label", SEED)
     folds = PR.assign_folds(split.where(F.col("split") == "train").select("record_id", "label"), "label", SEED)
     return ctx.checkpoint(df.join(split.select("record_id", "split"), "record_id")
                           .join(folds.select("record_id", "fold"), "record_id", "left"))
 
 
+def _binary_frame(ctx: CatalogContext) -> DataFrame:
+    return _with_split(ctx, F.col(LABEL_50))
+
+
+@dataclass
+class Trained:
+    """A tuned classifier, its rows with their split, and the scores of all candidates."""
+
+    fitted: TR.FittedModel
+    rows: DataFrame
+    scores: list[dict]
+    params: dict
+    transform_features: Callable | None = None
+
+    def predictions(self, split: str) -> DataFrame:
+        """record_id, label and prediction of the rows of one split."""
+        rows = self.rows.where(F.col("split") == split)
+        pred = TR.predict(self.fitted, rows, ["record_id", "label"], self.transform_features)
+        return pred if self.fitted.classes else pred.withColumns({c: F.col(c).cast("int") for c in ("label", "prediction")})
+
+    def report(self) -> DataFrame:
+        return EV.fit_report(self.predictions("train"), self.predictions("test"))
+
+
+def _publish_report(ctx: CatalogContext, trained: Trained, name: str) -> None:
+    """Write a model's test report to a new folder below ``reports/<name>``."""
+    trained.report().write.parquet(new_output_dir(ctx.spark, f"reports/{name}"))
+
+
 SMALL_FOREST_GRID = [{"num_trees": 100, "max_depth": 8, "min_leaf": 5}, {"num_trees": 100, "max_depth": 10, "min_leaf": 5}]
 
 
-def _tuned_forest(ctx: CatalogContext, feature_set: str, grid: list[dict]):
-    df = _binary_frame(ctx)
-    roles = PR.FEATURE_SETS[feature_set]
+def _tuned_forest(df: DataFrame, feature_set: str, grid: list[dict], options: dict | None = None,
+                  classes: list[str] | None = None) -> Trained:
+    """The best class-balanced forest of ``grid`` by five-fold accuracy (weighted F1 for text classes), refitted."""
+    roles, options = PR.FEATURE_SETS[feature_set], options or {}
+    codes = {c: i for i, c in enumerate(classes)} if classes else None
     train = df.where(F.col("split") == "train")
-    scores = TR.cross_validate(train, roles, TR.rf_classifier, grid, "label", {})
-    best = sorted(scores, key=lambda s: (-s["mean_score"], s["num_trees"], s["max_depth"], s.get("min_split", 0), s["min_leaf"]))[0]
+    scores = TR.cross_validate(train, roles, TR.rf_classifier, grid, "label", options, metric="f1" if classes else "accuracy",
+                               label_codes=codes)
+    best = min(scores, key=lambda s: (-s["mean_score"], s["num_trees"], s["max_depth"], s.get("min_split", 0), s["min_leaf"]))
     params = {k: best[k] for k in grid[0]}
-    fitted = TR.fit_with_prep(train, roles, TR.rf_classifier, params, "label", {})
-    return df, scores, params, fitted
+    fitted = TR.fit_with_prep(train, roles, TR.rf_classifier, params, "label", options, label_codes=codes)
+    return Trained(fitted, df, scores, params)
+
+
+def _discount_forest(ctx: CatalogContext) -> Trained:
+    return _tuned_forest(_binary_frame(ctx), "release_day", SMALL_FOREST_GRID)
+
+
+def _wait_forest(ctx: CatalogContext, depth: int = 50, options: dict | None = None) -> Trained:
+    wait = F.col(f"{T.days_col(depth)}_category")
+    return _tuned_forest(_with_split(ctx, wait, known=wait.isin(*WAIT_CLASSES)), "engineered", SMALL_FOREST_GRID, options,
+                         classes=WAIT_CLASSES)
+
+
+def _model_folder(ctx: CatalogContext, name: str) -> str:
+    return stable_dir(ctx.spark, f"models/{name}/{source_key(ctx.inputs.folder)}")
+
+
+def _save(ctx: CatalogContext, trained: Trained, name: str, path: str | None = None) -> str:
+    path = path or f"{_model_folder(ctx, name)}/{uuid.uuid4().hex}"
+    TR.save_fitted(trained.fitted, path)
+    _publish_report(ctx, trained, name)
+    return path
+
+
+def _reloaded(ctx: CatalogContext, name: str, train: Callable[[CatalogContext], Trained]) -> TR.FittedModel:
+    """The model of this crawl saved last; it is trained and saved first where there is none."""
+    return TR.load_fitted(TR.latest_saved(_model_folder(ctx, name)) or _save(ctx, train(ctx), name))
 
 
 def train_discount_classifier(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Class-balanced forest on the release-day features; test-set predictions; model saved."""
+    """Class-balanced forest on the release-day features; test-set predictions.
+
+    The model is saved for ``score_products``, with its test report.
+    """
     ctx = CatalogContext(spark, folder)
-    df, _, _, fitted = _tuned_forest(ctx, "release_day", SMALL_FOREST_GRID)
-    TR.save_fitted(fitted, out_dir or new_output_dir(spark, "discount_classifier"))
-    test = df.where(F.col("split") == "test")
-    pred = TR.predict(fitted, test, "label", keep=["record_id", "label"])
-    return pred.select("record_id", F.col("label").cast("int"), F.col("prediction").cast("int"),
-                       F.col("_p1").alias("probability"))
+    trained = _discount_forest(ctx)
+    _save(ctx, trained, "discount_classifier", out_dir)
+    return trained.predictions("test").select("record_id", "label", "prediction", F.col("_p1").alias("probability"))
 
 
 FOREST_GRID = [{"num_trees": t, "max_depth": d, "min_split": s, "min_leaf": m}
@@ -197,7 +257,9 @@ def grid_search_forest(spark: SparkSession, folder: str) -> DataFrame:
     in it train the same forest and score the same.
     """
     ctx = CatalogContext(spark, folder)
-    _, scores, params, _ = _tuned_forest(ctx, "release_day", FOREST_GRID)
+    trained = _tuned_forest(_binary_frame(ctx), "release_day", FOREST_GRID)
+    _publish_report(ctx, trained, "grid_search_forest")
+    scores, params = trained.scores, trained.params
     rows = [(s["num_trees"], s["max_depth"], s["min_split"], s["min_leaf"], s["mean_score"], s["std_score"],
              all(s[k] == params[k] for k in params)) for s in scores]
     return spark.createDataFrame(rows, "num_trees int, max_depth int, min_split int, min_leaf int, "
@@ -207,7 +269,7 @@ def grid_search_forest(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """The largest impurity importances of the tuned forest, by model input name."""
     ctx = CatalogContext(spark, folder)
-    _, _, _, fitted = _tuned_forest(ctx, "release_day", FOREST_GRID)
+    fitted = _tuned_forest(_binary_frame(ctx), "release_day", FOREST_GRID).fitted
     imp = fitted.model.featureImportances.toArray().tolist()
     ranked = sorted(zip(fitted.names, imp), key=lambda x: (-x[1], x[0]))[:k]
     return spark.createDataFrame([(i + 1, n, float(v)) for i, (n, v) in enumerate(ranked)],
@@ -218,16 +280,26 @@ BOOSTING_SPACE = {"num_trees": [50, 100, 150, 200], "learning_rate": [0.01, 0.05
                   "max_depth": [2, 3, 4, 5], "subsample": [0.6, 0.7, 0.8]}
 
 
-def random_search_boosting(spark: SparkSession, folder: str, candidates: int = 50) -> DataFrame:
-    """Seeded random search over boosted trees with 10% early-stopping holdout in every fit."""
-    ctx = CatalogContext(spark, folder)
+def _tuned_boosting(ctx: CatalogContext, candidates: int) -> Trained:
     df = _binary_frame(ctx)
-    train = df.where(F.col("split") == "train")
+    train, roles = df.where(F.col("split") == "train"), PR.FEATURE_SETS["release_day"]
     cands = [{**c, "validation_share": 0.1} for c in TR.sample_candidates(BOOSTING_SPACE, candidates, SEED)]
-    scores = TR.cross_validate(train, PR.FEATURE_SETS["release_day"], TR.gbt_classifier, cands, "label", {}, balanced=False)
-    best = max(range(len(scores)), key=lambda i: (scores[i]["mean_score"], -i))
-    rows = [(s["num_trees"], s["learning_rate"], s["max_depth"], s["subsample"], s["mean_score"], i == best)
-            for i, s in enumerate(scores)]
+    scores = TR.cross_validate(train, roles, TR.gbt_classifier, cands, "label", {}, balanced=False)
+    best = cands[max(range(len(scores)), key=lambda i: (scores[i]["mean_score"], -i))]
+    fitted = TR.fit_with_prep(train, roles, TR.gbt_classifier, best, "label", {}, balanced=False)
+    return Trained(fitted, df, scores, best)
+
+
+def random_search_boosting(spark: SparkSession, folder: str, candidates: int = 50) -> DataFrame:
+    """Seeded random search over boosted trees with 10% early-stopping holdout in every fit.
+
+    The best candidate is fitted again on all training rows and its test report written.
+    """
+    ctx = CatalogContext(spark, folder)
+    trained = _tuned_boosting(ctx, candidates)
+    _publish_report(ctx, trained, "random_search_boosting")
+    rows = [(s["num_trees"], s["learning_rate"], s["max_depth"], s["subsample"], s["mean_score"],
+             all(s[k] == v for k, v in trained.params.items())) for s in trained.scores]
     return spark.createDataFrame(rows, "num_trees int, learning_rate double, max_depth int, subsample double, "
                                        "mean_accuracy double, is_best boolean")
 
@@ -236,9 +308,7 @@ SVM_C = [0.1, 1.0, 10.0, 100.0]
 SVM_GAMMA = ["scale", "auto", 0.001, 0.01, 0.1]
 
 
-def kernel_svm_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Balanced RBF-kernel SVM (random Fourier features + linear SVM) on engineered features."""
-    ctx = CatalogContext(spark, folder)
+def _tuned_kernel_svm(ctx: CatalogContext) -> Trained:
     df = _binary_frame(ctx)
     train = df.where(F.col("split") == "train")
     roles = PR.FEATURE_SETS["engineered"]
@@ -246,48 +316,66 @@ def kernel_svm_classifier(spark: SparkSession, folder: str) -> DataFrame:
     n = max(train.count(), 1)
     # every kernel width and C reads the same prepared rows
     prepared = [(ctx.checkpoint(tr), ctx.checkpoint(va)) for tr, va in TR.prepared_folds(train, roles, "label", options)]
-    best = None
+    scores = []
     for gamma in SVM_GAMMA:
         # few solver steps rank the candidates; the best one is then fitted in full
         cands = [{"reg_param": 1.0 / (c * n), "C": c, "max_iter": 20} for c in SVM_C]
-        scores = TR.cross_validate(train, roles, TR.svm_classifier, cands, "label", options,
-                                   transform_features=TR.rff_stage(gamma), prepared=prepared)
-        for s in scores:
-            if best is None or s["mean_score"] > best[0]:
-                best = (s["mean_score"], s["C"], gamma, s["reg_param"])
-    _, c_best, gamma_best, reg = best
-    hook = TR.rff_stage(gamma_best)
-    fitted = TR.fit_with_prep(train, roles, TR.svm_classifier, {"reg_param": reg}, "label", options,
+        found = TR.cross_validate(train, roles, TR.svm_classifier, cands, "label", options,
+                                  transform_features=TR.rff_stage(gamma), prepared=prepared)
+        scores += [{**s, "gamma": gamma} for s in found]
+    best = max(scores, key=lambda s: s["mean_score"])
+    hook = TR.rff_stage(best["gamma"])
+    fitted = TR.fit_with_prep(train, roles, TR.svm_classifier, {"reg_param": best["reg_param"]}, "label", options,
                               transform_features=hook)
-    pred = TR.predict(fitted, df.where(F.col("split") == "test"), "label", ["record_id", "label"], transform_features=hook)
-    return pred.select("record_id", F.col("label").cast("int"), F.col("prediction").cast("int"))
+    return Trained(fitted, df, scores, {"C": best["C"], "gamma": best["gamma"]}, hook)
+
+
+def kernel_svm_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced RBF-kernel SVM (random Fourier features + linear SVM) on engineered features; test-set predictions.
+
+    The report written beside them names the best C and gamma.
+    """
+    ctx = CatalogContext(spark, folder)
+    trained = _tuned_kernel_svm(ctx)
+    report = trained.report().withColumns({k: F.lit(str(v)) for k, v in trained.params.items()})
+    report.write.parquet(new_output_dir(spark, "reports/kernel_svm_classifier"))
+    return trained.predictions("test").select("record_id", "label", "prediction")
 
 
 def train_wait_class_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Balanced forest over the five wait classes to 50% off, tuned on weighted F1."""
+    """Balanced forest over the five wait classes to 50% off, tuned on weighted F1; saved with its test report."""
     ctx = CatalogContext(spark, folder)
-    cat = F.col(f"{T.days_col(50)}_category")
-    df = _model_frame(ctx, cat, where=cat.isin(*WAIT_CLASSES))
-    split = PR.split_train_test(df.select("record_id", "label"), "label", SEED)
-    df = df.join(split.select("record_id", "split"), "record_id")
-    train = ctx.checkpoint(PR.assign_folds(df.where(F.col("split") == "train"), "label", SEED))
-    codes = {c: i for i, c in enumerate(WAIT_CLASSES)}
-    roles = PR.FEATURE_SETS["engineered"]
-    scores = TR.cross_validate(train, roles, TR.rf_classifier, SMALL_FOREST_GRID, "label", {}, metric="f1", label_codes=codes)
-    best = max(scores, key=lambda s: s["mean_score"])
-    params = {k: best[k] for k in SMALL_FOREST_GRID[0]}
-    fitted = TR.fit_with_prep(train, roles, TR.rf_classifier, params, "label", {}, label_codes=codes)
-    pred = TR.predict(fitted, df.where(F.col("split") == "test"), "label", ["record_id", "label"], label_codes=codes)
-    names = F.array(*[F.lit(c) for c in WAIT_CLASSES])
-    return pred.select("record_id", "label", F.element_at(names, F.col("prediction").cast("int") + 1).alias("prediction"))
+    trained = _wait_forest(ctx)
+    _save(ctx, trained, "wait_classifier")
+    return trained.predictions("test").select("record_id", "label", "prediction")
 
 
-def train_days_regressor(spark: SparkSession, folder: str) -> DataFrame:
-    """Least squares and a random forest for days to 50% off; test-set predictions of both."""
-    from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+def train_further_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Forests for 75% off within three years, 33% off within 0.6 years and the wait until 33% off; test-set predictions."""
     ctx = CatalogContext(spark, folder)
+    options = {"clip": True}
+    trained = {name: _tuned_forest(_with_split(ctx, F.col(name)), "engineered", SMALL_FOREST_GRID, options)
+               for name in (T.label_name(75, "3"), T.label_name(33, "0_6"))}
+    trained[f"{T.days_col(33)}_category"] = _wait_forest(ctx, 33, options)
+    parts = []
+    for name, model in trained.items():
+        _publish_report(ctx, model, name)
+        parts.append(model.predictions("test").select(F.lit(name).alias("target"), "record_id", F.col("label").cast("string"),
+                                                      F.col("prediction").cast("string")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def evaluate_classifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Test scores and the gap between training and test accuracy of the forest, boosting, kernel and wait-class models."""
+    ctx = CatalogContext(spark, folder)
+    trained = {"forest": _discount_forest(ctx), "boosting": _tuned_boosting(ctx, 50), "svm": _tuned_kernel_svm(ctx),
+               "wait_class": _wait_forest(ctx)}
+    return reduce(DataFrame.unionByName, [model.report().select(F.lit(name).alias("model"), "*") for name, model in trained.items()])
+
+
+def _days_predictions(ctx: CatalogContext) -> DataFrame:
     days = F.col(T.days_col(50)).cast("double")
-    df = _model_frame(ctx, days)
+    df = _scoped_features(ctx).withColumn("label", days).where(F.col("label").isNotNull())
     split = PR.split_train_test(df.select("record_id", "label"), "label", SEED, stratified=False)
     df = ctx.checkpoint(df.join(split.select("record_id", "split"), "record_id"))
     train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
@@ -302,25 +390,59 @@ def train_days_regressor(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for name, (factory, options) in runs.items():
         fitted = TR.fit_with_prep(train, roles, factory, {}, "label", options, balanced=False)
-        pred = TR.predict(fitted, test, "label", ["record_id", "label"])
+        pred = TR.predict(fitted, test, ["record_id", "label"])
         part = pred.select(F.lit(name).alias("model"), "record_id", F.col("label").cast("int").alias("actual"),
                            F.col("prediction").alias("predicted"))
         out = part if out is None else out.unionByName(part)
-    return out
+    return ctx.checkpoint(out)
+
+
+def _days_report(pred: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, [
+        EV.residual_report(pred.where(F.col("model") == name)).select(F.lit(name).alias("model"), "*")
+        for name in ("linear_regression", "random_forest")])
+
+
+def train_days_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    """Least squares and a random forest for days to 50% off; test-set predictions of both, their error report written."""
+    pred = _days_predictions(CatalogContext(spark, folder))
+    _days_report(pred).write.parquet(new_output_dir(spark, "reports/days_regressors"))
+    return pred
+
+
+def evaluate_days_regressors(spark: SparkSession, folder: str) -> DataFrame:
+    """Error metrics and 50-bin residual histogram of each regressor of ``train_days_regressor`` on its test rows."""
+    return _days_report(_days_predictions(CatalogContext(spark, folder)))
 
 
 def score_products(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
-    """Score every in-scope record with the saved discount classifier, labelled or not."""
+    """Score every in-scope record with the saved discount classifier, labelled or not; the scores are written as a table."""
+    ctx = CatalogContext(spark, folder)
+    fitted = TR.load_fitted(model_dir) if model_dir else _reloaded(ctx, "discount_classifier", _discount_forest)
+    pred = TR.predict(fitted, _scoped_features(ctx), ["record_id"])
+    scores = pred.select("record_id", F.col("_p1").alias("probability"),
+                         F.when(F.col("_p1") > 0.5, 1).otherwise(0).alias("prediction"))
+    return materialize(spark, scores, "product_scores")
+
+
+def recommend_waiting(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to buy or wait for 50% off, for every in-scope product whose first year has not decided it yet.
+
+    Both saved models judge the same feature rows; missing features are
+    imputed, so no product is left out.
+    """
     ctx = CatalogContext(spark, folder)
-    if model_dir is None:
-        model_dir = new_output_dir(spark, "discount_classifier")
-        _, _, _, fitted = _tuned_forest(ctx, "release_day", SMALL_FOREST_GRID)
-        TR.save_fitted(fitted, model_dir)
-    fitted = TR.load_fitted(model_dir)
-    rows = _scoped_features(ctx).withColumn("label", F.lit(0))
-    pred = TR.predict(fitted, rows, "label", ["record_id"])
-    return pred.select("record_id", F.col("_p1").alias("probability"),
-                       F.when(F.col("_p1") > 0.5, 1).otherwise(0).alias("prediction"))
+    chance = _reloaded(ctx, "discount_classifier", _discount_forest)
+    wait = _reloaded(ctx, "wait_classifier", _wait_forest)
+    products = _scoped_features(ctx).where(F.col(LABEL_50).isNull())
+    judged = TR.predict(chance, products, ["record_id", "game_name", "base_price"]).select(
+        "record_id", "game_name", "base_price", F.col("_p1").alias("probability"))
+    waits = TR.predict(wait, products, ["record_id"]).select("record_id", F.col("prediction").alias("wait_class"))
+    half = F.col("base_price") * 0.5
+    return judged.join(waits, "record_id").select(
+        "record_id", "game_name", "base_price", "probability",
+        F.when(F.col("probability") > 0.5, "wait").otherwise("buy").alias("advice"), "wait_class",
+        half.alias("expected_price"), (F.col("base_price") - half).alias("saving"))
 
 
 def compare_model_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,7 +463,8 @@ def compare_model_variants(spark: SparkSession, folder: str) -> DataFrame:
     preds = {}
     for name, (fs, options) in variants.items():
         fitted = TR.fit_with_prep(train, PR.FEATURE_SETS[fs], TR.rf_classifier, params, "label", options)
-        preds[name] = TR.predict(fitted, test, "label", ["record_id", "label"]).select("label", "prediction")
+        preds[name] = TR.predict(fitted, test, ["record_id", "label"]).select(
+            F.col("label").cast("int"), F.col("prediction").cast("int"))
     return EV.compare_runs(preds)
 
 

@@ -1,7 +1,19 @@
-"""Cross-validation fits each distinct estimator configuration once."""
+"""Training: shared fits, saved models and their reports."""
 
+import pytest
+
+from pricewise.ml import evaluate as EV
 from pricewise.ml import train as TR
 
+ROLES = {"numeric_continuous": ["price"], "categorical_cols": ["tier"]}
+
+
+@pytest.fixture()
+def products(spark):
+    """Made-up products: cheap ones wait for months, dear ones for years; some have no price."""
+    rows = [(i, None if i % 17 == 0 else float(i), "aa" if i % 3 else None, "months" if i < 100 else "years") for i in range(200)]
+    return spark.createDataFrame(rows, "record_id long, price double, tier string, label string")
+
 
 def test_candidates_with_same_settings_share_a_fit(spark):
     base = {"num_trees": 200, "max_depth": 8, "min_leaf": 5}
@@ -17,3 +29,47 @@ def test_holdout_share_separates_boosting_fits(spark):
     c = {"num_trees": 50, "learning_rate": 0.1, "max_depth": 3, "subsample": 0.8}
     assert TR._fit_key(TR.gbt_classifier, c) != TR._fit_key(TR.gbt_classifier, {**c, "validation_share": 0.1})
     assert TR._fit_key(TR.gbt_classifier, c) != TR._fit_key(TR.gbt_classifier, {**c, "learning_rate": 0.05})
+
+
+def _fit(rows):
+    return TR.fit_with_prep(rows, ROLES, TR.rf_classifier, {"num_trees": 5, "max_depth": 3}, "label", {},
+                            label_codes={"months": 0, "years": 1})
+
+
+def _scores(fitted, rows):
+    return {r.record_id: (r.prediction, r._p1) for r in TR.predict(fitted, rows, ["record_id"]).collect()}
+
+
+def test_saved_model_predicts_the_same_after_reload(spark, products, scratch_dir):
+    assert TR.latest_saved(f"{scratch_dir}/models") is None
+    fitted = _fit(products)
+    TR.save_fitted(_fit(products.where("record_id < 150")), f"{scratch_dir}/models/first")
+    TR.save_fitted(fitted, f"{scratch_dir}/models/second")
+    newest = TR.latest_saved(f"{scratch_dir}/models")
+    assert newest == f"{scratch_dir}/models/second"
+    want = _scores(fitted, products)
+    assert _scores(TR.load_fitted(newest), products.drop("label")) == want
+    assert len(want) == 200 and want[5][0] == "months" and want[195][0] == "years"
+
+
+def test_same_rows_train_the_same_model_in_any_order(spark, products):
+    shuffled = products.repartition(7, "price").orderBy("tier", "price")
+    assert _scores(_fit(shuffled), products) == _scores(_fit(products), products)
+
+
+def test_fit_report_shows_the_gap_between_training_and_test(spark):
+    schema = "label int, prediction int"
+    train = spark.createDataFrame([(1, 1), (0, 0), (1, 1), (0, 0)], schema)
+    test = spark.createDataFrame([(1, 1), (1, 0), (0, 0), (0, 1)], schema)
+    rows = {r["class"]: r for r in EV.fit_report(train, test).collect()}
+    assert set(rows) == {"0", "1", "macro avg", "weighted avg"}
+    assert all((r.train_accuracy, r.test_accuracy, r.gap, r.overfitting) == (1.0, 0.5, 0.5, True) for r in rows.values())
+    assert rows["1"].support == 2 and rows["weighted avg"].recall == 0.5
+
+
+def test_residual_report_counts_every_row(spark):
+    pred = spark.createDataFrame([(10, 10.0), (20, 10.0), (30, 50.0)], "actual int, predicted double")
+    rows = EV.residual_report(pred).orderBy("bin").collect()
+    assert len(rows) == 50 and sum(r["count"] for r in rows) == 3
+    assert (rows[0].lower, rows[0].n, rows[0].mae) == (-20.0, 3, pytest.approx(10.0))
+    assert rows[0].rmse == pytest.approx((500 / 3) ** 0.5) and rows[0].r2 == pytest.approx(1 - 500 / 200)
