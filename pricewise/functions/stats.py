@@ -70,15 +70,36 @@ def cumulative_counts(df: DataFrame, value: str, by: Sequence[str] = (),
             .select(*by, value, "_cnt", (F.col("_off") + F.col("_run") - F.col("_cnt")).alias("_below"), "_n"))
 
 
+HOT_VALUE_SHARE = 1000
+
+
+def join_ranks(df: DataFrame, counts: DataFrame, value: str, rank: Column, out: str, by: Sequence[str] = ()) -> DataFrame:
+    """Left-join ``rank``, an expression over ``cumulative_counts``, as ``out`` onto every row of ``df``.
+
+    A value held by over a thousandth of a group's rows would send them all to
+    one task.  There are fewer than a thousand such values a group, so their
+    ranks are broadcast; rows that have one, or none, are dealt by the hash of
+    the row in the join for all other values.
+    """
+    on = [*by, value]
+    hot = F.col("_cnt") * HOT_VALUE_SHARE > F.col("_n")
+    often = counts.where(hot).select(*on, rank.alias("_hot_rank"))
+    seldom = counts.where(~hot).select(*on, F.lit(0).alias("_deal"), rank.alias("_rank"))
+    plain = [c for c, kind in df.dtypes if not kind.startswith(("map", "variant", "array", "struct"))]
+    settled = F.col("_hot_rank").isNotNull() | F.col(value).isNull()
+    dealt = df.join(F.broadcast(often), on, "left").withColumn(
+        "_deal", F.when(settled, 1 + F.pmod(F.xxhash64(*plain), F.lit(100_000)).cast("int")).otherwise(0))
+    return (dealt.join(seldom, [*on, "_deal"], "left")
+            .withColumn(out, F.coalesce("_hot_rank", "_rank")).drop("_deal", "_hot_rank", "_rank"))
+
+
 def percentile_rank(df: DataFrame, value: str, out: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: average 1-based rank of ``value`` (ties share the mean) / n.
 
     For 1, 2, 2, 5 this gives 0.25, 0.625, 0.625, 1.  Null values get null.
     """
-    by = list(by)
-    cum = cumulative_counts(df, value, by)
-    ranks = cum.select(*by, value, ((F.col("_below") + (F.col("_cnt") + 1) / 2.0) / F.col("_n")).alias(out))
-    return df.join(ranks, [*by, value], "left")
+    rank = (F.col("_below") + (F.col("_cnt") + 1) / 2.0) / F.col("_n")
+    return join_ranks(df, cumulative_counts(df, value, by), value, rank, out, by)
 
 
 def quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:

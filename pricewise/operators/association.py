@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.functions.stats import cumulative_counts, unpivot
+from pricewise.functions.stats import cumulative_counts, join_ranks, unpivot
 
 
 def contingency(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -102,9 +102,8 @@ def cramers_v_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def average_ranks(long: DataFrame, value: str, by: Sequence[str], out: str) -> DataFrame:
     """Average 1-based rank of ``value`` within ``by`` groups, ties sharing their mean."""
-    cum = cumulative_counts(long, value, by)
-    ranks = cum.select(*by, value, (F.col("_below") + (F.col("_cnt") + 1) / 2.0).alias(out))
-    return long.join(ranks, [*by, value], "left")
+    rank = F.col("_below") + (F.col("_cnt") + 1) / 2.0
+    return join_ranks(long, cumulative_counts(long, value, by), value, rank, out, by)
 
 
 def spearman(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:

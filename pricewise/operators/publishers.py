@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.functions.lookups import bounded_rows, literal_map
+from pricewise.functions.lookups import bounded_rows
 
 _TRIM_RE = r"(?U)^\s+|\s+$"
 _EDGE_NON_WORD_RE = r"(?U)^\W+|\W+$"
@@ -42,20 +42,13 @@ def normalize_name(name: Column, patterns: list[str]) -> Column:
     return F.lower(out)
 
 
-def alias_map(aliases: DataFrame, patterns: list[str]) -> Column:
-    """Normalized alias -> canonical name (smallest canonical when several match)."""
-    normalized = (aliases.select(normalize_name(F.col("alias"), patterns).alias("key"), "canonical")
-                  .where(F.col("key").isNotNull())
-                  .groupBy("key").agg(F.min("canonical").alias("canonical")).orderBy("key"))
-    rows = bounded_rows(normalized, 100_000)
-    return literal_map([(r.key, r.canonical) for r in rows])
+def normalized_aliases(aliases: DataFrame, patterns: list[str]) -> DataFrame:
+    """Normalized alias and its canonical name (the smallest when several match)."""
+    return (aliases.select(normalize_name(F.col("alias"), patterns).alias("publisher_normalized"), "canonical")
+            .groupBy("publisher_normalized").agg(F.min("canonical").alias("canonical")))
 
 
-def merge_aliases(normalized: Column, aliases: Column) -> Column:
-    return F.when(normalized.isNotNull(), F.coalesce(F.try_element_at(aliases, normalized), normalized))
-
-
-def normalized_names(df: DataFrame, column: str, patterns: list[str], aliases: Column) -> DataFrame:
+def normalized_names(df: DataFrame, column: str, patterns: list[str], aliases: DataFrame) -> DataFrame:
     """Distinct raw names with their normalized and alias-merged forms.
 
     Normalization is a long chain of regular expressions, so it runs once per
@@ -63,9 +56,9 @@ def normalized_names(df: DataFrame, column: str, patterns: list[str], aliases: C
     runtime-sized join that adaptive execution broadcasts when it is small.
     """
     names = df.select(column).where(F.col(column).isNotNull()).distinct()
-    normalized = normalize_name(F.col(column), patterns)
-    return (names.withColumn("publisher_normalized", normalized)
-            .withColumn("publisher_merged", merge_aliases(F.col("publisher_normalized"), aliases)))
+    normalized = names.withColumn("publisher_normalized", normalize_name(F.col(column), patterns))
+    return (normalized.join(aliases, "publisher_normalized", "left")
+            .select(column, "publisher_normalized", F.coalesce("canonical", "publisher_normalized").alias("publisher_merged")))
 
 
 def alias_merge_report(df: DataFrame, before: str = "publisher_normalized", after: str = "publisher") -> DataFrame:

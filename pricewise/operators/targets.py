@@ -29,11 +29,12 @@ def days_col(t: int) -> str:
 
 
 def discount_metrics(merged: DataFrame, attrs: DataFrame) -> DataFrame:
-    """Per record with history: days to each depth, best early discounts, days to first entry.
+    """Days to each depth, best early discounts and days to the first entry, for every record of ``attrs``.
 
-    ``attrs`` holds record_id, release_date and base_price.
+    ``attrs`` holds record_id, release_date and base_price, which the result
+    keeps; a record without history has null metrics.
     """
-    j = merged.join(attrs.select("record_id", "release_date", "base_price"), "record_id", "inner")
+    j = attrs.select("record_id", "release_date", "base_price").join(merged, "record_id", "left")
     r, b, p, d = F.col("release_date"), F.col("base_price"), F.col("price"), F.col("date")
     after = (d >= r) & (p >= 0.1)
     aggs = [F.min(F.when(after & (p <= b * (1 - F.lit(t) / 100)), F.datediff(d, r))).alias(days_col(t))
@@ -41,14 +42,15 @@ def discount_metrics(merged: DataFrame, attrs: DataFrame) -> DataFrame:
     for n, _ in EARLY_WINDOWS:
         aggs.append(F.min(F.when((p >= 0.1) & d.between(r, F.date_add(r, n)), p)).alias(f"_m{n}"))
     aggs.append(F.min(d).alias("_first"))
-    aggs.append(F.first(r).alias("_r"))
-    aggs.append(F.first(b).alias("_b"))
+    aggs.append(F.first(r).alias("release_date"))
+    aggs.append(F.first(b).alias("base_price"))
     g = j.groupBy("record_id").agg(*aggs)
-    cols = [F.col("record_id")] + [F.col(days_col(t)).cast("int") for t in THRESHOLDS]
+    cols = [F.col("record_id"), r, b] + [F.col(days_col(t)).cast("int") for t in THRESHOLDS]
     for n, _ in EARLY_WINDOWS:
-        cols.append(F.when(F.col("_b") > 0, F.round((F.col("_b") - F.col(f"_m{n}")) / F.col("_b") * 100, 2))
+        cols.append(F.when(b > 0, F.round((b - F.col(f"_m{n}")) / b * 100, 2))
                     .alias(f"discount_pct_at_{n}d"))
-    cols.append(F.when(F.col("_r").isNotNull(), F.greatest(F.datediff("_first", "_r"), F.lit(0))).alias("days_to_first_price_record"))
+    cols.append(F.when(r.isNotNull() & F.col("_first").isNotNull(), F.greatest(F.datediff("_first", r), F.lit(0)))
+                .alias("days_to_first_price_record"))
     return g.select(*cols)
 
 

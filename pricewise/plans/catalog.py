@@ -131,7 +131,7 @@ def explore_catalog(spark: SparkSession, folder: str) -> DataFrame:
                                                 for m in ("count", "mean", "stddev", "min", "q1", "median", "q3", "max")]))))
     merged = catalog.select("record_id", F.inline("price_history"))
     attrs = catalog.select("record_id", "release_date", "base_price")
-    days = attrs.join(T.discount_metrics(merged, attrs), "record_id", "left")
+    days = T.discount_metrics(merged, attrs)
     for t in T.THRESHOLDS:
         c = T.days_col(t)
         parts.append(days.agg(F.count(c).alias("reached"), F.avg(c).alias("mean_days"), F.min(c).alias("min_days"),

@@ -72,8 +72,8 @@ class CatalogContext:
         return P.suffix_patterns(self.inputs.name_suffixes)
 
     @cached_property
-    def aliases_map(self):
-        return P.alias_map(self.inputs.publisher_aliases, self.suffix_patterns)
+    def aliases(self) -> DataFrame:
+        return P.normalized_aliases(self.inputs.publisher_aliases, self.suffix_patterns)
 
     # ---- records ----
     @cached_property
@@ -120,7 +120,7 @@ class CatalogContext:
         if flags:
             df = df.withColumns(flags)
         if "publisher" in wanted:
-            names = P.normalized_names(df, "publisher", self.suffix_patterns, self.aliases_map)
+            names = P.normalized_names(df, "publisher", self.suffix_patterns, self.aliases)
             df = (df.join(names, "publisher", "left")
                   .withColumnRenamed("publisher", "publisher_raw")
                   .withColumnRenamed("publisher_merged", "publisher"))
@@ -149,9 +149,7 @@ class CatalogContext:
 
     def discounts(self, attrs: DataFrame | None = None, merged: DataFrame | None = None) -> DataFrame:
         """Discount metrics for every record, with release date and base price."""
-        attrs = self.attrs() if attrs is None else attrs
-        metrics = T.discount_metrics(self.merged if merged is None else merged, attrs)
-        return attrs.join(metrics, "record_id", "left")
+        return T.discount_metrics(self.merged if merged is None else merged, self.attrs() if attrs is None else attrs)
 
     def targets(self, attrs: DataFrame | None = None, merged: DataFrame | None = None) -> DataFrame:
         """Every record with days to each depth, wait classes, labels and early flags."""

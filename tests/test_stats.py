@@ -1,3 +1,6 @@
+import numpy as np
+import pandas as pd
+
 from pricewise.functions.stats import percentile_rank, quantiles
 
 
@@ -38,3 +41,14 @@ def test_grouped_quantiles_match_numpy(spark):
         vals = np.array([v for gg, v in rows if gg == g])
         for p in (0.1, 0.5, 0.9):
             assert abs(got[(g, p)] - np.quantile(vals, p)) < 1e-9
+
+
+def test_percentile_rank_of_hot_and_missing_values(spark):
+    # half of the rows share one value, which takes the broadcast way; a tenth have none
+    rows = [(i, None if i % 10 == 0 else 5.0 if i % 2 else float(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, v double")
+    got = {r.id: r.rank for r in percentile_rank(df, "v", "rank").collect()}
+    want = pd.Series({i: v for i, v in rows}, dtype="float64").rank(pct=True)
+    assert len(got) == 3000
+    for i, rank in want.items():
+        assert got[i] is None if np.isnan(rank) else abs(got[i] - rank) < 1e-12
