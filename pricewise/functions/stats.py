@@ -93,13 +93,14 @@ def join_ranks(df: DataFrame, counts: DataFrame, value: str, rank: Column, out:
             .withColumn(out, F.coalesce("_hot_rank", "_rank")).drop("_deal", "_hot_rank", "_rank"))
 
 
-def percentile_rank(df: DataFrame, value: str, out: str, by: Sequence[str] = ()) -> DataFrame:
+def percentile_rank(df: DataFrame, value: str, out: str, by: Sequence[str] = (), counted: DataFrame | None = None) -> DataFrame:
     """Add ``out``: average 1-based rank of ``value`` (ties share the mean) / n.
 
     For 1, 2, 2, 5 this gives 0.25, 0.625, 0.625, 1.  Null values get null.
+    ``counted`` may name the same rows by a shorter plan, such as ``df`` before other ranks were joined.
     """
     rank = (F.col("_below") + (F.col("_cnt") + 1) / 2.0) / F.col("_n")
-    return join_ranks(df, cumulative_counts(df, value, by), value, rank, out, by)
+    return join_ranks(df, cumulative_counts(df if counted is None else counted, value, by), value, rank, out, by)
 
 
 def quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:

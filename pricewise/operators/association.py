@@ -100,17 +100,17 @@ def cramers_v_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return out.orderBy("ia", "ib").select("column_a", "column_b", F.col("value").cast("double"))
 
 
-def average_ranks(long: DataFrame, value: str, by: Sequence[str], out: str) -> DataFrame:
-    """Average 1-based rank of ``value`` within ``by`` groups, ties sharing their mean."""
+def average_ranks(df: DataFrame, value: str, by: Sequence[str], out: str, counted: DataFrame | None = None) -> DataFrame:
+    """Average 1-based rank of ``value`` within ``by`` groups, ties sharing their mean; ``counted`` as in ``percentile_rank``."""
     rank = F.col("_below") + (F.col("_cnt") + 1) / 2.0
-    return join_ranks(long, cumulative_counts(long, value, by), value, rank, out, by)
+    return join_ranks(df, cumulative_counts(df if counted is None else counted, value, by), value, rank, out, by)
 
 
 def spearman(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Spearman's rho of each feature with the target on pairwise-complete rows."""
     long = unpivot(df.withColumn("_y", F.col(target).cast("double")), features, "feature", "x", ids=["_y"])
     long = long.where(F.col("x").isNotNull() & F.col("_y").isNotNull())
-    ranked = average_ranks(average_ranks(long, "x", ["feature"], "rx"), "_y", ["feature"], "ry")
+    ranked = average_ranks(average_ranks(long, "x", ["feature"], "rx"), "_y", ["feature"], "ry", counted=long)
     return ranked.groupBy("feature").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.try_divide(F.covar_samp("rx", "ry"), F.stddev_samp("rx") * F.stddev_samp("ry")).alias("rho"))

@@ -69,8 +69,8 @@ def with_popularity(df: DataFrame) -> DataFrame:
     votes = F.coalesce(F.col("pssstore_stars_rating_count"), F.lit(0)).cast("double")
     age = F.greatest(F.coalesce(F.col("days_since_release"), F.lit(1)), F.lit(1))
     df = df.withColumn("_votes", votes).withColumn("vote_momentum", votes / age)
-    df = percentile_rank(df, "_votes", "_rank_votes")
-    df = percentile_rank(df, "vote_momentum", "_rank_momentum")
+    ranked = percentile_rank(df, "_votes", "_rank_votes")
+    df = percentile_rank(ranked, "vote_momentum", "_rank_momentum", counted=df)
     score = round_half_even(F.lit(100.0) * F.col("_rank_votes") * 0.6 + F.lit(100.0) * F.col("_rank_momentum") * 0.4, 1)
     return (df.withColumn("popularity_score", score)
             .withColumn("popularity_category", band(F.col("popularity_score"), "popularity"))

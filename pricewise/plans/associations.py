@@ -34,7 +34,9 @@ def spearman_with_target(spark: SparkSession, folder: str) -> DataFrame:
     ctx = CatalogContext(spark, folder)
     df = ctx.conformed("reviews", "playtime", "download_size", "trophies", "counts", "release", base_price=True)
     days = ctx.discounts(df.select("record_id", "release_date", "base_price")).select("record_id", T.days_col(50))
-    rho = A.spearman(df.join(days, "record_id", "left"), SPEARMAN_FEATURES, T.days_col(50))
+    # every rank reads these few columns again, so they are derived once
+    narrow = ctx.checkpoint(df.join(days, "record_id", "left").select(*SPEARMAN_FEATURES, T.days_col(50)))
+    rho = A.spearman(narrow, SPEARMAN_FEATURES, T.days_col(50))
     names = spark.createDataFrame([(f,) for f in SPEARMAN_FEATURES], "feature string")
     out = names.join(rho, "feature", "left").withColumn("pairs", F.coalesce("pairs", F.lit(0)).cast("bigint"))
     out = out.withColumn("rho", F.when(F.col("pairs") >= 2, F.col("rho")))

@@ -21,13 +21,15 @@ from pricewise.sources.landing import path_exists
 from pricewise.sources.tables import PRICE_POINTS_SCHEMA
 
 
-def entry_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def entry_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Price entries read as a stream of Parquet files.
 
     ``source`` is a folder new files land in, or a glob; a single file is
     read through a glob on its folder.
     """
-    reader = spark.readStream.schema(PRICE_POINTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(PRICE_POINTS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source.endswith(".parquet") and not any(ch in source for ch in "*?["):
         folder, name = source.rsplit("/", 1)
         reader = reader.option("basePath", folder)
@@ -54,7 +56,7 @@ def _append_epoch(log_dir: str):
 
 
 def run_history_merge(spark: SparkSession, source: str, out_dir: str, as_of: str = AS_OF,
-                      files_per_batch: int = 1, wait: bool = True):
+                      files_per_batch: int | None = None, wait: bool = True):
     """Start (or resume) the history stream; with ``wait`` process everything available, then stop."""
     query = (winners(entry_stream(spark, source, files_per_batch), as_of).writeStream
              .outputMode("update")
@@ -102,7 +104,7 @@ def _append_counts(out_dir: str, attrs: DataFrame):
 
 
 def run_discount_counts(spark: SparkSession, source: str, attrs: DataFrame, out_dir: str, as_of: str = AS_OF,
-                        files_per_batch: int = 1, wait: bool = True):
+                        files_per_batch: int | None = None, wait: bool = True):
     """Stream entries, keep winners, and maintain per-record reached flags per depth."""
     query = (winners(entry_stream(spark, source, files_per_batch), as_of).writeStream
              .outputMode("update")
