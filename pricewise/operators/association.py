@@ -150,7 +150,9 @@ def mixed_association_matrix(complete: DataFrame, id_col: str, numeric: Sequence
         else:
             wide = complete.select(id_col, *[F.col(c).cast("double").alias(c) for c in numeric])
         pairs = list(itertools.combinations(numeric, 2))
-        row = wide.agg(*[F.corr(a, b).alias(f"_p{i}") for i, (a, b) in enumerate(pairs)]).collect()[0]
+        # a column that does not vary has no correlation
+        row = wide.agg(*[F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)).alias(f"_p{i}")
+                         for i, (a, b) in enumerate(pairs)]).collect()[0]
         for i, (a, b) in enumerate(pairs):
             out += [(a, b, "num-num", row[f"_p{i}"]), (b, a, "num-num", row[f"_p{i}"])]
     if len(categorical) > 1:
