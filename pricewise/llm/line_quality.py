@@ -134,8 +134,7 @@ def line_features(line: str) -> list[int]:
     """One feature for each aspect of a line's form."""
     words = line.split()
     n, size = len(words), len(line)
-    letters = sum(map(str.isalpha, line)) if size < 400 else sum(map(str.isalpha, line[::7])) * 7
-    upper = sum(map(str.isupper, line)) if size < 400 else sum(map(str.isupper, line[::7])) * 7
+    letters, upper = sum(map(str.isalpha, line)), sum(map(str.isupper, line))
     marks = line.count("!") + line.count("?")
     signs = sum(map(line.count, "|<>#*$%&"))
     last = line.rstrip()[-1:]

@@ -250,6 +250,11 @@ def test_quality_counts_equal_plain_counting(spark, scratch_dir):
     assert [got[i]["kept"] for i in range(6)] == [False, False, False, True, False, False]
 
 
+def test_long_lines_are_judged_by_every_character():
+    line = "Abcdef " * 80  # every seventh character is a capital
+    assert line_quality.line_features(line)[1:] == line_quality.line_features(line[:399])[1:]
+
+
 def test_empty_tables_give_empty_results(spark, scratch_dir):
     written(documents(spark, ["x"]).limit(0), scratch_dir, "documents")
     written(spark.createDataFrame([], "doc_id long, quality int, toxic int"), scratch_dir, "labels")
