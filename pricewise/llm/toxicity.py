@@ -1,28 +1,32 @@
 """Score texts for toxicity by their nearest labelled examples.
 
 Examples come from the labels table, at most MAX_EXAMPLES of them, chosen by a
-hash of their id.  Terms are words and word beginnings (which catch inflected
-forms); those whose use differs between toxic and other examples beyond chance
-span the vector space, weighted by TF-IDF.  Near copies among the examples
-count once.
-
-A text's neighbours are the examples with the highest cosine, found exactly
-with a block-max inverted index: each term keeps its highest weight within
-every block of examples, so blocks that can't hold a nearer neighbour are never
-read.  Neighbours vote with their similarity; the votes are drawn towards the
-share of toxic examples among those without any telling term, which is also
-the score of texts without one.  The neighbours are returned as evidence.
-
-Defined results: a null or empty text has no telling term; texts of any length
-are read whole; of equally near examples the one first in the index counts;
-repeated rows get equal scores; without any usable label every score is 0; an
-empty table gives an empty result; other columns pass through.
+hash of their id.  Texts are compared by the cosine of their TF-IDF vectors
+over all their words.  Words and word beginnings (which catch inflected forms)
+that toxic examples use more than chance explains form a second part of the
+vector, of fixed weight however long the text is, so a few insults count in a
+long text too.  Near copies with the same label count once among the examples.
+
+A text's neighbours are the examples with the highest cosine, found exactly:
+the most frequent terms are multiplied as a matrix, the others through an
+inverted index.  Weights are whole numbers of 1/SCALE, so that sums don't
+depend on their order.  Neighbours vote with a power of their similarity, so
+a near copy outweighs many distant texts; the votes are drawn towards the
+share of toxic examples.  The neighbours are returned as evidence.
+
+Defined results: a null or empty text has no neighbours and gets the share of
+toxic examples as its score; texts of any length are read whole; of equally
+near examples the one with the smallest id counts; repeated rows get equal
+scores; without any usable label every score is 0; an empty table gives an
+empty result; other columns pass through.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Iterable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +38,15 @@ from pricewise.llm.batches import bound_text_batches
 from pricewise.session import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 4_000
 LEAST_GAIN = 25.0  # log-likelihood ratio of a telling term; chance alone exceeds it once in over a million terms
+LEAST_ALIKE = 0.8  # share of common terms from which examples are copies
 NEIGHBOURS = 15
-PRIOR_WEIGHT = 0.5
+PRIOR_WEIGHT = 0.02
+TELLING_WEIGHT = 2.0  # length of a vector's telling part, where the part of all words has length 1
+VOTE_POWER = 4
+SCALE = 2048  # products of two vectors stay below 2**24, where single precision holds whole numbers exactly
+COMMON_TERMS = 256
+TOGETHER = 64
 BLOCK = 64
 STEMS = (4, 5)
 WORD = re.compile(r"[^\W\d_]+")
@@ -52,73 +61,110 @@ def example_terms(text: str | None) -> tuple[int, list[str]]:
     return signature >> 1, sorted(terms.union(*({w[:n] + "~" for w in terms if len(w) > n} for n in STEMS)))
 
 
-@dataclass
 class ExampleIndex:
-    """Block-max inverted index of the examples' unit TF-IDF vectors over the telling terms."""
-
-    idf: dict[str, float]
-    prior: float
-    ids: list[int] = field(default_factory=list)
-    toxic: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    postings: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
-    highest: dict[str, np.ndarray] = field(default_factory=dict)
-
-    def __post_init__(self):
-        self.beginnings = {t.rstrip("~")[:STEMS[0]] for t in self.idf}
-
-    def vector(self, text: str | None) -> dict[str, float]:
-        """The text's unit vector; empty without a telling term."""
-        counts: dict[str, int] = {}
-        for word in WORD.findall((text or "").lower()):
-            if word[:STEMS[0]] in self.beginnings:
-                for term in (word, *(word[:n] + "~" for n in STEMS if len(word) > n)):
-                    if term in self.idf:
-                        counts[term] = counts.get(term, 0) + 1
-        weights = {t: (1 + np.log(n)) * self.idf[t] for t, n in counts.items()}
-        norm = np.sqrt(sum(w * w for w in weights.values()))
-        return {t: float(w / norm) for t, w in sorted(weights.items())}
-
-    def add(self, examples: list[tuple[int, int, dict[str, float]]]) -> ExampleIndex:
-        """Index (id, label, vector) triples; examples with the same strongest term stand together."""
-        examples = sorted(examples, key=lambda e: (max(e[2], key=lambda t: (e[2][t], t)), e[0]))
-        self.ids = [e[0] for e in examples]
-        self.toxic = np.array([e[1] for e in examples], dtype=float)
-        blocks = -(-len(examples) // BLOCK)
-        found: dict[str, list[tuple[int, float]]] = {}
-        for at, (_, _, vector) in enumerate(examples):
-            for term, weight in vector.items():
-                found.setdefault(term, []).append((at, weight))
-        for term, pairs in found.items():
-            at, weight = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])
-            self.postings[term] = at, weight, np.searchsorted(at, np.arange(blocks + 1) * BLOCK)
-            self.highest[term] = np.zeros(blocks)
-            np.maximum.at(self.highest[term], at // BLOCK, weight)
+    """The examples' unit vectors by term; ``idf`` weighs all words, ``telling`` the terms of the second part."""
+
+    def __init__(self, idf: dict[str, float], prior: float, telling: dict[str, float] | None = None, unseen: float = 0.0):
+        self.idf, self.prior, self.telling = idf, prior, telling or {}
+        self.numbers = {t: i for i, t in enumerate(idf)}
+        self.telling_numbers = {t: len(idf) + 1 + i for i, t in enumerate(self.telling)}
+        self.weights = np.array([*idf.values(), unseen, *self.telling.values()])
+        self.beginnings = {t.rstrip("~")[:STEMS[0]] for t in self.telling}
+        self.add([])
+
+    def vector(self, text: str | None) -> dict[int, float]:
+        """The text's unit vector by term number; words that no example has count in its length only."""
+        counts = Counter(WORD.findall((text or "").lower()))
+        telling: Counter[int] = Counter()
+        for word in [w for w in counts if w[:STEMS[0]] in self.beginnings]:
+            for term in (word, *(word[:n] + "~" for n in STEMS if len(word) > n)):
+                if term in self.telling_numbers:
+                    telling[self.telling_numbers[term]] += counts[word]
+        unseen = len(self.numbers)
+        parts = []
+        for at, n, length in (([self.numbers.get(w, unseen) for w in counts], counts.values(), 1.0),
+                              (list(telling), telling.values(), TELLING_WEIGHT)):
+            weight = (1 + np.log(np.fromiter(n, float, len(at)))) * self.weights[np.array(at, dtype=int)]
+            parts.append((at, weight * length / max(np.sqrt(weight @ weight), 1e-12)))
+        whole = np.concatenate([w for _, w in parts])
+        whole = np.rint(whole * SCALE / max(np.sqrt(whole @ whole), 1e-12)) / SCALE
+        vector = dict(zip(parts[0][0] + parts[1][0], whole.tolist()))
+        vector.pop(unseen, None)
+        return vector
+
+    def add(self, examples: Iterable[tuple[int, int, dict[int, float]]]) -> ExampleIndex:
+        """Index (id, label, vector) triples."""
+        self.ids, toxic, terms, weights = [], [], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
+        for doc_id, label, vector in examples:
+            self.ids.append(doc_id)
+            toxic.append(label)
+            terms.append(np.fromiter(vector, np.int32, len(vector)))
+            weights.append(np.fromiter(vector.values(), np.float32, len(vector)) * SCALE)
+        self.toxic = np.array(toxic, dtype=float)
+        at = np.repeat(np.arange(len(self.ids), dtype=np.int32), [len(t) for t in terms[1:]])
+        term = np.concatenate(terms)
+        order = np.argsort(term, kind="stable")
+        self.at = at[order].astype(np.min_scalar_type(len(self.ids)))
+        self.weight = np.concatenate(weights)[order].astype(np.uint16)
+        self.sizes = np.bincount(term, minlength=len(self.weights))
+        self.starts = np.cumsum(self.sizes) - self.sizes
         return self
 
-    def nearest(self, vector: dict[str, float], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's row among the most frequent terms (-1 for others), and those terms' weights in every example."""
+        chosen = np.argsort(-self.sizes, kind="stable")[:COMMON_TERMS]
+        rows = np.full(len(self.sizes), -1)
+        rows[chosen] = np.arange(len(chosen))
+        table = np.zeros((len(chosen), len(self.ids)), np.float32)
+        for row, term in enumerate(chosen):
+            part = slice(self.starts[term], self.starts[term] + self.sizes[term])
+            table[row, self.at[part]] = self.weight[part]
+        return rows, table
+
+    def products(self, vectors: list[dict[int, float]]) -> np.ndarray:
+        """The cosine of each vector with each example, times the square of SCALE."""
+        rows, table = self.common
+        frequent = np.zeros((len(vectors), len(table)), np.float32)
+        others = []
+        for i, vector in enumerate(vectors):
+            terms = np.fromiter(vector, int, len(vector))
+            weights = np.fromiter(vector.values(), np.float32, len(vector)) * SCALE
+            row = rows[terms]
+            frequent[i, row[row >= 0]] = weights[row >= 0]
+            others.append((terms[row < 0], weights[row < 0]))
+        found = frequent @ table
+        for i, (terms, weights) in enumerate(others):
+            for start, size, weight in zip(self.starts[terms].tolist(), self.sizes[terms].tolist(), weights):
+                part = slice(start, start + size)
+                found[i, self.at[part]] += self.weight[part] * weight
+        return found
+
+    def nearest(self, vector: dict[int, float], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """The k examples with the highest cosine above 0, as (cosine, position)."""
-        query = [(w, *self.postings[t], self.highest[t]) for t, w in vector.items() if t in self.postings]
-        if not query:
-            return []
-        bounds = sum(w * highest for w, _, _, _, highest in query)
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for w, at, weight, starts, _ in query:
-                a, b = starts[block], starts[block + 1]
-                scores[at[a:b] - block * BLOCK] += w * weight[a:b]
-            some = np.flatnonzero(scores)
-            best = sorted([*best, *zip(scores[some].tolist(), (some + block * BLOCK).tolist())], key=lambda x: (-x[0], x[1]))[:k]
-        return best
-
-    def score(self, vector: dict[str, float]) -> tuple[float, list[dict]]:
-        """Chance that the text is toxic, and the neighbours it rests on."""
-        near = self.nearest(vector)
-        votes = sum(s * self.toxic[i] for s, i in near)
-        score = (votes + PRIOR_WEIGHT * self.prior) / (sum(s for s, _ in near) + PRIOR_WEIGHT)
-        return float(score), [{"doc_id": self.ids[i], "similarity": s, "toxic": int(self.toxic[i])} for s, i in near]
+        return self._highest(self.products([vector])[0], k)
+
+    @staticmethod
+    def _highest(products: np.ndarray, k: int) -> list[tuple[float, int]]:
+        # the k-th highest maximum of a block is at most the k-th highest product, so nothing below it is among the k
+        starts = np.arange(0, len(products), BLOCK)
+        highest = np.maximum.reduceat(products, starts) if len(products) else products
+        least = np.partition(highest, -k)[-k] if len(highest) > k else 0
+        some = np.flatnonzero(products >= max(least, 1))
+        some = some[np.argsort(-products[some], kind="stable")[:k]]
+        return list(zip((products[some] / SCALE ** 2).tolist(), some.tolist()))
+
+    def scores(self, texts: Iterable[str | None]) -> list[tuple[float, list[dict]]]:
+        """For each text the chance that it is toxic, and the neighbours it rests on."""
+        vectors = [self.vector(t) for t in texts]
+        result = []
+        for products in self.products(vectors):
+            near = self._highest(products, NEIGHBOURS)
+            votes = [s ** VOTE_POWER for s, _ in near]
+            toxic = sum(v * self.toxic[i] for v, (_, i) in zip(votes, near))
+            result.append((float((toxic + PRIOR_WEIGHT * self.prior) / (sum(votes) + PRIOR_WEIGHT)),
+                           [{"doc_id": self.ids[i], "similarity": s, "toxic": int(self.toxic[i])} for s, i in near]))
+        return result
 
 
 def held_out(doc_id: Column) -> Column:
@@ -129,8 +175,8 @@ def held_out(doc_id: Column) -> Column:
 def learn_examples(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """Build the index from the labelled documents that aren't held out.
 
-    Term counts are Spark aggregates; the driver gets the telling terms and the
-    examples' short vectors over them, both bounded by parameters.
+    Term counts are Spark aggregates; the driver gets the examples' words and
+    vectors as Arrow columns, both bounded by the number of examples.
     """
     bound_text_batches(spark)
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -145,11 +191,20 @@ def learn_examples(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_
 
     # at most max_examples pairs of numbers, so the texts needn't be shuffled
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = materialize(spark, labelled.select("doc_id", "toxic", "text", described("text").alias("is")), "toxic_examples")
-    single = materialize(spark, examples.groupBy("is.signature").agg(F.min(F.struct("doc_id", "toxic")).alias("one"))
-                         .select("one.*"), "toxic_examples")
-    examples = examples.join(F.broadcast(single), ["doc_id", "toxic"]).dropDuplicates(["doc_id"])
-    total, toxic = single.agg(F.count("toxic"), F.sum("toxic")).first()
+    examples = materialize(spark, labelled.select("doc_id", "toxic", "text", described("text").alias("is"))
+                           .withColumn("row", F.monotonically_increasing_id()), "toxic_examples")
+    # copies and repeated ids are told by row numbers, so neither texts nor terms are shuffled
+    first = (examples.groupBy("is.signature", "toxic").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"), F.count("row").alias("n"))
+             .where("n > 1").select("row"))
+    first = examples.join(F.broadcast(first), "row").select(
+        F.col("row").alias("first"), F.col("is.signature").alias("signature"), F.col("toxic").alias("label"), F.col("is.terms").alias("other"))
+    alike = F.size(F.array_intersect("is.terms", "other")) >= LEAST_ALIKE * F.size(F.array_union("is.terms", "other"))
+    copies = (examples.join(F.broadcast(first), (F.col("is.signature") == F.col("signature")) & (F.col("toxic") == F.col("label"))
+                            & (F.col("row") != F.col("first"))).where(alike).select("row"))
+    single = materialize(spark, examples.select("doc_id", "row").join(F.broadcast(copies), "row", "left_anti")
+                         .groupBy("doc_id").agg(F.min("row").alias("row")).select("row"), "toxic_examples")
+    examples = examples.join(F.broadcast(single), "row", "left_semi")
+    total, toxic = examples.agg(F.count("toxic"), F.sum("toxic")).first()
     if not total:
         return ExampleIndex({}, 0.0)
     share = toxic / total
@@ -159,20 +214,25 @@ def learn_examples(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
     gain = 2 * (part(a, n * share) + part(n - a, n * (1 - share)))
-    telling = (examples.select("toxic", F.explode("is.terms").alias("term")).groupBy("term")
-               .agg(F.count("toxic").alias("n"), F.sum("toxic").alias("toxic"))
-               .where((gain >= LEAST_GAIN) & (a > n * share)).orderBy(gain.desc(), "term").limit(MAX_TERMS).collect())
-    index = ExampleIndex({r["term"]: float(np.log((1 + total) / (1 + r["n"])) + 1) for r in telling}, 0.0)
+    telling = (gain >= LEAST_GAIN) & (a > n * share)
+    terms = (examples.select("toxic", F.explode("is.terms").alias("term")).groupBy("term")
+             .agg(F.count("toxic").alias("n"), F.sum("toxic").alias("toxic"))
+             .select("term", "n", telling.alias("telling")).where(F.col("telling") | ~F.endswith("term", F.lit("~"))).toArrow())
+    terms = terms.sort_by("term")
+    idf = dict(zip(terms["term"].to_pylist(), (np.log((1 + total) / (1 + terms["n"].to_numpy())) + 1).tolist()))
+    chosen_terms = {t: idf[t] for t in terms.filter(terms["telling"])["term"].to_pylist()}
+    index = ExampleIndex({t: w for t, w in idf.items() if t[-1] != "~"}, share, chosen_terms, float(np.log(1 + total) + 1))
     shared = spark.sparkContext.broadcast(index)
 
-    @F.arrow_udf("map<string,double>")
+    @F.arrow_udf("terms array<int>, weights array<float>")
     def vectors(texts: pa.Array) -> pa.Array:
-        return pa.array([list(shared.value.vector(t.as_py()).items()) for t in texts], pa.map_(pa.string(), pa.float64()))
+        found = [shared.value.vector(t.as_py()) for t in texts]
+        return pa.StructArray.from_arrays([pa.array([list(v) for v in found], pa.list_(pa.int32())),
+                                           pa.array([list(v.values()) for v in found], pa.list_(pa.float32()))], ["terms", "weights"])
 
-    placed = materialize(spark, examples.select("doc_id", "toxic", vectors("text").alias("vector")), "toxic_examples")
-    silent = placed.where(F.size("vector") == 0).agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    index.prior = (silent[1] + share) / (silent[0] + 1)
-    return index.add([(r["doc_id"], r["toxic"], dict(r["vector"])) for r in placed.where(F.size("vector") > 0).collect()])
+    placed = examples.select("doc_id", "toxic", vectors("text").alias("is")).select("doc_id", "toxic", "is.*").toArrow().sort_by("doc_id")
+    shared.destroy()
+    return index.add((i.as_py(), label.as_py(), dict(zip(t.as_py(), w.as_py()))) for i, label, t, w in zip(*placed.columns))
 
 
 def toxicity(spark: SparkSession, text: Column, index: ExampleIndex) -> Column:
@@ -184,7 +244,9 @@ def toxicity(spark: SparkSession, text: Column, index: ExampleIndex) -> Column:
 
     @F.arrow_udf("score double, evidence array<struct<doc_id:long,similarity:double,toxic:int>>")
     def scored(texts: pa.Array) -> pa.Array:
-        rows = [shared.value.score(shared.value.vector(t.as_py())) for t in texts]
+        rows = []
+        for at in range(0, len(texts), TOGETHER):
+            rows += shared.value.scores(texts.slice(at, TOGETHER).to_pylist())
         return pa.array([{"score": s, "evidence": e} for s, e in rows], kind)
 
     return scored(text)

@@ -218,6 +218,30 @@ def test_toxicity_on_held_out_examples(spark, scratch_dir):
     assert all(0 <= r["score"] <= 1 for r in scored.values()) and scored[0]["evidence"]
 
 
+def test_toxicity_compares_all_words(spark, scratch_dir):
+    # one example is labelled toxic though none of its words is telling; document 8 has its words in another order
+    texts = [prose(i) for i in range(300)]
+    texts[8] = " ".join(reversed(texts[1].split()))
+    written(documents(spark, texts), scratch_dir, "documents")
+    written(spark.createDataFrame([(i, 1, int(i == 1)) for i in range(300) if i != 8], "doc_id long, quality int, toxic int"),
+            scratch_dir, "labels")
+    scored = by_id(toxicity.document_toxicity(spark, scratch_dir))
+    assert scored[8]["predicted"] == 1 and scored[8]["evidence"][0]["doc_id"] == 1
+    assert sum(r["predicted"] for r in scored.values()) == 2
+
+
+def test_only_verified_copies_leave_the_examples(spark):
+    triples = [prose(i, 3) for i in range(20_000)]
+    shared = min(triples, key=lambda t: toxicity.example_terms(t)[0])
+    texts = [f"{shared} {prose(i, 30)}" for i in range(40)]
+    texts += [texts[0], texts[0], texts[0]]
+    assert len({toxicity.example_terms(t)[0] for t in texts}) < 5
+    labels = [(i, int(i == 41)) for i in range(len(texts))]
+    index = toxicity.learn_examples(spark, documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    used = {r[0] for r in spark.range(len(texts)).where(~toxicity.held_out(F.col("id"))).collect()}
+    assert {0, 41, 42} <= used and set(index.ids) == used - {40, 42}  # 41 has another label
+
+
 def test_block_max_search_equals_all_cosines():
     draw = random.Random(2)
     terms = [f"term{i}" for i in range(40)]
