@@ -100,30 +100,40 @@ def fingerprint_links(spark: SparkSession, nodes: DataFrame, blocks: int = BLOCK
     return pairs.unionByName(stars)
 
 
-def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(doc_id, fp, component_id) for each row of ``docs``; the component is the smallest doc_id reachable."""
+def _number_of_nameless(fp: Column) -> Column:
+    """A number for a fingerprint that only rows without doc_id have; larger than every doc_id."""
+    return fp.cast("decimal(20,0)") + F.lit(str(1 << 64)).cast("decimal(20,0)")
+
+
+def _numbered_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(doc_id, fp, component) for each row; the component is the smallest doc_id reachable, else the smallest such number."""
     bound_text_batches(spark)
     prints = materialize(spark, docs.select("doc_id", fingerprint(F.col("text")).alias("fp")), "fingerprints")
-    nodes = materialize(spark, prints.groupBy("fp").agg(F.min("doc_id").alias("id")), "fingerprints")
-    named = nodes.where(F.col("id").isNotNull())
-    parts = connected_components(spark, fingerprint_links(spark, named))
-    found = named.join(parts, named["id"] == parts["node"], "left").select(
-        "fp", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(materialize(spark, found, "components"), "fp", "left").select("doc_id", "fp", "component_id")
+    number = F.coalesce(F.min("doc_id").cast("decimal(21,0)"), _number_of_nameless(F.col("fp")).cast("decimal(21,0)"))
+    nodes = materialize(spark, prints.groupBy("fp").agg(number.alias("id")), "fingerprints")
+    parts = connected_components(spark, fingerprint_links(spark, nodes))
+    found = nodes.join(parts, nodes["id"] == parts["node"], "left").select("fp", F.coalesce("component", "id").alias("component"))
+    return prints.join(materialize(spark, found, "components"), "fp", "left").select("doc_id", "fp", "component")
+
+
+def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(doc_id, fp, component_id) for each row of ``docs``; the component is the smallest doc_id reachable."""
+    named = F.when(F.col("component") < F.lit(str(1 << 63)).cast("decimal(21,0)"), F.col("component").cast("long"))
+    return _numbered_groups(spark, docs).select("doc_id", "fp", named.alias("component_id"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: of each group, the row with the smallest doc_id stays (one, if repeated).
 
-    Rows without a doc_id stay only where no row with one shares their
-    fingerprint, and then one for each fingerprint.
+    Rows without a doc_id stay only in groups where no row has one, and then
+    one for each group.
     """
-    groups = near_duplicate_groups(spark, docs)
-    ids = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    groups = _numbered_groups(spark, docs)
+    ids = groups.where(F.col("doc_id") == F.col("component")).select("doc_id").distinct()
     kept = docs.join(ids, "doc_id", "left_semi")
     repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND doc_id IS NOT NULL").select("doc_id")
     repeated = materialize(spark, repeated, "repeated_ids")
-    unnamed = groups.where("component_id IS NULL").select("fp").distinct()
+    unnamed = groups.where(F.col("component") == _number_of_nameless(F.col("fp"))).select("fp").distinct()
     nameless = docs.where(F.col("doc_id").isNull()).withColumn("_fp", fingerprint(F.col("text")))
     return (kept.join(repeated, "doc_id", "left_anti")
             .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))

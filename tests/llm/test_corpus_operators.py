@@ -121,6 +121,17 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(component)) and kept.columns == docs.columns
 
 
+def test_rows_without_id_link_their_neighbours(spark, monkeypatch):
+    prints = {"a": 0, "b": 0b11, "c": 0b1111, "x": -1, "y": -4}
+    monkeypatch.setattr(simhash, "fingerprint", lambda text: F.element_at(F.create_map(*[F.lit(v) for p in prints.items() for v in p]), text)
+                        .cast("long"))
+    docs = spark.createDataFrame([(4, "a"), (None, "b"), (7, "c"), (None, "x"), (None, "y")], "doc_id long, text string")
+    got = {r["fp"]: r["component_id"] for r in simhash.near_duplicate_groups(spark, docs).collect()}
+    assert got == {0: 4, 0b11: 4, 0b1111: 4, -1: None, -4: None}
+    kept = [r["text"] for r in simhash.keep_one_of_each_group(spark, docs).collect()]
+    assert len(kept) == 2 and "a" in kept and set(kept) & {"x", "y"}
+
+
 @pytest.mark.parametrize("crowded_at", [0, 1000])
 def test_both_ways_of_linking_fingerprints_are_whole(spark, crowded_at):
     draw = random.Random(5)
