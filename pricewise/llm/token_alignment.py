@@ -95,21 +95,21 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
         self.b_bytes = read_bytes_b(self.b)
         self.same = same_bytes(ids, self.b_bytes)
-        self.a_bytes = [b""] * len(self.same)
-        for token, i in ids.items():
-            self.a_bytes[i] = token
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in of], dtype=np.int64) for of in (self.a_bytes, self.b_bytes))
-        self.numbers = [str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        self.a_sizes = np.zeros(len(self.same), dtype=np.int64)
+        self.a_sizes[list(ids.values())] = [len(token) for token in ids]
+        self.b_sizes = np.array([len(token) for token in self.b_bytes], dtype=np.int64)
+        self.numbers = [str(i) for i in range(max(len(self.a_sizes), len(self.b_sizes)))]
         self.plain_text = [f"{a}|{b}" for a, b in enumerate(self.same.tolist())]
 
     def tokens(self, texts: list[str | None]) -> tuple[list[Sequence[int]], list[Sequence[int]]]:
-        """A and B ids of each text; none where they do not add up to a space and the text."""
+        """A and B ids of each text; none where B's do not add up to a space and the text.
+
+        A's always do: every character is in one of its words, and every byte in its vocabulary.
+        """
         a_ids, b_ids = [], []
         for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
-            a = self.a.encode_ordinary(" " + text) if text else []
-            raw = (" " + text).encode() if text else b""
-            whole = b"".join(map(self.b_bytes.__getitem__, b)) == raw == b"".join(map(self.a_bytes.__getitem__, a))
-            a_ids.append(a if whole else [])
+            whole = text and b"".join(map(self.b_bytes.__getitem__, b)) == (" " + text).encode()
+            a_ids.append(self.a.encode_ordinary(" " + text) if whole else [])
             b_ids.append(b if whole else [])
         return a_ids, b_ids
 
