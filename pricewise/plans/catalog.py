@@ -10,10 +10,13 @@ from pricewise.operators import dedup as D
 from pricewise.operators import history as H
 from pricewise.operators import reports as RP
 from pricewise.operators import targets as T
+from pricewise.operators.compare import profile_changes
 from pricewise.plans.context import CatalogContext
 from pricewise.plans.records import scope_condition
 from pricewise.session import new_output_dir, source_key, stable_dir
 from pricewise.sources import landing as L
+from pricewise.sources import schemas as SC
+from pricewise.sources import sinks as SK
 
 CATALOG_COLUMNS = [
     "short_url_name", "id_store", "game_name", "publisher", "developer", "release_date", "pssstore_stars_rating",
@@ -114,6 +117,21 @@ def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
+def reload_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the feature table as CSV, read it back with declared types, and profile each column and what changed in it."""
+    table = _blank_to_null(build_feature_table(spark, folder)).drop("record_id")
+    path = SK.write_table(table, new_output_dir(spark, "features_csv"), "csv")
+    schema = SC.FEATURE_SCHEMA if "is_ps5" in table.columns else SC.schema_without(SC.FEATURE_SCHEMA, "is_ps5")
+    return profile_changes(table, SK.read_typed_csv(spark, path, schema), "id_store")
+
+
+def reload_store_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the catalog as CSV, read it back with its lists and price histories, and profile each column and what changed in it."""
+    catalog = build_store_catalog(spark, folder).drop("record_id")
+    path = SK.write_table(catalog, new_output_dir(spark, "catalog_csv"), "csv")
+    return profile_changes(catalog, SK.restore_lists(SK.read_typed_csv(spark, path, SC.CATALOG_SCHEMA), catalog.schema), "id_store")
+
+
 def explore_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Exploration report over the catalog as one long table: section, item, metric, value."""
     ctx = CatalogContext(spark, folder)

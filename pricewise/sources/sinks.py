@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 FORMATS = ("csv", "parquet")
-
+# doubled quotes escape quotes; blanks and line breaks belong to the text
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 HISTORY_TYPE = "array<struct<date:date,price:double>>"
 
@@ -43,12 +44,29 @@ def write_table(df: DataFrame, path: str, output_format: str = "parquet") -> str
     if fmt not in FORMATS:
         raise ValueError(f"unsupported output format {output_format!r}; use csv or parquet")
     if fmt == "csv":
-        _csv_ready(df).write.option("header", True).option("escape", '"').csv(path)
+        _csv_ready(df).write.options(**CSV).csv(path)
     else:
         df.write.parquet(path)
     return path
 
 
-def read_catalog_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a headed catalog CSV with a declared schema (doubled quotes escape quotes); unreadable values raise."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").option("header", True).option("escape", '"').csv(path)
+def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a headed CSV table with a declared schema.
+
+    A header other than the schema's names raises, and so does a value that
+    does not fit its type; neither is guessed nor turned into null.  Quoted text
+    may hold line breaks, so a file is read by one task: write large tables in
+    many files, as Spark does.
+    """
+    return spark.read.schema(schema).options(**CSV, mode="FAILFAST", enforceSchema=False, multiLine=True).csv(path)
+
+
+def restore_lists(df: DataFrame, schema: StructType) -> DataFrame:
+    """The list columns of ``schema`` as lists again, from comma-joined or JSON text (null stays null)."""
+    lists = {}
+    for f in schema.fields:
+        if isinstance(f.dataType, ArrayType):
+            nested = isinstance(f.dataType.elementType, StructType)
+            lists[f.name] = (unpack_price_history(F.col(f.name), f.dataType.simpleString()) if nested
+                             else F.split(f.name, ","))
+    return df.withColumns(lists)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewise.sources import dump as D
-from pricewise.sources.sinks import read_catalog_csv, write_table
+from pricewise.sources.sinks import read_typed_csv, write_table
 
 # made-up dump records: a full one, one with JSON nulls and numeric prices,
 # one without providers or crawl list, and a second file
@@ -70,7 +70,7 @@ def test_write_table_round_trip_and_format_check(spark, scratch_dir):
     write_table(df, f"{scratch_dir}/p", "PARQUET")
     assert sorted(spark.read.parquet(f"{scratch_dir}/p").collect()) == sorted(df.collect())
     write_table(df, f"{scratch_dir}/c", "csv")
-    back = read_catalog_csv(spark, f"{scratch_dir}/c", "id int, name string, tags string, price double")
+    back = read_typed_csv(spark, f"{scratch_dir}/c", "id int, name string, tags string, price double")
     got = {r.id: (r.name, r.tags, r.price) for r in back.collect()}
     assert got == {1: ("a,b", "x,y", 2.5), 2: (None, None, None), 3: ('q"uote', None, -1.0)}
     with pytest.raises(ValueError):
@@ -95,7 +95,7 @@ def test_price_history_csv_round_trip(spark, scratch_dir):
         [(1, [(dt.date(2024, 1, 1), 59.99), (dt.date(2024, 2, 1), 29.9)]), (2, []), (3, None)],
         f"record_id bigint, price_history {hist}")
     write_table(df, f"{scratch_dir}/h", "csv")
-    back = read_catalog_csv(spark, f"{scratch_dir}/h", "record_id bigint, price_history string")
+    back = read_typed_csv(spark, f"{scratch_dir}/h", "record_id bigint, price_history string")
     rows = {r.record_id: r for r in back.collect()}
     assert rows[2].price_history is None and rows[3].price_history is None
     unpacked = {r.record_id: r.h for r in back.select("record_id", unpack_price_history(F.col("price_history")).alias("h")).collect()}
@@ -117,4 +117,4 @@ def test_unreadable_csv_value_raises(spark, scratch_dir):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("record_id,base_price\n1,nine\n")
     with pytest.raises(Exception, match="nine|MALFORMED"):
-        read_catalog_csv(spark, path, "record_id long, base_price double").collect()
+        read_typed_csv(spark, path, "record_id long, base_price double").collect()
