@@ -35,7 +35,7 @@ EXPORT_DROPS = ["genres", "rating_descriptions", "voice_languages", "subtitle_la
 def land_raw_dump(spark: SparkSession, folder: str, landing_dir: str | None = None) -> DataFrame:
     """Land the crawl dump (resumable, per dump file) and return the typed landing rows."""
     ctx = CatalogContext(spark, folder)
-    target = landing_dir or stable_dir(spark, f"landing/{source_key(folder)}")
+    target = landing_dir or stable_dir(spark, f"landing/{source_key(spark, folder)}")
     L.land(spark, ctx.inputs.raw_records, target)
     return L.read_landed(spark, target).select("record_id", "slug", "request_kind", "has_ps_store", "has_gg_deals",
                                                "has_plat_prices", "status")

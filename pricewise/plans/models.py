@@ -10,17 +10,19 @@ must be read with that in mind.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewise.functions.stats import quantiles, unpivot
 from pricewise.ml import evaluate as EV
+from pricewise.ml import forest as FO
 from pricewise.ml import prepare as PR
 from pricewise.ml import train as TR
 from pricewise.operators import features as FE
@@ -28,6 +30,7 @@ from pricewise.operators import targets as T
 from pricewise.plans.context import CatalogContext
 from pricewise.plans.records import in_scope, scope_condition
 from pricewise.session import materialize, new_output_dir, source_key, stable_dir
+from pricewise.sources.landing import path_exists
 
 LABEL_50 = T.label_name(50, "1")
 SEED = 42
@@ -220,7 +223,7 @@ def _wait_forest(ctx: CatalogContext, depth: int = 50, options: dict | None = No
 
 
 def _model_folder(ctx: CatalogContext, name: str) -> str:
-    return stable_dir(ctx.spark, f"models/{name}/{source_key(ctx.inputs.folder)}")
+    return stable_dir(ctx.spark, f"models/{name}/{source_key(ctx.spark, ctx.inputs.folder)}")
 
 
 def _save(ctx: CatalogContext, trained: Trained, name: str, path: str | None = None) -> str:
@@ -250,30 +253,64 @@ FOREST_GRID = [{"num_trees": t, "max_depth": d, "min_split": s, "min_leaf": m}
                for t in (200, 300) for d in (8, 10, 12) for s in (10, 20) for m in (5, 10)]
 
 
-def grid_search_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-fold accuracy of the 24-candidate forest grid on the release-day features.
+def _searched_forest(ctx: CatalogContext, feature_set: str, grid: list[dict], name: str) -> Trained:
+    """The best class-balanced forest of ``grid`` by five-fold accuracy, refitted and published.
 
-    Spark's trees have no minimum-split parameter; candidates that differ only
-    in it train the same forest and score the same.
+    Ties go to the candidate with the smaller parameters.  The test report
+    names them, and the importance of every input is kept for later jobs.
     """
-    ctx = CatalogContext(spark, folder)
-    trained = _tuned_forest(_binary_frame(ctx), "release_day", FOREST_GRID)
-    _publish_report(ctx, trained, "grid_search_forest")
-    scores, params = trained.scores, trained.params
-    rows = [(s["num_trees"], s["max_depth"], s["min_split"], s["min_leaf"], s["mean_score"], s["std_score"],
-             all(s[k] == params[k] for k in params)) for s in scores]
-    return spark.createDataFrame(rows, "num_trees int, max_depth int, min_split int, min_leaf int, "
-                                       "mean_accuracy double, std_accuracy double, is_best boolean")
+    df, roles = _binary_frame(ctx), PR.FEATURE_SETS[feature_set]
+    train = df.where(F.col("split") == "train")
+    scores = FO.search(train, roles, grid, "label", {})
+    best = min(scores, key=lambda s: (-s["mean_score"], *(s[k] for k in grid[0])))
+    params = {k: best[k] for k in grid[0]}
+    fitted = FO.fit_best(train, roles, params, "label", {})
+    trained = Trained(fitted, df, scores, params)
+    report = trained.report().withColumns({k: F.lit(str(v)) for k, v in params.items()})
+    report.write.parquet(new_output_dir(ctx.spark, f"reports/{name}"))
+    saved_at = time.time()
+    importances = [(saved_at, feature, float(v)) for feature, v in zip(fitted.names, fitted.model.importances(len(fitted.names)))]
+    (ctx.spark.createDataFrame(importances, "saved_at double, feature string, importance double").coalesce(1)
+     .write.mode("append").parquet(f"{_model_folder(ctx, name)}/importances"))
+    return trained
+
+
+def _search_table(spark: SparkSession, trained: Trained, schema: str) -> DataFrame:
+    """One row per candidate with its scores, the chosen one marked."""
+    rows = [(*(s[k] for k in trained.params), s["mean_score"], s["std_score"], all(s[k] == v for k, v in trained.params.items()))
+            for s in trained.scores]
+    return spark.createDataFrame(rows, f"{schema}, mean_accuracy double, std_accuracy double, is_best boolean")
+
+
+def grid_search_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold accuracy of the 24-candidate forest grid on the release-day features."""
+    trained = _searched_forest(CatalogContext(spark, folder), "release_day", FOREST_GRID, "grid_search_forest")
+    return _search_table(spark, trained, "num_trees int, max_depth int, min_split int, min_leaf int")
+
+
+SAMPLED_FOREST_GRID = [
+    {"num_trees": t, "max_depth": d, "min_split": s, "min_leaf": m, "max_features": f, "subsample": r}
+    for t in (100, 150, 200) for d in (6, 8, 10) for s in (20, 30, 40) for m in (10, 15, 20)
+    for f in ("sqrt", "log2", "0.6") for r in (0.7, 0.8, 0.9)]
+
+
+def grid_search_sampled_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold accuracy of 729 forests that draw features and rows, on the engineered features."""
+    trained = _searched_forest(CatalogContext(spark, folder), "engineered", SAMPLED_FOREST_GRID, "grid_search_sampled_forest")
+    return _search_table(spark, trained, "num_trees int, max_depth int, min_split int, min_leaf int, max_features string, "
+                                         "row_share double").drop("std_accuracy")
 
 
 def feature_importance(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
-    """The largest impurity importances of the tuned forest, by model input name."""
+    """The largest impurity importances of the forest that ``grid_search_forest`` chose, which is run first if it never was."""
     ctx = CatalogContext(spark, folder)
-    fitted = _tuned_forest(_binary_frame(ctx), "release_day", FOREST_GRID).fitted
-    imp = fitted.model.featureImportances.toArray().tolist()
-    ranked = sorted(zip(fitted.names, imp), key=lambda x: (-x[1], x[0]))[:k]
-    return spark.createDataFrame([(i + 1, n, float(v)) for i, (n, v) in enumerate(ranked)],
-                                 "rank int, feature string, importance double")
+    path = f"{_model_folder(ctx, 'grid_search_forest')}/importances"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        _searched_forest(ctx, "release_day", FOREST_GRID, "grid_search_forest")
+    saved = spark.read.parquet(path)
+    latest = saved.where(F.col("saved_at") == saved.agg(F.max("saved_at")).first()[0])
+    place = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+    return latest.select(place.alias("rank"), "feature", "importance").where(F.col("rank") <= k)
 
 
 BOOSTING_SPACE = {"num_trees": [50, 100, 150, 200], "learning_rate": [0.01, 0.05, 0.1],

@@ -82,6 +82,16 @@ def stable_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/pricewise/{job}"
 
 
-def source_key(folder: str) -> str:
-    """A folder name for what belongs to one input folder, so two inputs never share a landing table or model."""
-    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+def source_key(spark: SparkSession, folder: str) -> str:
+    """A folder name for what belongs to the present files of one input folder.
+
+    Two inputs never share a landing table or model, and neither do the old
+    and the new files of one folder.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    state = []
+    while files.hasNext():
+        file = files.next()
+        state.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join([folder.rstrip("/"), *sorted(state)]).encode()).hexdigest()[:16]
