@@ -7,10 +7,12 @@ that toxic examples use more than chance explains form a second part of the
 vector, of fixed weight however long the text is, so a few insults count in a
 long text too.  Near copies with the same label count once among the examples.
 
-A text's neighbours are the examples with the highest cosine, found exactly:
-the most frequent terms are multiplied as a matrix, the others through an
-inverted index.  Weights are whole numbers of 1/SCALE, so that sums don't
-depend on their order.  Neighbours vote with a power of their similarity, so
+A text's neighbours are the examples with the highest cosine, found exactly in
+an inverted index with block maxima.  Examples lie in blocks of similar ones.
+The lists of rarer terms are summed in full; the long lists of the most
+frequent terms are kept with their highest weight in each block, and are only
+opened for blocks that can still hold one of the nearest examples.  Weights are
+whole numbers of 1/SCALE, so that sums don't depend on their order.  Neighbours vote with a power of their similarity, so
 a near copy outweighs many distant texts; the votes are drawn towards the
 share of toxic examples.  The neighbours are returned as evidence.
 
@@ -26,10 +28,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
-from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +48,8 @@ PRIOR_WEIGHT = 0.02
 TELLING_WEIGHT = 2.0  # length of a vector's telling part, where the part of all words has length 1
 VOTE_POWER = 4
 SCALE = 2048  # products of two vectors stay below 2**24, where single precision holds whole numbers exactly
-COMMON_TERMS = 256
+COMMON_TERMS = 256  # those whose lists are skipped by blocks
+LEADING_TERMS = 64  # examples whose heaviest of these is the same lie together
 TOGETHER = 64
 BLOCK = 64
 STEMS = (4, 5)
@@ -65,15 +69,17 @@ class ExampleIndex:
     """The examples' unit vectors by term; ``idf`` weighs all words, ``telling`` the terms of the second part."""
 
     def __init__(self, idf: dict[str, float], prior: float, telling: dict[str, float] | None = None, unseen: float = 0.0):
-        self.idf, self.prior, self.telling = idf, prior, telling or {}
+        telling = telling or {}
+        self.prior = prior
         self.numbers = {t: i for i, t in enumerate(idf)}
-        self.telling_numbers = {t: len(idf) + 1 + i for i, t in enumerate(self.telling)}
-        self.weights = np.array([*idf.values(), unseen, *self.telling.values()])
-        self.beginnings = {t.rstrip("~")[:STEMS[0]] for t in self.telling}
-        self.add([])
-
-    def vector(self, text: str | None) -> dict[int, float]:
-        """The text's unit vector by term number; words that no example has count in its length only."""
+        self.telling_numbers = {t: len(idf) + 1 + i for i, t in enumerate(telling)}
+        self.weights = np.array([*idf.values(), unseen, *telling.values()])
+        self.beginnings = {t.rstrip("~")[:STEMS[0]] for t in telling}
+        none = np.zeros(0, dtype=np.int64)
+        self.add(none, none, none, none, none)
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Term numbers and weights (times SCALE) of the text's unit vector; words that no example has only add to its length."""
         counts = Counter(WORD.findall((text or "").lower()))
         telling: Counter[int] = Counter()
         for word in [w for w in counts if w[:STEMS[0]] in self.beginnings]:
@@ -81,89 +87,83 @@ class ExampleIndex:
                 if term in self.telling_numbers:
                     telling[self.telling_numbers[term]] += counts[word]
         unseen = len(self.numbers)
-        parts = []
-        for at, n, length in (([self.numbers.get(w, unseen) for w in counts], counts.values(), 1.0),
+        terms, weights = [], []
+        for at, n, length in ((list(map(self.numbers.get, counts, repeat(unseen))), counts.values(), 1.0),
                               (list(telling), telling.values(), TELLING_WEIGHT)):
-            weight = (1 + np.log(np.fromiter(n, float, len(at)))) * self.weights[np.array(at, dtype=int)]
-            parts.append((at, weight * length / max(np.sqrt(weight @ weight), 1e-12)))
-        whole = np.concatenate([w for _, w in parts])
-        whole = np.rint(whole * SCALE / max(np.sqrt(whole @ whole), 1e-12)) / SCALE
-        vector = dict(zip(parts[0][0] + parts[1][0], whole.tolist()))
-        vector.pop(unseen, None)
-        return vector
-
-    def add(self, examples: Iterable[tuple[int, int, dict[int, float]]]) -> ExampleIndex:
-        """Index (id, label, vector) triples."""
-        self.ids, toxic, terms, weights = [], [], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
-        for doc_id, label, vector in examples:
-            self.ids.append(doc_id)
-            toxic.append(label)
-            terms.append(np.fromiter(vector, np.int32, len(vector)))
-            weights.append(np.fromiter(vector.values(), np.float32, len(vector)) * SCALE)
-        self.toxic = np.array(toxic, dtype=float)
-        at = np.repeat(np.arange(len(self.ids), dtype=np.int32), [len(t) for t in terms[1:]])
-        term = np.concatenate(terms)
-        order = np.argsort(term, kind="stable")
-        self.at = at[order].astype(np.min_scalar_type(len(self.ids)))
-        self.weight = np.concatenate(weights)[order].astype(np.uint16)
-        self.sizes = np.bincount(term, minlength=len(self.weights))
+            part = np.array(at, dtype=np.int64)
+            weight = (1 + np.log(np.fromiter(n, float, len(at)))) * self.weights[part]
+            terms.append(part)
+            weights.append(weight * length / max(np.sqrt(weight @ weight), 1e-12))
+        term, weight = np.concatenate(terms), np.concatenate(weights)
+        weight = np.rint(weight * SCALE / max(np.sqrt(weight @ weight), 1e-12))
+        return term[term != unseen], weight[term != unseen]
+
+    def add(self, ids: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> ExampleIndex:
+        """Index examples whose vectors, of the given sizes, stand one after the other in ``terms`` and ``weights``."""
+        self.sizes = np.bincount(terms, minlength=len(self.weights))
+        common = np.argsort(-self.sizes, kind="stable")[:COMMON_TERMS]
+        self.rows = np.full(len(self.sizes), -1)
+        self.rows[common] = np.arange(len(common))
+        example = np.repeat(np.arange(len(ids)), sizes)
+        row = self.rows[terms]
+        self.blocks = -(-len(ids) // BLOCK)
+        table = np.zeros((len(common), self.blocks * BLOCK), np.float32)
+        table[row[row >= 0], example[row >= 0]] = weights[row >= 0]
+        order = np.argsort(table[:LEADING_TERMS, :len(ids)].argmax(axis=0), kind="stable") if len(ids) else ids
+        table[:, :len(ids)] = table[:, order]
+        self.table = table
+        self.highest = table.reshape(len(common), self.blocks, BLOCK).max(axis=2)
+        self.ids, self.toxic = ids[order], toxic[order].astype(float)
+        place = np.argsort(order)[example].astype(np.min_scalar_type(max(len(ids), 1)))
+        rare = np.flatnonzero(row < 0)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self.at, self.weight = place[rare], weights[rare].astype(np.uint16)
+        self.sizes[common] = 0
         self.starts = np.cumsum(self.sizes) - self.sizes
         return self
 
-    @cached_property
-    def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each term's row among the most frequent terms (-1 for others), and those terms' weights in every example."""
-        chosen = np.argsort(-self.sizes, kind="stable")[:COMMON_TERMS]
-        rows = np.full(len(self.sizes), -1)
-        rows[chosen] = np.arange(len(chosen))
-        table = np.zeros((len(chosen), len(self.ids)), np.float32)
-        for row, term in enumerate(chosen):
-            part = slice(self.starts[term], self.starts[term] + self.sizes[term])
-            table[row, self.at[part]] = self.weight[part]
-        return rows, table
-
-    def products(self, vectors: list[dict[int, float]]) -> np.ndarray:
-        """The cosine of each vector with each example, times the square of SCALE."""
-        rows, table = self.common
-        frequent = np.zeros((len(vectors), len(table)), np.float32)
-        others = []
-        for i, vector in enumerate(vectors):
-            terms = np.fromiter(vector, int, len(vector))
-            weights = np.fromiter(vector.values(), np.float32, len(vector)) * SCALE
-            row = rows[terms]
+    def products(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> np.ndarray:
+        """The cosine of each vector with each example, times the square of SCALE; too low where it can't be among the k highest."""
+        found = np.zeros((len(vectors), self.blocks * BLOCK), np.float32)
+        frequent = np.zeros((len(vectors), len(self.table)), np.float32)
+        for i, (terms, weights) in enumerate(vectors):
+            row = self.rows[terms]
             frequent[i, row[row >= 0]] = weights[row >= 0]
-            others.append((terms[row < 0], weights[row < 0]))
-        found = frequent @ table
-        for i, (terms, weights) in enumerate(others):
-            for start, size, weight in zip(self.starts[terms].tolist(), self.sizes[terms].tolist(), weights):
-                part = slice(start, start + size)
-                found[i, self.at[part]] += self.weight[part] * weight
-        return found
-
-    def nearest(self, vector: dict[int, float], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """The k examples with the highest cosine above 0, as (cosine, position)."""
-        return self._highest(self.products([vector])[0], k)
-
-    @staticmethod
-    def _highest(products: np.ndarray, k: int) -> list[tuple[float, int]]:
-        # the k-th highest maximum of a block is at most the k-th highest product, so nothing below it is among the k
-        starts = np.arange(0, len(products), BLOCK)
-        highest = np.maximum.reduceat(products, starts) if len(products) else products
-        least = np.partition(highest, -k)[-k] if len(highest) > k else 0
-        some = np.flatnonzero(products >= max(least, 1))
-        some = some[np.argsort(-products[some], kind="stable")[:k]]
-        return list(zip((products[some] / SCALE ** 2).tolist(), some.tolist()))
+            rare = terms[row < 0]
+            sizes, starts = self.sizes[rare], self.starts[rare]
+            if sizes.any():
+                lists = [slice(a, b) for a, b in zip(starts.tolist(), (starts + sizes).tolist())]
+                weight = np.concatenate([self.weight[part] for part in lists]) * np.repeat(weights[row < 0], sizes)
+                found[i] = np.bincount(np.concatenate([self.at[part] for part in lists]), weight, minlength=found.shape[1])
+        bests = found.reshape(len(vectors), self.blocks, BLOCK).max(axis=2)
+        # the k-th highest maximum of a block is at most the k-th highest product
+        least = np.partition(bests, -k, axis=1)[:, -k, None] if self.blocks > k else 0
+        open_blocks = bests + frequent @ self.highest >= least
+        for block in range(self.blocks):
+            texts, part = np.flatnonzero(open_blocks[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+            found[texts, part] += frequent[texts] @ self.table[:, part]
+        return found[:, :len(self.ids)]
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> list[list[tuple[float, int]]]:
+        """For each vector the k examples with the highest cosine above 0, as (cosine, position)."""
+        result = []
+        for products in self.products(vectors, k):
+            starts = np.arange(0, len(products), BLOCK)
+            highest = np.maximum.reduceat(products, starts) if len(products) else products
+            least = np.partition(highest, -k)[-k] if len(highest) > k else 0
+            some = np.flatnonzero(products >= max(least, 1))
+            some = some[np.lexsort((self.ids[some], -products[some]))[:k]]
+            result.append(list(zip((products[some] / SCALE ** 2).tolist(), some.tolist())))
+        return result
 
     def scores(self, texts: Iterable[str | None]) -> list[tuple[float, list[dict]]]:
         """For each text the chance that it is toxic, and the neighbours it rests on."""
-        vectors = [self.vector(t) for t in texts]
         result = []
-        for products in self.products(vectors):
-            near = self._highest(products, NEIGHBOURS)
+        for near in self.nearest([self.vector(t) for t in texts]):
             votes = [s ** VOTE_POWER for s, _ in near]
             toxic = sum(v * self.toxic[i] for v, (_, i) in zip(votes, near))
             result.append((float((toxic + PRIOR_WEIGHT * self.prior) / (sum(votes) + PRIOR_WEIGHT)),
-                           [{"doc_id": self.ids[i], "similarity": s, "toxic": int(self.toxic[i])} for s, i in near]))
+                           [{"doc_id": int(self.ids[i]), "similarity": s, "toxic": int(self.toxic[i])} for s, i in near]))
         return result
 
 
@@ -226,13 +226,17 @@ def learn_examples(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_
 
     @F.arrow_udf("terms array<int>, weights array<float>")
     def vectors(texts: pa.Array) -> pa.Array:
-        found = [shared.value.vector(t.as_py()) for t in texts]
-        return pa.StructArray.from_arrays([pa.array([list(v) for v in found], pa.list_(pa.int32())),
-                                           pa.array([list(v.values()) for v in found], pa.list_(pa.float32()))], ["terms", "weights"])
+        terms, weights = zip(*[shared.value.vector(t.as_py()) for t in texts]) if len(texts) else ((), ())
+        ends = pa.array(np.cumsum([0, *map(len, terms)]), pa.int32())
+        return pa.StructArray.from_arrays([
+            pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0), *part]), kind))
+            for part, kind in ((terms, pa.int32()), (weights, pa.float32()))], ["terms", "weights"])
 
-    placed = examples.select("doc_id", "toxic", vectors("text").alias("is")).select("doc_id", "toxic", "is.*").toArrow().sort_by("doc_id")
+    placed = examples.select("doc_id", "toxic", vectors("text").alias("is")).select("doc_id", "toxic", "is.*").toArrow().combine_chunks()
     shared.destroy()
-    return index.add((i.as_py(), label.as_py(), dict(zip(t.as_py(), w.as_py()))) for i, label, t, w in zip(*placed.columns))
+    return index.add(*(column.to_numpy() for column in (
+        placed["doc_id"], placed["toxic"], pc.list_value_length(placed["terms"]), pc.list_flatten(placed["terms"]),
+        pc.list_flatten(placed["weights"]))))
 
 
 def toxicity(spark: SparkSession, text: Column, index: ExampleIndex) -> Column:

@@ -253,18 +253,24 @@ def test_only_verified_copies_leave_the_examples(spark):
     assert {0, 41, 42} <= used and set(index.ids) == used - {40, 42}  # 41 has another label
 
 
-def test_block_max_search_equals_all_cosines():
+def test_block_max_search_equals_all_cosines(monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON_TERMS", 20)
+    monkeypatch.setattr(toxicity, "BLOCK", 8)
     draw = random.Random(2)
-    terms = [f"term{i}" for i in range(40)]
-    index = toxicity.ExampleIndex({t: 1 + draw.random() for t in terms}, 0.1)
-    letters = {t: "".join(chr(97 + int(c)) for c in t[4:]) for t in terms}
-    index = toxicity.ExampleIndex({letters[t]: w for t, w in index.idf.items()}, 0.1)
-    vectors = [index.vector(" ".join(draw.choices(list(letters.values()), k=6))) for _ in range(500)]
-    index.add([(i, i % 2, v) for i, v in enumerate(vectors)])
-    for query in vectors[:40]:
-        got = index.nearest(query, 10)
-        every = sorted((sum(w * v.get(t, 0) for t, w in query.items()) for v in vectors), reverse=True)[:10]
-        assert [s for s, _ in got] == pytest.approx(every)
+    words = [a + b for a in SYLLABLES for b in SYLLABLES[:5]]
+    index = toxicity.ExampleIndex({w: 1 + draw.random() for w in words}, 0.1)
+    # each example draws from a few neighbouring words, so that most blocks are out of reach of a query
+    vectors = [index.vector(" ".join(draw.choices(words[i % 50 * 4:][:30], k=6) + draw.choices(words[:5], k=2))) for i in range(1501)]
+    terms, weights = zip(*vectors)
+    index.add(np.arange(1501)[::-1], np.arange(1501) % 2, np.array(list(map(len, terms))), np.concatenate(terms), np.concatenate(weights))
+    as_dicts = [dict(zip(t.tolist(), w.tolist())) for t, w in vectors]
+    skipped = 0
+    for query, near in zip(as_dicts[:60], index.nearest(vectors[:60], 10)):
+        every = {1500 - i: sum(w * v.get(t, 0) for t, w in query.items()) / toxicity.SCALE ** 2 for i, v in enumerate(as_dicts)}
+        assert [(s, index.ids[i]) for s, i in near] == [(every[i], i) for i in sorted(every, key=lambda i: (-every[i], i))[:10]]
+    for query, found in zip(as_dicts[:60], index.products(vectors[:60], 10)):
+        skipped += sum(found[i] < sum(w * as_dicts[1500 - index.ids[i]].get(t, 0) for t, w in query.items()) for i in range(1501))
+    assert skipped > 1000
 
 
 def test_quality_counts_equal_plain_counting(spark, scratch_dir):
