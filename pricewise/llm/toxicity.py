@@ -49,7 +49,7 @@ TELLING_WEIGHT = 2.0  # length of a vector's telling part, where the part of all
 VOTE_POWER = 4
 SCALE = 2048  # products of two vectors stay below 2**24, where single precision holds whole numbers exactly
 COMMON_TERMS = 256  # those whose lists are skipped by blocks
-LEADING_TERMS = 64  # examples whose heaviest of these is the same lie together
+LEADING_TERMS = 64  # texts whose heaviest of these is the same lie together
 TOGETHER = 64
 BLOCK = 64
 STEMS = (4, 5)
@@ -107,12 +107,12 @@ class ExampleIndex:
         example = np.repeat(np.arange(len(ids)), sizes)
         row = self.rows[terms]
         self.blocks = -(-len(ids) // BLOCK)
-        table = np.zeros((len(common), self.blocks * BLOCK), np.float32)
+        table = np.zeros((len(common), self.blocks * BLOCK), np.uint16)
         table[row[row >= 0], example[row >= 0]] = weights[row >= 0]
         order = np.argsort(table[:LEADING_TERMS, :len(ids)].argmax(axis=0), kind="stable") if len(ids) else ids
         table[:, :len(ids)] = table[:, order]
         self.table = table
-        self.highest = table.reshape(len(common), self.blocks, BLOCK).max(axis=2)
+        self.highest = table.reshape(len(common), self.blocks, BLOCK).max(axis=2).astype(np.float32)
         self.ids, self.toxic = ids[order], toxic[order].astype(float)
         place = np.argsort(order)[example].astype(np.min_scalar_type(max(len(ids), 1)))
         rare = np.flatnonzero(row < 0)
@@ -122,13 +122,20 @@ class ExampleIndex:
         self.starts = np.cumsum(self.sizes) - self.sizes
         return self
 
+    def frequent(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The weights of the most frequent terms in each vector."""
+        table = np.zeros((len(vectors), len(self.table)), np.float32)
+        for i, (terms, weights) in enumerate(vectors):
+            row = self.rows[terms]
+            table[i, row[row >= 0]] = weights[row >= 0]
+        return table
+
     def products(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> np.ndarray:
         """The cosine of each vector with each example, times the square of SCALE; too low where it can't be among the k highest."""
         found = np.zeros((len(vectors), self.blocks * BLOCK), np.float32)
-        frequent = np.zeros((len(vectors), len(self.table)), np.float32)
+        frequent = self.frequent(vectors)
         for i, (terms, weights) in enumerate(vectors):
             row = self.rows[terms]
-            frequent[i, row[row >= 0]] = weights[row >= 0]
             rare = terms[row < 0]
             sizes, starts = self.sizes[rare], self.starts[rare]
             if sizes.any():
@@ -139,9 +146,12 @@ class ExampleIndex:
         # the k-th highest maximum of a block is at most the k-th highest product
         least = np.partition(bests, -k, axis=1)[:, -k, None] if self.blocks > k else 0
         open_blocks = bests + frequent @ self.highest >= least
+        used = np.flatnonzero(frequent.any(axis=0))
+        frequent = frequent[:, used]
         for block in range(self.blocks):
             texts, part = np.flatnonzero(open_blocks[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
-            found[texts, part] += frequent[texts] @ self.table[:, part]
+            if len(texts):
+                found[texts, part] += frequent[texts] @ self.table[used, part].astype(np.float32)
         return found[:, :len(self.ids)]
 
     def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> list[list[tuple[float, int]]]:
@@ -158,12 +168,18 @@ class ExampleIndex:
 
     def scores(self, texts: Iterable[str | None]) -> list[tuple[float, list[dict]]]:
         """For each text the chance that it is toxic, and the neighbours it rests on."""
-        result = []
-        for near in self.nearest([self.vector(t) for t in texts]):
-            votes = [s ** VOTE_POWER for s, _ in near]
-            toxic = sum(v * self.toxic[i] for v, (_, i) in zip(votes, near))
-            result.append((float((toxic + PRIOR_WEIGHT * self.prior) / (sum(votes) + PRIOR_WEIGHT)),
-                           [{"doc_id": int(self.ids[i]), "similarity": s, "toxic": int(self.toxic[i])} for s, i in near]))
+        vectors = [self.vector(t) for t in texts]
+        # similar texts open the same blocks
+        leading = self.frequent(vectors)[:, :LEADING_TERMS]
+        order = np.argsort(leading.argmax(axis=1), kind="stable").tolist() if leading.size else range(len(vectors))
+        result = [(0.0, [])] * len(vectors)
+        for start in range(0, len(order), TOGETHER):
+            part = order[start:start + TOGETHER]
+            for text, near in zip(part, self.nearest([vectors[i] for i in part])):
+                votes = [s ** VOTE_POWER for s, _ in near]
+                toxic = sum(v * self.toxic[i] for v, (_, i) in zip(votes, near))
+                result[text] = (float((toxic + PRIOR_WEIGHT * self.prior) / (sum(votes) + PRIOR_WEIGHT)),
+                                [{"doc_id": int(self.ids[i]), "similarity": s, "toxic": int(self.toxic[i])} for s, i in near])
         return result
 
 
@@ -221,7 +237,11 @@ def learn_examples(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_
     terms = terms.sort_by("term")
     idf = dict(zip(terms["term"].to_pylist(), (np.log((1 + total) / (1 + terms["n"].to_numpy())) + 1).tolist()))
     chosen_terms = {t: idf[t] for t in terms.filter(terms["telling"])["term"].to_pylist()}
-    index = ExampleIndex({t: w for t, w in idf.items() if t[-1] != "~"}, share, chosen_terms, float(np.log(1 + total) + 1))
+    for term in chosen_terms:
+        if term.endswith("~"):
+            del idf[term]
+    index = ExampleIndex(idf, share, chosen_terms, float(np.log(1 + total) + 1))
+    del idf, terms
     shared = spark.sparkContext.broadcast(index)
 
     @F.arrow_udf("terms array<int>, weights array<float>")
@@ -248,10 +268,7 @@ def toxicity(spark: SparkSession, text: Column, index: ExampleIndex) -> Column:
 
     @F.arrow_udf("score double, evidence array<struct<doc_id:long,similarity:double,toxic:int>>")
     def scored(texts: pa.Array) -> pa.Array:
-        rows = []
-        for at in range(0, len(texts), TOGETHER):
-            rows += shared.value.scores(texts.slice(at, TOGETHER).to_pylist())
-        return pa.array([{"score": s, "evidence": e} for s, e in rows], kind)
+        return pa.array([{"score": s, "evidence": e} for s, e in shared.value.scores(texts.to_pylist())], kind)
 
     return scored(text)
 
