@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions, on small invented rows with nulls, empty texts, ties and repeats."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -184,6 +185,42 @@ def test_page_text_keeps_the_article_only(spark):
     assert (got[50], got[51], got[52], got[53]) == ("", "", "Cut &am\n\noff", "a < b c")
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><article><p>Story</article></div>", "Story"),
+    ("<div class=sidebar><ul class=menu><li>Home</ul><article><p>Story</article></div>", "Story"),
+    ("<header>Site</header><article><header>Title</header><p>Story</article>", "Title\n\nStory"),
+    ("<p>One <span class=ad>buy <b class=x><span>now</span></b> this</span>two</p>", "One two"),
+    ("<p title='a hidden gem' data-role=menu aria-hidden=false>Shown</p><p hidden>Not shown</p>", "Shown"),
+    ("<main><p>Story</p><ol class=comments><li><article>A reader's comment, longer than the story</article></ol></main>", "Story"),
+])
+def test_page_text_of_odd_markup(page, text):
+    assert "\n\n".join(found for _, _, found in html_text.page_blocks(page)) == text
+
+
+def test_style_tree_equals_plain_counting(spark):
+    words = "red green blue one two three".split()
+    chosen = random.Random(5)
+    pages = [(f"h{i % 2}", i, f"<div class=top><p>Always the same {chosen.choice(words)}</p></div>" + "<h2></h2>" * chosen.randrange(2)
+              + "<p>" + " ".join(chosen.choices(words, k=5)) + "</p>") for i in range(30)]
+    pages += pages[:1] * 40  # copies of a page count as one
+    got = {(r["host"], r["node"]): r for r in html_text.node_importance(
+        html_text.style_nodes(spark.createDataFrame(pages, "host string, page long, html string"))).collect()}
+    seen = defaultdict(dict)
+    for host, number, page in pages:
+        below = re.sub("<p.*?</p>", "p ", re.sub("<div.*?</div>", "div.top ", page)).replace("<h2></h2>", "h2 ").split()
+        first, second = re.findall("<p>(.*?)</p>", page)
+        for path, text, layout in (("p/div.top/", first, "p"), ("p/", second, " ".join(below))):
+            seen[host, html_text.node_number(path)][number] = (set(zip(text.split(), text.split()[1:])), layout)
+    assert got.keys() == seen.keys()
+    for key, found in seen.items():
+        pairs = Counter(pair for some, _ in found.values() for pair in some)
+        layouts = Counter(layout for _, layout in found.values())
+        lost = [sum(n * math.log(n) for n in c.values()) / sum(c.values()) / math.log(len(found) + html_text.PRIOR_PAGES)
+                for c in (pairs, layouts)]
+        assert got[key]["pages"] == len(found)
+        assert got[key]["importance"] == pytest.approx(1 - 0.9 * lost[0] - 0.1 * lost[1])
+
+
 def test_tokens_equal_the_tokenizer(spark, scratch_dir):
     draw = random.Random(11)
     letters = [chr(c) for c in [*range(0x20, 0x250), 0x3A3, 0x300, 0x301, 0x2028, 0x3000, 0x1F600, 0x1C, 0x85]] + ["<|endoftext|>", "'ll", " "]
