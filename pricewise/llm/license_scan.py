@@ -1,29 +1,33 @@
 """Find licence notices with ordered signature rules.
 
-Signatures are regular expressions over a text's words, written for each
-licence as a notice ("licensed under the ..."), an SPDX tag, a title with its
-version, and a bare name.  Only texts with a word that every licence mention
-holds are looked at closely, and there only the signatures whose keyword
-occurs are tried.
-
-Signatures apply in order of priority.  A detection claims its interval of the
-text; later detections contained in a claimed interval are suppressed, so
-"licensed under the GNU Lesser General Public License" isn't also reported as
-the GPL.  As a signature that can contain another always comes before it, one
-pass over the rules resolves all overlaps in time linear in the text.
+The rules (see ``license_rules``) are regular expressions over a text's words:
+sentences of the licences, notices in file headers, full and short names, and
+declarations in package metadata.  Only texts with something that every rule
+needs are looked at closely, and there only the rules whose keyword occurs are
+tried.
+
+Each match is a detection, an interval of words.  A detection inside another
+one is suppressed, so "licensed under the GNU Lesser General Public License"
+isn't also reported as the GPL; of equal intervals, the rule that stands first
+wins.  Detections that only overlap both stay.
 
 Besides, four base phrases are reported wherever their words stand together.
 
 Defined results: a null text is an empty one, with no words, null positions,
 empty labels and score 0; a text of any length is scanned whole; repeated rows
-and ties are scanned alike; an empty table gives an empty result.
+and ties are scanned alike; an empty table gives an empty result; other columns
+stay, whatever their names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.llm.license_rules import MENTION, signatures
+
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BASE_PHRASES = (
     ("gnu general public license", "gpl"),
@@ -31,86 +35,8 @@ BASE_PHRASES = (
     ("cc by", "cc-by"),
     ("mit license", "mit"),
 )
-# Label, name as a regular expression over single-spaced lower-case words, a word or phrase every match holds,
-# and the SPDX identifier's words.  Longer names stand before the names they contain.
-LICENSES = (
-    ("agpl", "(gnu )?affero general public licen[cs]e", "affero", "agpl"),
-    ("lgpl", "(gnu )?(lesser|library) general public licen[cs]e", "general public", "lgpl"),
-    ("gfdl", "gnu free documentation licen[cs]e", "documentation", "gfdl"),
-    ("gpl", "(gnu )?general public licen[cs]e", "general public", "gpl"),
-    ("apache", "apache (software )?licen[cs]e", "apache", "apache"),
-    ("mit", "mit licen[cs]e", "mit", "mit"),
-    ("mit-0", "mit no attribution( licen[cs]e)?", "no attribution", "mit 0"),
-    ("bsd-0-clause", "(zero|0) clause bsd( licen[cs]e)?", "clause bsd", "0bsd"),
-    ("bsd-2-clause", "(simplified|freebsd|2 clause) (bsd )?licen[cs]e", "licen", "bsd 2 clause"),
-    ("bsd-3-clause", "(new|revised|modified|3 clause) bsd licen[cs]e", "bsd", "bsd 3 clause"),
-    ("bsd-4-clause", "(original|4 clause) bsd licen[cs]e", "bsd", "bsd 4 clause"),
-    ("bsd", "bsd (style )?licen[cs]e", "bsd", "bsd"),
-    ("mpl", "mozilla public licen[cs]e", "mozilla", "mpl"),
-    ("epl", "eclipse public licen[cs]e", "eclipse", "epl"),
-    ("edl", "eclipse distribution licen[cs]e", "eclipse", "edl"),
-    ("cddl", "common development and distribution licen[cs]e", "development and", "cddl"),
-    ("cpl", "common public licen[cs]e", "common public", "cpl"),
-    ("cpal", "common public attribution licen[cs]e", "attribution", "cpal"),
-    ("eupl", "european union public licen[cs]e", "european union", "eupl"),
-    ("isc", "isc licen[cs]e", "isc", "isc"),
-    ("zlib", "zlib (libpng )?licen[cs]e", "zlib", "zlib"),
-    ("libpng", "libpng licen[cs]e", "libpng", "libpng"),
-    ("boost", "boost software licen[cs]e", "boost", "bsl"),
-    ("artistic", "artistic licen[cs]e", "artistic", "artistic"),
-    ("wtfpl", "do what the \\w+ you want to public licen[cs]e", "do what the", "wtfpl"),
-    ("unlicense", "the unlicen[cs]e", "unlicen", "unlicense"),
-    ("ofl", "(sil )?open font licen[cs]e", "open font", "ofl"),
-    ("odbl", "open (data commons open )?database licen[cs]e", "database", "odbl"),
-    ("pddl", "public domain dedication and licen[cs]e", "public domain", "pddl"),
-    ("odc-by", "open data commons attribution licen[cs]e", "open data", "odc by"),
-    ("afl", "academic free licen[cs]e", "academic", "afl"),
-    ("osl", "open software licen[cs]e", "open software", "osl"),
-    ("apsl", "apple public source licen[cs]e", "apple", "apsl"),
-    ("ms-pl", "microsoft public licen[cs]e", "microsoft", "ms pl"),
-    ("ms-rl", "microsoft reciprocal licen[cs]e", "microsoft", "ms rl"),
-    ("postgresql", "postgresql licen[cs]e", "postgresql", "postgresql"),
-    ("python", "(python software foundation|psf) licen[cs]e", "licen", "psf"),
-    ("php", "php licen[cs]e", "php", "php"),
-    ("ruby", "ruby licen[cs]e", "ruby", "ruby"),
-    ("openssl", "openssl licen[cs]e", "openssl", "openssl"),
-    ("curl", "curl licen[cs]e", "curl", "curl"),
-    ("ncsa", "(university of illinois )?ncsa (open source )?licen[cs]e", "ncsa", "ncsa"),
-    ("vim", "vim licen[cs]e", "vim", "vim"),
-    ("zpl", "zope public licen[cs]e", "zope", "zpl"),
-    ("ecl", "educational community licen[cs]e", "educational", "ecl"),
-    ("blueoak", "blue oak model licen[cs]e", "blue oak", "blueoak"),
-    ("mulan", "mulan (permissive software|public) licen[cs]e", "mulan", "mulanpsl"),
-    ("cecill", "cecill( free software)? licen[cs]e", "cecill", "cecill"),
-    ("elastic", "elastic licen[cs]e", "elastic", "elastic"),
-    ("sspl", "server side public licen[cs]e", "server side", "sspl"),
-    ("busl", "business source licen[cs]e", "business source", "busl"),
-    ("openrail", "(open responsible ai|openrail m?) ?licen[cs]e", "licen", "openrail"),
-    ("cc0", "(cc0|cc zero|creative commons (zero|0))", "c", "cc0"),
-    ("cc-by-nc-nd", "(cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s)", "c", "cc by nc nd"),
-    ("cc-by-nc-sa", "(cc by nc sa|creative commons attribution non ?commercial share ?alike)", "c", "cc by nc sa"),
-    ("cc-by-nc", "(cc by nc|creative commons attribution non ?commercial)", "c", "cc by nc"),
-    ("cc-by-nd", "(cc by nd|creative commons attribution no ?deriv(ative)?s)", "c", "cc by nd"),
-    ("cc-by-sa", "(cc by sa|creative commons attribution share ?alike)", "c", "cc by sa"),
-    ("cc-by", "(cc by|creative commons attribution)", "c", "cc by"),
-    ("proprietary", "all rights reserved", "all rights", "licenseref proprietary"),
-)
-VERSION = "( (version|v) ?\\d+( \\d+)*| \\d+( \\d+)*)?( or (any )?later( version)?)?( only)?"
-# Forms of mentioning a licence, most telling first: expression around the name or identifier, and how sure a match is.
-FORMS = (
-    ("spdx licen[cs]e identifier {spdx}( \\d+)*( only| or later)?", "spdx", 1.0),
-    ("(licensed|released|distributed|published|available|provided) under (the )?(terms of (the )?)?{name}" + VERSION, "under", 0.95),
-    ("(this|see|subject to|covered by) (the )?{name}" + VERSION, "", 0.85),
-    ("{name}" + VERSION, "", 0.7),
-)
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-MENTION = r"(?i)licen[sc]|(?<![a-z0-9])cc0?(?![a-z0-9])|creative|reserved"  # every phrase and signature has one of these
-
-
-def signatures() -> list[tuple[str, str, str, str, float]]:
-    """(label, expression, two keywords, confidence) in order of priority: by form, then as the licences stand."""
-    return [(label, "(?<= )" + form.format(name=name, spdx=spdx) + "(?= )", keyword if "{name}" in form else spdx, gate, sure)
-            for form, gate, sure in FORMS for label, name, keyword, spdx in LICENSES]
+SWEPT_TOGETHER = 200
 
 
 def spaced_words(text: Column) -> Column:
@@ -122,59 +48,97 @@ def count_spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once; a lambda would otherwise repeat it for each element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def detected_licenses(words: Column) -> Column:
-    """Array of (label, confidence) of the signatures whose detections aren't all inside claimed intervals."""
-    rules = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(pattern).alias("pattern"), F.lit(keyword).alias("keyword"),
-                               F.lit(gate).alias("gate"), F.lit(sure).alias("sure"))
-                      for label, pattern, keyword, gate, sure in signatures()])
-    tried = F.filter(rules, lambda r: F.contains(words, r["keyword"]) & F.contains(words, r["gate"]))
-    none = F.array().cast("array<struct<label:string,sure:double>>")
+    """Array of (start, end, label, sure): the detections that aren't inside others, by their first word.
+
+    ``words`` are in lower case; ``end`` is the number of the word behind.
+    """
+    rules = F.array(*[F.struct(F.lit(i).alias("priority"), F.lit(label).alias("label"), F.lit(expression).alias("expression"),
+                               F.lit(keyword).alias("keyword"), F.lit(sure).alias("sure"))
+                      for i, (label, expression, keyword, sure) in enumerate(signatures())])
+    kind = "array<struct<start:int,behind:int,priority:int,end:int,label:string,sure:double>>"
+
+    def matches(rule: Column) -> Column:
+        # texts hold no control characters any more, so these can mark the first and last words of matches
+        marked = F.split(F.regexp_replace(words, rule["expression"], F.lit("\x01$0\x02")), " ")
+
+        def places(mark: str) -> Column:
+            numbered = F.transform(marked, lambda word, i: F.when(F.contains(word, F.lit(mark)), i))
+            return F.filter(numbered, lambda i: i.isNotNull())
+
+        return F.zip_with(places("\x01"), places("\x02"), lambda first, last: F.struct(
+            (first - 1).alias("start"), (-last).alias("behind"), rule["priority"].alias("priority"), last.alias("end"),
+            rule["label"].alias("label"), rule["sure"].alias("sure")))
+
+    tried = F.filter(rules, lambda r: F.contains(words, r["keyword"]) & F.regexp_like(words, r["expression"]))
+    # by start, longest first, then by priority: a match is inside another if an earlier one reaches as far
+    found = F.array_sort(F.flatten(F.transform(tried, matches)).cast(kind))
+    return F.transform(bound(found, lambda m: outermost(m, kind)), lambda m: F.struct(*[m[name].alias(name) for name in ("start", "end", "label", "sure")]))
+
+
+def outermost(matches: Column, kind: str) -> Column:
+    """The ordered matches that reach further than all before them.
+
+    Arrays can't grow in place, so parts of the list are swept on their own,
+    each with how far the parts before it reach.
+    """
+    def reaches(parts: Column) -> Column:
+        return F.aggregate(parts, F.array(F.lit(0)), lambda done, part: F.concat(done, F.array(
+            F.greatest(F.element_at(done, -1), F.array_max(F.transform(part, lambda m: m["end"]))))))
 
-    def apply(state: Column, rule: Column) -> Column:
-        hit = F.regexp_like(state["rest"], rule["pattern"])
-        return F.when(hit, F.struct(
-            # a claimed interval leaves a mark that no signature matches
-            F.regexp_replace(state["rest"], rule["pattern"], F.lit("#")).alias("rest"),
-            F.concat(state["found"], F.array(F.struct(rule["label"].alias("label"), rule["sure"].alias("sure")))).alias("found"),
-        )).otherwise(state)
+    def sweep(state: Column, match: Column) -> Column:
+        return F.when(match["end"] <= state["reach"], state).otherwise(
+            F.struct(match["end"].alias("reach"), F.concat(state["kept"], F.array(match)).alias("kept")))
 
-    return F.aggregate(tried, F.struct(words.alias("rest"), none.alias("found")), apply, lambda state: state["found"])
+    parts = F.transform(F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(SWEPT_TOGETHER)),
+                        lambda i: F.slice(matches, i, SWEPT_TOGETHER))
+    return F.flatten(bound(parts, lambda parts: F.zip_with(
+        parts, F.slice(reaches(parts), 1, F.size(parts)), lambda part, reach: F.aggregate(
+            part, F.struct(reach.alias("reach"), F.array().cast(kind).alias("kept")), sweep, lambda s: s["kept"]))))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """``docs`` with a struct ``license_scan``: word and phrase counts, phrase positions, labels and a score.
+    """``docs`` with a struct ``license_scan``: word and phrase counts, phrase positions, detections, labels and a score.
 
-    ``labels`` joins the base labels with the signatures' ones; ``score`` is
+    ``labels`` joins the base labels with the detections' ones; ``score`` is
     the highest confidence among them, 1 for a base phrase.
     """
-    words = F.col("_words")
+    words = F.col("words")
     pieces = [F.split(words, f"(?i)(?<= ){phrase}(?= )") for phrase, _ in BASE_PHRASES]
     places = [F.size(p) - 1 for p in pieces]
     first = [F.when(n > 0, count_spaces(p[0]) - 1) for p, n in zip(pieces, places)]
-    last = [F.when(n > 0, F.col("_n") - phrase.count(" ") - 1 - (count_spaces(F.element_at(p, -1)) - 1))
+    last = [F.when(n > 0, F.col("n") - phrase.count(" ") - 1 - (count_spaces(F.element_at(p, -1)) - 1))
             for p, n, (phrase, _) in zip(pieces, places, BASE_PHRASES)]
     base = F.array_compact(F.array(*[F.when(n > 0, F.lit(label)) for n, (_, label) in zip(places, BASE_PHRASES)]))
     closely = F.struct(sum(places[1:], places[0]).cast("long").alias("n_base"),
                        F.least(*first).cast("long").alias("first_word"), F.greatest(*last).cast("long").alias("last_word"),
-                       base.alias("base_labels"), detected_licenses(F.col("_lower")).alias("found"))
+                       base.alias("base_labels"), detected_licenses(F.col("lower")).alias("found"))
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "license_scan"])
     # only the count and one search read every text; the rest is done where a licence may be mentioned
-    scanned = (docs.withColumn("_n", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)))
-               .withColumn("_words", F.when(F.regexp_like("text", F.lit(MENTION)), spaced_words(F.col("text"))))
+    scanned = (docs.select(others.alias("row"), F.col("text"))
+               .withColumn("n", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)))
+               .withColumn("words", F.when(F.regexp_like("text", F.lit(MENTION)), spaced_words(F.col("text"))))
                # a column of its own: inside the rules' loop it would be worked out for each rule
-               .withColumn("_lower", F.translate("_words", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
-               .withColumn("_scan", F.when(F.col("_words").isNotNull(), closely)))
-    labels = F.array_sort(F.array_distinct(F.concat(F.col("_scan.base_labels"), F.col("_scan.found.label"))))
-    score = F.when(F.col("_scan.n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max("_scan.found.sure"), F.lit(0.0)))
+               .withColumn("lower", F.translate("words", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+               .withColumn("scan", F.when(F.col("words").isNotNull(), closely)))
+    none = F.array().cast("array<string>")
+    labels = F.array_sort(F.array_distinct(F.concat(F.col("scan.base_labels"), F.col("scan.found.label"))))
+    score = F.when(F.col("scan.n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max("scan.found.sure"), F.lit(0.0)))
     result = F.struct(
-        F.col("_n").cast("long").alias("n_words"), F.coalesce("_scan.n_base", F.lit(0).cast("long")).alias("n_base"),
-        F.col("_scan.first_word").alias("first_word"), F.col("_scan.last_word").alias("last_word"),
-        F.coalesce(F.array_sort("_scan.base_labels"), F.array().cast("array<string>")).alias("base_labels"),
-        F.coalesce(labels, F.array().cast("array<string>")).alias("labels"), score.alias("score"))
-    return scanned.withColumn("license_scan", result).drop("_words", "_lower", "_n", "_scan")
+        F.col("n").cast("long").alias("n_words"), F.coalesce("scan.n_base", F.lit(0).cast("long")).alias("n_base"),
+        F.col("scan.first_word").alias("first_word"), F.col("scan.last_word").alias("last_word"),
+        F.coalesce(F.array_sort("scan.base_labels"), none).alias("base_labels"), F.coalesce(labels, none).alias("labels"),
+        score.alias("score"), F.coalesce("scan.found", F.array()).alias("detections"))
+    return scanned.select("row.*", result.alias("license_scan"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence labels, phrase counts and positions of every document."""
     scan = scan_licenses(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    return scan.select("doc_id", "license_scan.*").withColumns(
+    return scan.select("doc_id", "license_scan.*").drop("detections").withColumns(
         {name: F.array_join(name, ",") for name in ("base_labels", "labels")})

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricewise.llm import (bpe, html_text, license_scan, line_quality, mixing, private_data, simhash, toxicity, url_rules,
+from pricewise.llm import (bpe, html_text, license_rules, license_scan, line_quality, mixing, private_data, simhash, toxicity, url_rules,
                            vector_search)
 from pricewise.llm.components import connected_components
 
@@ -109,6 +109,32 @@ def test_license_phrases_match_a_word_scan(spark, scratch_dir):
     assert found[len(texts) - 1]["labels"] == "lgpl"  # the GPL's name inside the claimed interval is suppressed
 
 
+def test_license_signatures(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation"
+    bsd = ("Copyright (c) 2020, Somebody. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without "
+           "modification, are permitted provided that the following conditions are met:")
+    texts = {
+        "GPLv3": "gpl", "license: BSD-3-Clause": "bsd-3-clause", "Licensed under the MPL 2.0.": "mpl", mit: "mit", bsd: "bsd",
+        bsd + " 1. Redistributions must keep this. 3. Neither the name of the owner": "bsd-3-clause",
+        "SPDX-License-Identifier: MIT-0": "mit-0", '"license": "MIT",': "mit", "License :: OSI Approved :: MIT License": "mit",
+        "released under MIT": "mit", "GNU Lesser General Public License v2.1 or later": "lgpl", "CC0": "cc0",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa", "MIT or BSD-2-Clause": "bsd-2-clause",
+        "Apache License, Version 2.0, and the ISC license": "apache,isc", "The software is available under Linux; Vim is an editor": "",
+        "She asked for permission to use the public pool, and a warranty": "", "a simple example": ""}
+    found = license_scan.scan_licenses(documents(spark, list(texts)).withColumnsRenamed({"score": "words", "source": "n"})).collect()
+    assert {r["text"]: ",".join(r["license_scan"]["labels"]) for r in found} == texts
+    assert {r["words"] for r in found} == {"clash"}
+    apache, isc = next(r["license_scan"]["detections"] for r in found if r["text"].startswith("Apache"))
+    assert (apache["start"], apache["end"], isc["start"], isc["end"]) == (0, 5, 7, 9)
+
+
+def test_each_license_signature_passes_the_search_for_mentions():
+    for label, expression, keyword, _ in license_rules.signatures():
+        declared = license_rules.DECLARED in expression and license_rules.DECLARED + "?" not in expression
+        named = re.search("licen", expression.replace(license_rules.DECLARED, "").replace(license_rules.VERSION, ""))
+        assert declared or named or re.search(license_rules.MENTION, f" {keyword} "), (label, expression)
+
+
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     texts = [prose(i % 40, 60 + i % 40) + (f" tail{i}" if i % 4 else "") for i in range(240)] + [None, "", "one", "one", "ONE  two"]
     docs = documents(spark, texts)
