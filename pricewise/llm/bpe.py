@@ -184,11 +184,11 @@ def decode_tokens(spark: SparkSession, encoded: DataFrame, path: str) -> DataFra
     return encoded.mapInArrow(decoded, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows, few at a time: what comes of them is larger, and is handed on before the next ones are read."""
     for batch in batches:
-        for at in range(0, len(batch), BATCH_ROWS):
-            yield batch.slice(at, BATCH_ROWS)
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
 
 
 def vocabulary_path() -> str:

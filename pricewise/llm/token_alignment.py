@@ -43,6 +43,7 @@ from pricewise.session import materialize
 # how byte-level vocabularies of this family cut a text before merging
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_TOKEN = -1
+BATCH_ROWS = 64
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, plain_links binary, other_links binary"
 
 
@@ -73,6 +74,11 @@ def same_bytes(a: dict[bytes, int], b: list[bytes]) -> np.ndarray:
     return same
 
 
+def id_type(a_size: int, b_size: int) -> np.dtype:
+    """How ids are packed: in 16 bits where both vocabularies allow it, else in 32."""
+    return np.dtype("<u2" if max(a_size, b_size) <= 1 << 16 else "<u4")
+
+
 @dataclass
 class Batch:
     """Tokens of several texts in one row, and the groups they form."""
@@ -98,6 +104,7 @@ class Aligner:
         self.a_sizes = np.zeros(len(self.same), dtype=np.int64)
         self.a_sizes[list(ids.values())] = [len(token) for token in ids]
         self.b_sizes = np.array([len(token) for token in self.b_bytes], dtype=np.int64)
+        self.ids = id_type(len(self.a_sizes), len(self.b_sizes))
         self.numbers = [str(i) for i in range(max(len(self.a_sizes), len(self.b_sizes)))]
         self.plain_text = [f"{a}|{b}" for a, b in enumerate(self.same.tolist())]
 
@@ -136,8 +143,8 @@ class Aligner:
         ends = of.text_groups.tolist()
         spans = list(zip([0, *ends], ends))
         plain_until = np.concatenate([[0], np.cumsum(plain)])
-        plain_ids = a_last[plain].astype("<u4")
-        other_ids = np.stack([a_last[~plain], b_last[~plain]], axis=1).astype("<u4")
+        plain_ids = a_last[plain].astype(self.ids)
+        other_ids = np.stack([a_last[~plain], b_last[~plain]], axis=1).astype(self.ids)
         return [
             pa.array(np.diff(of.text_a, prepend=0)), pa.array(np.diff(of.text_b, prepend=0)),
             pa.array(np.diff(of.text_groups, prepend=0)),
@@ -153,13 +160,13 @@ def align_documents(spark: SparkSession, docs: DataFrame, a_path: str, b_path: s
 
     ``groups`` reads ``a1,a2|b1;a3|b2``.  ``plain_links`` packs the A ids of
     links between tokens with the same bytes, ``other_links`` the (A, B) ids of
-    all others, as little-endian unsigned 32-bit integers.
+    all others, as little-endian integers of the ``id_type`` of both vocabularies.
     """
     bound_text_batches(spark)
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = None
-        for part in small_batches(batches):
+        for part in small_batches(batches, BATCH_ROWS):
             aligner = aligner or Aligner(a_path, b_path)
             columns = aligner.columns(part.column(part.num_columns - 1).to_pylist())
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names=names)
@@ -170,24 +177,24 @@ def align_documents(spark: SparkSession, docs: DataFrame, a_path: str, b_path: s
     return kept.mapInArrow(aligned, schema)
 
 
-def count_plain_links(aligned: DataFrame, vocabulary_size: int) -> DataFrame:
+def count_plain_links(aligned: DataFrame, vocabulary_size: int, ids: np.dtype) -> DataFrame:
     """How often each A id is linked to the B id with its bytes: one vector a task, summed by id."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary_size, dtype=np.int64)
         for batch in batches:
-            counts += np.bincount(unpacked(batch.column(0)), minlength=vocabulary_size)
+            counts += np.bincount(unpacked(batch.column(0), ids), minlength=vocabulary_size)
         met = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(counts[met])], names=["a", "n"])
 
     return aligned.select("plain_links").mapInArrow(counted, "a long, n long").groupBy("a").agg(F.sum("n").alias("n"))
 
 
-def count_other_links(aligned: DataFrame) -> DataFrame:
+def count_other_links(aligned: DataFrame, ids: np.dtype) -> DataFrame:
     """How often each other pair of ids is linked: distinct pairs of each task, summed by pair."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         for batch in batches:
-            met, times = np.unique(pair_keys(unpacked(batch.column(0))), return_counts=True)
+            met, times = np.unique(pair_keys(unpacked(batch.column(0), ids)), return_counts=True)
             pairs, place = np.unique(np.concatenate([pairs, met]), return_inverse=True)
             summed = np.zeros(len(pairs), dtype=np.int64)
             np.add.at(summed, place, np.concatenate([counts, times]))
@@ -197,9 +204,9 @@ def count_other_links(aligned: DataFrame) -> DataFrame:
     return aligned.select("other_links").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def unpacked(packed: pa.Array) -> np.ndarray:
-    """All integers of a column of packed ones, in a row."""
-    return np.frombuffer(b"".join(packed.to_pylist()), dtype="<u4").astype(np.int64)
+def unpacked(packed: pa.Array, ids: np.dtype) -> np.ndarray:
+    """All ids of a column of packed ones, in a row."""
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype=ids).astype(np.int64)
 
 
 def pair_keys(ids: np.ndarray) -> np.ndarray:
@@ -207,12 +214,12 @@ def pair_keys(ids: np.ndarray) -> np.ndarray:
     return ids[::2] << 32 | ids[1::2]
 
 
-def link_counts(aligned: DataFrame, same: np.ndarray) -> dict[str, np.ndarray]:
+def link_counts(aligned: DataFrame, same: np.ndarray, ids: np.dtype) -> dict[str, np.ndarray]:
     """Counts of all linked pairs, as arrays bounded by the vocabularies, with whether a count is its B id's highest."""
     plain_n = np.zeros(len(same), dtype=np.int64)
-    plain = count_plain_links(aligned, len(same)).toArrow()
+    plain = count_plain_links(aligned, len(same), ids).toArrow()
     plain_n[plain["a"].to_numpy()] = plain["n"].to_numpy()
-    other = count_other_links(aligned).orderBy("pair").toArrow()
+    other = count_other_links(aligned, ids).orderBy("pair").toArrow()
     pairs, other_n = other["pair"].to_numpy(), other["n"].to_numpy()
     other_b = pairs & 0xFFFFFFFF
     highest = np.zeros(max(same.max(), other_b.max(initial=0)) + 1, dtype=np.int64)
@@ -223,7 +230,7 @@ def link_counts(aligned: DataFrame, same: np.ndarray) -> dict[str, np.ndarray]:
             "pairs": pairs, "other_n": other_n, "other_best": other_n == highest[other_b]}
 
 
-def score_links(spark: SparkSession, aligned: DataFrame, counts: dict[str, np.ndarray]) -> DataFrame:
+def score_links(spark: SparkSession, aligned: DataFrame, counts: dict[str, np.ndarray], ids: np.dtype) -> DataFrame:
     """``aligned`` with ``n_best``, its links that are their B id's most frequent, and ``count_sum``, the sum of their counts."""
     shared = spark.sparkContext.broadcast(counts)
 
@@ -233,10 +240,10 @@ def score_links(spark: SparkSession, aligned: DataFrame, counts: dict[str, np.nd
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             plain, other = batch.column("plain_links"), batch.column("other_links")
-            a, pair = unpacked(plain), np.searchsorted(of["pairs"], pair_keys(unpacked(other)))
-            best, total = (sums(of[f"plain_{name}"][a], plain, 4) + sums(of[f"other_{name}"][pair], other, 8)
+            a, pair = unpacked(plain, ids), np.searchsorted(of["pairs"], pair_keys(unpacked(other, ids)))
+            best, total = (sums(of[f"plain_{name}"][a], plain, ids.itemsize) + sums(of[f"other_{name}"][pair], other, 2 * ids.itemsize)
                            for name in ("best", "n"))
             kept = batch.drop_columns(["plain_links", "other_links"])
             yield kept.append_column("n_best", pa.array(best)).append_column("count_sum", pa.array(total))
@@ -254,5 +261,7 @@ def document_alignment(spark: SparkSession, folder: str, a_path: str | None = No
     aligned = materialize(spark, align_documents(spark, spark.read.parquet(f"{folder}/documents.parquet"), a_path, b_path).select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), digest, "plain_links", "other_links"),
         "token_alignment")
-    model = sentencepiece.SentencePieceProcessor(model_file=b_path)
-    return score_links(spark, aligned, link_counts(aligned, same_bytes(read_bytes_a(a_path), read_bytes_b(model))))
+    b_bytes = read_bytes_b(sentencepiece.SentencePieceProcessor(model_file=b_path))
+    same = same_bytes(read_bytes_a(a_path), b_bytes)
+    ids = id_type(len(same), len(b_bytes))
+    return score_links(spark, aligned, link_counts(aligned, same, ids), ids)
