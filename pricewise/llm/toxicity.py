@@ -28,7 +28,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -47,11 +47,13 @@ NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.02
 TELLING_WEIGHT = 2.0  # length of a vector's telling part, where the part of all words has length 1
 VOTE_POWER = 4
+WEIGHT_BITS = 12  # of a posting's 32; the others hold the example's place, up to a million
 SCALE = 2048  # products of two vectors stay below 2**24, where single precision holds whole numbers exactly
 COMMON_TERMS = 256  # those whose lists are skipped by blocks
 LEADING_TERMS = 64  # texts whose heaviest of these is the same lie together
 TOGETHER = 64
 BLOCK = 64
+MOST_MET, LONGEST_MET = 20_000, 20  # words whose places a task remembers, and their length
 STEMS = (4, 5)
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -65,19 +67,45 @@ def example_terms(text: str | None) -> tuple[int, list[str]]:
     return signature >> 1, sorted(terms.union(*({w[:n] + "~" for w in terms if len(w) > n} for n in STEMS)))
 
 
+def word_keys(words: Iterable[str]) -> np.ndarray:
+    """64-bit hashes that stand for words, equal to Spark's ``xxhash64``."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(42)), np.uint64)
+
+
 class ExampleIndex:
-    """The examples' unit vectors by term; ``idf`` weighs all words, ``telling`` the terms of the second part."""
+    """The examples' unit vectors by term.
+
+    ``idf`` weighs the words with the given ``keys``, which take a tenth of the
+    memory of the words themselves; ``telling`` weighs the terms of the second part.
+    """
 
-    def __init__(self, idf: dict[str, float], prior: float, telling: dict[str, float] | None = None, unseen: float = 0.0):
+    def __init__(self, keys: np.ndarray, idf: np.ndarray, prior: float, telling: dict[str, float] | None = None, unseen: float = 0.0):
         telling = telling or {}
         self.prior = prior
-        self.numbers = {t: i for i, t in enumerate(idf)}
-        self.telling_numbers = {t: len(idf) + 1 + i for i, t in enumerate(telling)}
-        self.weights = np.array([*idf.values(), unseen, *telling.values()])
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.met: dict[str, int] = {}
+        self.telling_numbers = {t: len(keys) + 1 + i for i, t in enumerate(telling)}
+        self.weights = np.concatenate([idf[order], [unseen], list(telling.values())])
         self.beginnings = {t.rstrip("~")[:STEMS[0]] for t in telling}
         none = np.zeros(0, dtype=np.int64)
         self.add(none, none, none, none, none)
 
+    def places(self, words: Iterable[str]) -> np.ndarray:
+        """The term number of each word; words that no example has share the number after the last."""
+        places = np.array(list(map(self.met.get, words, repeat(-1))), dtype=np.int64)
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            words = list(compress(words, (places < 0).tolist()))
+            keys = word_keys(words)
+            at = np.searchsorted(self.keys, keys)
+            if len(self.keys):
+                at[self.keys[np.minimum(at, len(self.keys) - 1)] != keys] = len(self.keys)
+            places[new] = at
+            if len(self.met) < MOST_MET:
+                self.met.update((w, i) for w, i in zip(words, at.tolist()) if len(w) <= LONGEST_MET)
+        return places
+
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights (times SCALE) of the text's unit vector; words that no example has only add to its length."""
         counts = Counter(WORD.findall((text or "").lower()))
@@ -86,12 +114,12 @@ class ExampleIndex:
             for term in (word, *(word[:n] + "~" for n in STEMS if len(word) > n)):
                 if term in self.telling_numbers:
                     telling[self.telling_numbers[term]] += counts[word]
-        unseen = len(self.numbers)
+        unseen = len(self.keys)
+        at = self.places(counts)
         terms, weights = [], []
-        for at, n, length in ((list(map(self.numbers.get, counts, repeat(unseen))), counts.values(), 1.0),
-                              (list(telling), telling.values(), TELLING_WEIGHT)):
-            part = np.array(at, dtype=np.int64)
-            weight = (1 + np.log(np.fromiter(n, float, len(at)))) * self.weights[part]
+        for part, n, length in ((at, counts.values(), 1.0),
+                                (np.fromiter(telling, np.int64, len(telling)), telling.values(), TELLING_WEIGHT)):
+            weight = (1 + np.log(np.fromiter(n, float, len(part)))) * self.weights[part]
             terms.append(part)
             weights.append(weight * length / max(np.sqrt(weight @ weight), 1e-12))
         term, weight = np.concatenate(terms), np.concatenate(weights)
@@ -111,20 +139,21 @@ class ExampleIndex:
         table[row[row >= 0], example[row >= 0]] = weights[row >= 0]
         order = np.argsort(table[:LEADING_TERMS, :len(ids)].argmax(axis=0), kind="stable") if len(ids) else ids
         table[:, :len(ids)] = table[:, order]
-        self.table = table
-        self.highest = table.reshape(len(common), self.blocks, BLOCK).max(axis=2).astype(np.float32)
+        # each block's weights lie together, ready to be multiplied
+        self.table = table.reshape(len(common), self.blocks, BLOCK).swapaxes(0, 1).astype(np.float32, order="C")
+        self.highest = self.table.max(axis=2).T
         self.ids, self.toxic = ids[order], toxic[order].astype(float)
-        place = np.argsort(order)[example].astype(np.min_scalar_type(max(len(ids), 1)))
+        place = np.argsort(order)[example]
         rare = np.flatnonzero(row < 0)
         rare = rare[np.argsort(terms[rare], kind="stable")]
-        self.at, self.weight = place[rare], weights[rare].astype(np.uint16)
+        self.postings = (place[rare] << WEIGHT_BITS | weights[rare].astype(np.int64)).astype(np.uint32)
         self.sizes[common] = 0
         self.starts = np.cumsum(self.sizes) - self.sizes
         return self
 
     def frequent(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The weights of the most frequent terms in each vector."""
-        table = np.zeros((len(vectors), len(self.table)), np.float32)
+        table = np.zeros((len(vectors), len(self.highest)), np.float32)
         for i, (terms, weights) in enumerate(vectors):
             row = self.rows[terms]
             table[i, row[row >= 0]] = weights[row >= 0]
@@ -139,19 +168,17 @@ class ExampleIndex:
             rare = terms[row < 0]
             sizes, starts = self.sizes[rare], self.starts[rare]
             if sizes.any():
-                lists = [slice(a, b) for a, b in zip(starts.tolist(), (starts + sizes).tolist())]
-                weight = np.concatenate([self.weight[part] for part in lists]) * np.repeat(weights[row < 0], sizes)
-                found[i] = np.bincount(np.concatenate([self.at[part] for part in lists]), weight, minlength=found.shape[1])
+                postings = np.concatenate([self.postings[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist())])
+                weight = (postings & (1 << WEIGHT_BITS) - 1) * np.repeat(weights[row < 0], sizes)
+                found[i] = np.bincount(postings >> WEIGHT_BITS, weight, minlength=found.shape[1])
         bests = found.reshape(len(vectors), self.blocks, BLOCK).max(axis=2)
         # the k-th highest maximum of a block is at most the k-th highest product
         least = np.partition(bests, -k, axis=1)[:, -k, None] if self.blocks > k else 0
         open_blocks = bests + frequent @ self.highest >= least
-        used = np.flatnonzero(frequent.any(axis=0))
-        frequent = frequent[:, used]
-        for block in range(self.blocks):
-            texts, part = np.flatnonzero(open_blocks[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+        for block, table in enumerate(self.table):
+            texts = np.flatnonzero(open_blocks[:, block])
             if len(texts):
-                found[texts, part] += frequent[texts] @ self.table[used, part].astype(np.float32)
+                found[texts, block * BLOCK:(block + 1) * BLOCK] += frequent[texts] @ table
         return found[:, :len(self.ids)]
 
     def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> list[list[tuple[float, int]]]:
@@ -222,7 +249,7 @@ def learn_examples(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_
     examples = examples.join(F.broadcast(single), "row", "left_semi")
     total, toxic = examples.agg(F.count("toxic"), F.sum("toxic")).first()
     if not total:
-        return ExampleIndex({}, 0.0)
+        return ExampleIndex(word_keys([]), np.zeros(0), 0.0)
     share = toxic / total
     a, n = F.col("toxic"), F.col("n")
 
@@ -233,15 +260,17 @@ def learn_examples(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_
     telling = (gain >= LEAST_GAIN) & (a > n * share)
     terms = (examples.select("toxic", F.explode("is.terms").alias("term")).groupBy("term")
              .agg(F.count("toxic").alias("n"), F.sum("toxic").alias("toxic"))
-             .select("term", "n", telling.alias("telling")).where(F.col("telling") | ~F.endswith("term", F.lit("~"))).toArrow())
-    terms = terms.sort_by("term")
-    idf = dict(zip(terms["term"].to_pylist(), (np.log((1 + total) / (1 + terms["n"].to_numpy())) + 1).tolist()))
-    chosen_terms = {t: idf[t] for t in terms.filter(terms["telling"])["term"].to_pylist()}
-    for term in chosen_terms:
-        if term.endswith("~"):
-            del idf[term]
-    index = ExampleIndex(idf, share, chosen_terms, float(np.log(1 + total) + 1))
-    del idf, terms
+             .select(F.xxhash64("term").alias("key"), "n", (~F.endswith("term", F.lit("~"))).alias("word"), F.when(telling, F.col("term")).alias("telling"))
+             .where("word or telling is not null").toArrow())
+    words = terms.filter(terms["word"])
+    chosen_terms = terms.filter(pc.is_valid(terms["telling"])).sort_by("telling")
+
+    def idf(n: np.ndarray | int) -> np.ndarray:
+        return np.log((1 + total) / (1 + n)) + 1
+
+    index = ExampleIndex(words["key"].to_numpy().view(np.uint64), idf(words["n"].to_numpy()), share,
+                         dict(zip(chosen_terms["telling"].to_pylist(), idf(chosen_terms["n"].to_numpy()).tolist())), float(idf(0)))
+    del words, terms
     shared = spark.sparkContext.broadcast(index)
 
     @F.arrow_udf("terms array<int>, weights array<float>")

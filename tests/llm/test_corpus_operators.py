@@ -321,7 +321,7 @@ def test_block_max_search_equals_all_cosines(monkeypatch):
     monkeypatch.setattr(toxicity, "BLOCK", 8)
     draw = random.Random(2)
     words = [a + b for a in SYLLABLES for b in SYLLABLES[:5]]
-    index = toxicity.ExampleIndex({w: 1 + draw.random() for w in words}, 0.1)
+    index = toxicity.ExampleIndex(toxicity.word_keys(words), np.array([1 + draw.random() for _ in words]), 0.1)
     # each example draws from a few neighbouring words, so that most blocks are out of reach of a query
     vectors = [index.vector(" ".join(draw.choices(words[i % 50 * 4:][:30], k=6) + draw.choices(words[:5], k=2))) for i in range(1501)]
     terms, weights = zip(*vectors)
