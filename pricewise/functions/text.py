@@ -24,6 +24,11 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_RE), text.try_cast("double"))
 
 
+def trim_space(text: Column) -> Column:
+    """``text`` without white space of any kind at its ends; ``F.trim`` removes spaces only."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def split_tokens(text: Column, sep: str = ",", trim: bool = True) -> Column:
     """Split a joined list; optionally trim tokens; drop empty tokens."""
     parts = F.split(text, sep)

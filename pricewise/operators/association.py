@@ -118,8 +118,25 @@ def spearman(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
 
 def correlation_ratio(df: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
     """Correlation ratio eta of a numeric target across each categorical column's groups."""
-    long = unpivot(df.withColumn("_y", F.col(target).cast("double")), categories, "feature", "cat",
-                   ids=["_y"], value_type="string").where(F.col("cat").isNotNull() & F.col("_y").isNotNull())
+    return _eta(unpivot(df.withColumn("_y", F.col(target).cast("double")), categories, "feature", "cat",
+                        ids=["_y"], value_type="string"))
+
+
+def correlation_ratio_by_class(df: DataFrame, numbers: Sequence[str], target: str) -> DataFrame:
+    """Correlation ratio eta of each numeric column across the groups of a categorical target."""
+    return _eta(unpivot(df.withColumn("cat", F.col(target).cast("string")), numbers, "feature", "_y", ids=["cat"]))
+
+
+def cramers_v_with(df: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
+    """Bias-corrected Cramér's V of each categorical column with a categorical target, on rows where the target is known."""
+    known = df.where(F.col(target).isNotNull())
+    return (cramers_v_matrix(known, [target, *categories]).where((F.col("column_a") == target) & (F.col("column_b") != target))
+            .select(F.col("column_b").alias("feature"), F.col("value").alias("v"), F.lit(known.count()).cast("bigint").alias("pairs")))
+
+
+def _eta(long: DataFrame) -> DataFrame:
+    """Correlation ratio of ``_y`` across the groups ``cat`` of each ``feature``."""
+    long = long.where(F.col("cat").isNotNull() & F.col("_y").isNotNull())
     groups = long.groupBy("feature", "cat").agg(F.count(F.lit(1)).alias("n"), F.avg("_y").alias("m"))
     overall = long.groupBy("feature").agg(F.avg("_y").alias("mu"), F.var_pop("_y").alias("v"),
                                           F.count(F.lit(1)).alias("pairs"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricewise import AS_OF
 from pricewise.functions import variant as V
-from pricewise.functions.text import DECIMAL_RE, parse_decimal, parse_ymd
+from pricewise.functions.text import DECIMAL_RE, parse_decimal, parse_ymd, trim_space
 
 # The crawl lists the catalog knows.
 REQUEST_KINDS = ["games_ps5", "games_ps4", "dlcs_ps5"]
@@ -384,9 +384,9 @@ def genre_columns(tag_genres: Column) -> dict[str, Column]:
 def feature_tag_columns(allowed: Column) -> dict[str, Column]:
     """Descriptive tags; ``allowed`` maps an allow-listed tag -> true."""
     empty = F.array().cast("array<string>")
-    feats = F.coalesce(F.transform(F.split(V.as_text(_f(_gg(), "Features")), ","), lambda t: F.trim(t)), empty)
+    feats = F.coalesce(F.transform(F.split(V.as_text(_f(_gg(), "Features")), ","), trim_space), empty)
     feats = F.filter(feats, lambda t: (t != "") & ~t.isin(*PLAY_MODE_FEATURES))
-    tags = F.coalesce(F.transform(F.split(V.as_text(_f(_gg(), "Tags")), ","), lambda t: F.trim(t)), empty)
+    tags = F.coalesce(F.transform(F.split(V.as_text(_f(_gg(), "Tags")), ","), trim_space), empty)
     tags = F.filter(tags, lambda t: F.coalesce(F.try_element_at(allowed, t), F.lit(False)))
     return {"feature_tags": F.array_distinct(F.concat(feats, tags))}
 

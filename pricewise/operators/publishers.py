@@ -8,17 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.functions.lookups import bounded_rows
+from pricewise.functions.text import trim_space
 
-_TRIM_RE = r"(?U)^\s+|\s+$"
 _EDGE_NON_WORD_RE = r"(?U)^\W+|\W+$"
 _TRAILING_GROUP_RE = r"\s*\([^)]*\)\s*$"
 SUFFIX_PASSES = 3
 
 
-def _trim(c: Column) -> Column:
-    return F.regexp_replace(c, _TRIM_RE, "")
-
-
 def suffix_patterns(name_suffixes: DataFrame) -> list[str]:
     """End-anchored, case-insensitive patterns of the legal and regional suffixes, in order."""
     rows = bounded_rows(name_suffixes.select("ordinal", "suffix").orderBy("ordinal"), 10_000)
@@ -32,13 +28,13 @@ def normalize_name(name: Column, patterns: list[str]) -> Column:
     expression small; it runs on distinct names, so the per-row pattern
     compilation this implies is cheap.
     """
-    out = F.regexp_replace(_trim(name), _EDGE_NON_WORD_RE, "")
+    out = F.regexp_replace(trim_space(name), _EDGE_NON_WORD_RE, "")
     if patterns:
         ordered = F.array(*[F.lit(p) for p in patterns * SUFFIX_PASSES])
-        out = F.aggregate(ordered, out, lambda acc, p: _trim(F.regexp_replace(acc, p, F.lit(""))))
+        out = F.aggregate(ordered, out, lambda acc, p: trim_space(F.regexp_replace(acc, p, F.lit(""))))
     out = F.regexp_replace(out, ",+$", "")
     out = F.regexp_replace(out, r"(?U)\s+", " ")
-    out = _trim(F.regexp_replace(out, _TRAILING_GROUP_RE, ""))
+    out = trim_space(F.regexp_replace(out, _TRAILING_GROUP_RE, ""))
     return F.lower(out)
 
 
@@ -68,21 +64,28 @@ def alias_merge_report(df: DataFrame, before: str = "publisher_normalized", afte
         "reduction", F.col("distinct_before") - F.col("distinct_after"))
 
 
-def tier_column(publisher: Column, tiers: DataFrame) -> Column:
-    """Tier of the smallest priority whose fragment occurs in the lower-cased name."""
-    rows = bounded_rows(tiers.select("tier", "priority", "fragment").distinct()
-                        .orderBy("priority", "tier", "fragment"), 10_000)
-    p = F.lower(publisher)
-    by_tier: dict[tuple, list[str]] = {}
-    for r in rows:
-        by_tier.setdefault((r.priority, r.tier), []).append(r.fragment)
-    expr = F.when(p.isNull(), F.lit("unknown"))
-    for (_, tier), fragments in sorted(by_tier.items()):
-        cond = F.lit(False)
-        for frag in fragments:
-            cond = cond | p.contains(frag)
-        expr = expr.when(cond, F.lit(tier))
-    return expr.otherwise(F.lit("other"))
+RUN = 3
+
+
+def with_tier(df: DataFrame, tiers: DataFrame, publisher: str = "publisher") -> DataFrame:
+    """Add ``publisher_category``: the tier of the smallest priority whose fragment occurs in the lower-cased name.
+
+    A name can only hold fragments whose first ``RUN`` characters stand in it,
+    so names and fragments are joined on such runs and then compared in full.
+    Neither table has a row limit, and each distinct name is searched once.
+    """
+    name = F.lower(publisher)
+    fragments = tiers.where(F.col("fragment").isNotNull()).select(
+        "tier", "priority", "fragment", F.substring("fragment", 1, RUN).alias("run")).distinct()
+    # shorter runs, down to the empty one, find fragments that are shorter themselves
+    runs = F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1))), lambda at: F.array(
+        *[F.col("name").substr(at, F.lit(n)) for n in range(RUN + 1)])))
+    names = df.select(name.alias("name")).where(F.col("name").isNotNull()).distinct()
+    found = (names.select("name", F.explode(F.array_distinct(runs)).alias("run")).join(fragments, "run")
+             .where(F.contains("name", "fragment")).groupBy("name").agg(F.min(F.struct("priority", "tier"))["tier"].alias("_tier"))
+             .withColumnRenamed("name", "_name"))
+    category = F.when(F.col(publisher).isNull(), "unknown").otherwise(F.coalesce("_tier", F.lit("other")))
+    return df.join(found, name == F.col("_name"), "left").withColumn("publisher_category", category).drop("_name", "_tier")
 
 
 PUBLISHER_SIZE_BINS = [(1, 1, "unique"), (2, 5, "small"), (6, 20, "medium"), (21, 50, "large")]

@@ -22,8 +22,7 @@ def nominal_associations(spark: SparkSession, folder: str) -> DataFrame:
     """Bias-corrected Cramér's V between categorical attributes and the 50% label."""
     ctx = CatalogContext(spark, folder)
     df = ctx.conformed("release", "flags", "vr", "online_play", "publisher", base_price=True)
-    df = (df.withColumns(FE.date_feature_columns(ctx.as_of)).withColumns(FE.price_category_column())
-          .withColumn("publisher_category", P.tier_column(F.col("publisher"), ctx.inputs.publisher_tiers)))
+    df = P.with_tier(df.withColumns(FE.date_feature_columns(ctx.as_of)).withColumns(FE.price_category_column()), ctx.inputs.publisher_tiers)
     labels = ctx.targets(df.select("record_id", "release_date", "base_price")).select(
         "record_id", T.label_name(50, "1"))
     return A.cramers_v_matrix(df.join(labels, "record_id", "left"), NOMINAL)
@@ -44,31 +43,44 @@ def spearman_with_target(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("feature", "rho", "pairs", F.row_number().over(order).alias("position"))
 
 
-def rank_associations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every engineered feature ranked by association with the 50% label, with strength marks.
+POPULARITY = "pssstore_stars_rating_count"
+LEAST_ASSOCIATION = 0.01
 
-    Numeric features use Spearman's rho, categorical ones the correlation ratio
-    with the 0/1 label; each on its pairwise-complete rows.  Values whose size
-    is at most 0.01 are dropped.
-    """
-    ctx = CatalogContext(spark, folder)
-    df = ctx.record_features()
-    target = T.label_name(50, "1")
+
+def _engineered_columns() -> tuple[list[str], list[str]]:
+    """Numeric and categorical columns of the engineered feature set."""
     roles = FEATURE_SETS["engineered"]
     numeric = [c for r in ("numeric_continuous", "numeric_discrete_zero", "numeric_discrete_median", "boolean_cols",
                            "ordinal_cols") for c in roles.get(r, [])]
-    categorical = roles.get("categorical_cols", [])
-    num = A.spearman(df, numeric, target).select("feature", F.lit("NUM").alias("kind"), F.col("rho").alias("association"), "pairs")
-    cat = A.correlation_ratio(df, categorical, target).select("feature", F.lit("CAT").alias("kind"),
-                                                              F.col("eta").alias("association"), "pairs")
-    rows = [r for r in num.unionByName(cat).collect() if r["association"] is not None and abs(r["association"]) > 0.01]
-    rows.sort(key=lambda r: (-r["association"], r["feature"]))
-    out = [(i + 1, r["feature"], r["kind"], float(r["association"]), A.strength(r["association"]), r["pairs"])
-           for i, r in enumerate(rows)]
-    return spark.createDataFrame(out, "position int, feature string, kind string, association double, strength string, pairs bigint")
+    return numeric, [c for c in roles.get("categorical_cols", []) if c not in numeric]
 
 
-POPULARITY = "pssstore_stars_rating_count"
+def rank_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every engineered feature ranked by its association with two targets, with strength marks.
+
+    The vote count is a number: numeric features are measured by Spearman's rho
+    and categories by the correlation ratio.  The 50% label is a class:
+    categories are measured by Cramér's V and numeric features by the
+    correlation ratio.  Each value rests on the rows where both are known
+    (Cramér's V counts missing categories as one); values up to 0.01 are dropped.
+    """
+    df, label = CatalogContext(spark, folder).record_features(), T.label_name(50, "1")
+    numeric, categorical = _engineered_columns()
+    measured = {
+        (POPULARITY, "NUM", "spearman"): A.spearman(df, [c for c in numeric if c != POPULARITY], POPULARITY).withColumnRenamed("rho", "v"),
+        (POPULARITY, "CAT", "correlation_ratio"): A.correlation_ratio(df, categorical, POPULARITY).withColumnRenamed("eta", "v"),
+        (label, "NUM", "correlation_ratio"): A.correlation_ratio_by_class(df, numeric, label).withColumnRenamed("eta", "v"),
+        (label, "CAT", "cramers_v"): A.cramers_v_with(df, categorical, label)}
+    # one row for each feature and target
+    rows = [(*key, r["feature"], float(r["v"]), r["pairs"]) for key, table in measured.items() for r in table.collect()
+            if r["v"] is not None and abs(r["v"]) > LEAST_ASSOCIATION]
+    ranked = []
+    for target in (label, POPULARITY):
+        of = sorted((r for r in rows if r[0] == target), key=lambda r: (-r[4], r[3]))
+        ranked += [(target, i + 1, feature, kind, measure, v, A.strength(v), pairs)
+                   for i, (_, kind, measure, feature, v, pairs) in enumerate(of)]
+    return spark.createDataFrame(ranked, "target string, position int, feature string, kind string, measure string, "
+                                         "association double, strength string, pairs bigint")
 
 
 def mixed_associations(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,10 +91,8 @@ def mixed_associations(spark: SparkSession, folder: str) -> DataFrame:
     any of the columns are dropped first, as the matrix needs one row set.
     """
     ctx = CatalogContext(spark, folder)
-    roles = FEATURE_SETS["engineered"]
-    numeric = [c for r in ("numeric_continuous", "numeric_discrete_zero", "numeric_discrete_median", "boolean_cols",
-                           "ordinal_cols") for c in roles.get(r, [])] + [POPULARITY]
-    categorical = [c for c in roles.get("categorical_cols", []) if c not in numeric]
+    numeric, categorical = _engineered_columns()
+    numeric = [*numeric, POPULARITY]
     cols = numeric + categorical
     complete = ctx.checkpoint(ctx.record_features().select("record_id", *cols).dropna(subset=cols))
     return A.mixed_association_matrix(complete, "record_id", numeric, categorical)

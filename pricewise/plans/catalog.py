@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from pricewise.operators import association as A
 from pricewise.operators import dedup as D
 from pricewise.operators import history as H
 from pricewise.operators import reports as RP
@@ -163,6 +164,17 @@ def explore_catalog(spark: SparkSession, folder: str) -> DataFrame:
                  .select(F.lit("history").alias("section"), F.lit("all").alias("item"),
                          F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
                                             for m in ("mean_entries", "mean_cadence", "mean_price_range")]))))
+    for column in ("pegi_rating", "esrb_rating", "is_ps5", "is_dlc", "is_indie"):
+        shares = RP.distribution(catalog, column, F.col(column).cast("string"))
+        parts.append(shares.select(F.lit("distribution").alias("section"), F.concat_ws("=", "dimension", F.coalesce("value", F.lit("null"))).alias("item"),
+                                   F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                                                      for m in ("count", "share")]))))
+    correlated = A.spearman(catalog, [c for c in numeric if c != "lowest_price"], "lowest_price")
+    parts.append(correlated.select(F.lit("association").alias("section"), F.concat(F.col("feature"), F.lit("~lowest_price")).alias("item"),
+                                   F.lit("spearman").alias("metric"), F.col("rho").alias("value")))
+    flags = A.cramers_v_matrix(catalog, ["pegi_rating", "is_ps5", "is_dlc", "is_indie", "is_vr"]).where("column_a < column_b")
+    parts.append(flags.select(F.lit("association").alias("section"), F.concat_ws("~", "column_a", "column_b").alias("item"),
+                              F.lit("cramers_v").alias("metric"), "value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -181,7 +181,7 @@ class CatalogContext:
         df = self.checkpoint(self.record_table() if base is None else base)
         df = df.withColumns(FE.date_feature_columns(self.as_of))
         df = df.withColumns(FE.genre_group_columns())
-        df = df.withColumn("publisher_category", P.tier_column(F.col("publisher"), self.inputs.publisher_tiers))
+        df = P.with_tier(df, self.inputs.publisher_tiers)
         df = P.publisher_size(df)
         df = df.withColumns(FE.size_feature_columns())
         df = df.withColumns(FE.exclusive_content_column())

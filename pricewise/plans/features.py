@@ -21,8 +21,8 @@ def date_features(spark: SparkSession, folder: str) -> DataFrame:
 def publisher_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Importance tier of each record's publisher, by name fragments."""
     ctx = CatalogContext(spark, folder)
-    df = ctx.conformed("publisher")
-    return df.select("record_id", P.tier_column(F.col("publisher"), ctx.inputs.publisher_tiers).alias("publisher_category"))
+    df = ctx.checkpoint(ctx.conformed("publisher").select("record_id", "publisher"))
+    return P.with_tier(df, ctx.inputs.publisher_tiers).select("record_id", "publisher_category")
 
 
 def publisher_size(spark: SparkSession, folder: str) -> DataFrame:

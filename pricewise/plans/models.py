@@ -313,6 +313,13 @@ def feature_importance(spark: SparkSession, folder: str, k: int = 15) -> DataFra
     return latest.select(place.alias("rank"), "feature", "importance").where(F.col("rank") <= k)
 
 
+def _beside_forest(ctx: CatalogContext, trained: Trained) -> DataFrame:
+    """A model's test report with ``forest_accuracy``, that of the saved discount classifier on the same test rows."""
+    forest = Trained(_reloaded(ctx, "discount_classifier", _discount_forest), trained.rows, [], {})
+    right = F.avg((F.col("label") == F.col("prediction")).cast("double"))
+    return trained.report().withColumn("forest_accuracy", F.lit(forest.predictions("test").agg(right).first()[0]).cast("double"))
+
+
 BOOSTING_SPACE = {"num_trees": [50, 100, 150, 200], "learning_rate": [0.01, 0.05, 0.1],
                   "max_depth": [2, 3, 4, 5], "subsample": [0.6, 0.7, 0.8]}
 
@@ -330,17 +337,18 @@ def _tuned_boosting(ctx: CatalogContext, candidates: int) -> Trained:
 def random_search_boosting(spark: SparkSession, folder: str, candidates: int = 50) -> DataFrame:
     """Seeded random search over boosted trees with 10% early-stopping holdout in every fit.
 
-    The best candidate is fitted again on all training rows and its test report written.
+    The best candidate is fitted again on all training rows and its test report written, with the forest's accuracy.
     """
     ctx = CatalogContext(spark, folder)
     trained = _tuned_boosting(ctx, candidates)
-    _publish_report(ctx, trained, "random_search_boosting")
+    _beside_forest(ctx, trained).write.parquet(new_output_dir(spark, "reports/random_search_boosting"))
     rows = [(s["num_trees"], s["learning_rate"], s["max_depth"], s["subsample"], s["mean_score"],
              all(s[k] == v for k, v in trained.params.items())) for s in trained.scores]
     return spark.createDataFrame(rows, "num_trees int, learning_rate double, max_depth int, subsample double, "
                                        "mean_accuracy double, is_best boolean")
 
 
+KERNEL_INPUT = {"scaler": "minmax", "clip": True, "encoder": "onehot"}
 SVM_C = [0.1, 1.0, 10.0, 100.0]
 SVM_GAMMA = ["scale", "auto", 0.001, 0.01, 0.1]
 
@@ -349,14 +357,13 @@ def _tuned_kernel_svm(ctx: CatalogContext) -> Trained:
     df = _binary_frame(ctx)
     train = df.where(F.col("split") == "train")
     roles = PR.FEATURE_SETS["engineered"]
-    options = {"scaler": "minmax", "clip": True, "encoder": "onehot"}
+    options = KERNEL_INPUT
     n = max(train.count(), 1)
     # every kernel width and C reads the same prepared rows
     prepared = [(ctx.checkpoint(tr), ctx.checkpoint(va)) for tr, va in TR.prepared_folds(train, roles, "label", options)]
     scores = []
     for gamma in SVM_GAMMA:
-        # few solver steps rank the candidates; the best one is then fitted in full
-        cands = [{"reg_param": 1.0 / (c * n), "C": c, "max_iter": 20} for c in SVM_C]
+        cands = [{"reg_param": 1.0 / (c * n), "C": c} for c in SVM_C]
         found = TR.cross_validate(train, roles, TR.svm_classifier, cands, "label", options,
                                   transform_features=TR.rff_stage(gamma), prepared=prepared)
         scores += [{**s, "gamma": gamma} for s in found]
@@ -370,11 +377,11 @@ def _tuned_kernel_svm(ctx: CatalogContext) -> Trained:
 def kernel_svm_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced RBF-kernel SVM (random Fourier features + linear SVM) on engineered features; test-set predictions.
 
-    The report written beside them names the best C and gamma.
+    The report written beside them names the best C and gamma, and the forest's accuracy.
     """
     ctx = CatalogContext(spark, folder)
     trained = _tuned_kernel_svm(ctx)
-    report = trained.report().withColumns({k: F.lit(str(v)) for k, v in trained.params.items()})
+    report = _beside_forest(ctx, trained).withColumns({k: F.lit(str(v)) for k, v in trained.params.items()})
     report.write.parquet(new_output_dir(spark, "reports/kernel_svm_classifier"))
     return trained.predictions("test").select("record_id", "label", "prediction")
 
@@ -483,7 +490,7 @@ def recommend_waiting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_model_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy and weighted scores of forest variants across feature sets, scalers, clipping and encoders."""
+    """Accuracy and weighted scores across feature sets, scalers, clipping and encoders, and of other model families."""
     ctx = CatalogContext(spark, folder)
     df = _binary_frame(ctx)
     train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
@@ -502,7 +509,14 @@ def compare_model_variants(spark: SparkSession, folder: str) -> DataFrame:
         fitted = TR.fit_with_prep(train, PR.FEATURE_SETS[fs], TR.rf_classifier, params, "label", options)
         preds[name] = TR.predict(fitted, test, ["record_id", "label"]).select(
             F.col("label").cast("int"), F.col("prediction").cast("int"))
-    return EV.compare_runs(preds)
+    roles, hook = PR.FEATURE_SETS["engineered"], TR.rff_stage("scale")
+    boosted = {"num_trees": 100, "learning_rate": 0.1, "max_depth": 4, "subsample": 0.8, "validation_share": 0.1}
+    kernel = {"reg_param": 1.0 / max(train.count(), 1)}
+    families = {
+        "boosting": Trained(TR.fit_with_prep(train, roles, TR.gbt_classifier, boosted, "label", {}, balanced=False), df, [], boosted),
+        "kernel_svm": Trained(TR.fit_with_prep(train, roles, TR.svm_classifier, kernel, "label", KERNEL_INPUT, transform_features=hook),
+                              df, [], kernel, hook)}
+    return EV.compare_runs(preds | {name: model.predictions("test").select("label", "prediction") for name, model in families.items()})
 
 
 def prepare_design_matrix(spark: SparkSession, folder: str, feature_set: str = "engineered") -> DataFrame:

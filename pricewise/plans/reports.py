@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewise.functions.stats import quantiles, quantiles_wide, scalars, unpivot
+from pricewise.functions.text import trim_space
 from pricewise.operators import features as FE
 from pricewise.operators import reports as RP
 from pricewise.operators import targets as T
@@ -91,7 +92,7 @@ def token_frequency(spark: SparkSession, folder: str) -> DataFrame:
     ctx = CatalogContext(spark, folder)
     df = ctx.conformed("genres", keep_raw=True)
     tags = F.try_variant_get(F.col("gg"), "$.Tags", "string")
-    tag_counts = (df.select(F.explode(F.split(tags, ",")).alias("t")).select(F.trim("t").alias("token"))
+    tag_counts = (df.select(F.explode(F.split(tags, ",")).alias("t")).select(trim_space(F.col("t")).alias("token"))
                   .where(F.col("token") != "").groupBy("token").agg(F.count(F.lit(1)).alias("count")))
     genre_counts = (df.select(F.explode(F.array_distinct("genres")).alias("token"))
                     .groupBy("token").agg(F.count(F.lit(1)).alias("count")))

@@ -3,7 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from pricewise.functions.text import trim_space
+from pricewise.operators import association as A
+from pricewise.operators import publishers as P
 from pricewise.plans import catalog, features, histories, records
 from tests.helpers import by_id, make_folder
 
@@ -144,3 +148,37 @@ def test_two_inputs_with_equal_file_names_are_both_landed(spark, data_dir, scrat
                for i in (1, 2)]
     landed = [[r.record_id for r in catalog.land_raw_dump(spark, f).collect()] for f in [*folders, folders[0]]]
     assert landed == [[1], [2], [1]]
+
+
+def test_white_space_of_any_kind_is_trimmed_from_tags(spark):
+    rows = spark.createDataFrame([("\t Action \n",), (" a b ",), ("",), (None,)], "t string")
+    assert [r[0] for r in rows.select(trim_space(F.col("t"))).collect()] == ["Action", "a b", "", None]
+
+
+def test_associations_of_a_class_with_numbers_and_categories(spark):
+    rows = [(1, 1.0, "a"), (1, 3.0, "a"), (0, 5.0, "b"), (0, 7.0, "b"), (None, 100.0, "c"), (1, None, "a"), (0, None, "b")]
+    df = spark.createDataFrame(rows, "y int, x double, c string")
+    # group means 2 and 6 around 4: 16 of the squares' sum of 20 lies between the groups
+    [ratio] = A.correlation_ratio_by_class(df, ["x"], "y").collect()
+    assert (ratio["feature"], ratio["pairs"], round(ratio["eta"], 9)) == ("x", 4, round((16 / 20) ** 0.5, 9))
+    [v] = A.cramers_v_with(df, ["c"], "y").collect()
+    assert (v["feature"], v["pairs"]) == ("c", 6)
+    assert v["v"] == pytest.approx(A.cramers_v_from_counts([("1", "a", 3), ("0", "b", 3)]))
+
+
+def test_publisher_tiers_equal_a_scan_of_all_fragments(spark):
+    tiers = [("aa", 2, "tide"), ("aaa", 1, "moon harbor"), ("indie", 3, "é"), ("indie", 3, "ox"), ("aa", 2, "tide"), ("none", 4, None)]
+    names = ["Tidewater", "Moon Harbor Tide", "moon", "CAFÉ", "Fox", "o x", "", None, "Tidewater"]
+    df = spark.createDataFrame(list(enumerate(names)), "record_id long, publisher string")
+    got = by_id(P.with_tier(df, spark.createDataFrame(tiers, "tier string, priority int, fragment string")))
+    for i, name in enumerate(names):
+        hits = [(p, t) for t, p, f in tiers if name is not None and f is not None and f in name.lower()]
+        assert got[i]["publisher_category"] == ("unknown" if name is None else min(hits)[1] if hits else "other"), name
+    assert [got[i]["publisher_category"] for i in (0, 1, 2, 3)] == ["aa", "aaa", "other", "indie"]
+
+
+def test_publisher_tiers_have_no_row_limit(spark):
+    tiers = spark.range(60_000).select(F.lit("aa").alias("tier"), F.lit(2).alias("priority"), F.format_string("studio %06d", "id").alias("fragment"))
+    df = spark.createDataFrame([(1, "The Studio 059999 Group"), (2, "Studio 060000")], "record_id long, publisher string")
+    got = by_id(P.with_tier(df, tiers))
+    assert (got[1]["publisher_category"], got[2]["publisher_category"]) == ("aa", "other")
