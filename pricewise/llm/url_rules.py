@@ -7,8 +7,8 @@ and the intervals of two rules are either nested or apart.  URLs and interval
 ends are sorted together and swept once, with the stack of rules open at each
 point.
 
-A URL is looked up once for each suffix of its host, with the path appended
-(``com /en/1``, ``com.example /en/1``, ...): there a path rule is an interval
+A URL is looked up once for each suffix of its host that a rule can have, with
+the path appended (``com /en/1``, ``com.example /en/1``, ...): there a path rule is an interval
 too, the innermost open rule is the longest for that suffix, and the state
 kept is one rule, however many rules a host has.
 
@@ -87,14 +87,17 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, keep: Se
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     row = F.struct(*keep)
-    suffixes = F.transform(F.sequence(F.lit(1), F.size("labels")), lambda n: F.array_join(F.slice("labels", 1, n), "."))
+    # no rule fits by more labels than the deepest one has
+    deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    depth = F.least(F.size("labels"), F.lit(deepest))
+    suffixes = F.transform(F.sequence(F.lit(1), depth), lambda n: F.array_join(F.slice("labels", 1, n), "."))
     lookups = (pages.select(row.alias("row"), host.alias("host"), path.alias("path"))
                .withColumns({"part": F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int"),
                              "labels": F.split(reversed_host(F.col("host")), r"\.")})
-               .select("row", "host", "path", "part", F.size("labels").alias("size"), F.posexplode(suffixes).alias("at", "suffix"))
+               .select("row", "host", "path", "part", depth.alias("size"), F.posexplode(suffixes).alias("at", "suffix"))
                .select("part", F.concat(F.col("suffix"), F.lit(BREAK), F.col("path")).alias("key"), F.lit(2).alias("order"),
                        F.lit(None).cast("struct<top:struct<length:int,host_length:int,rule:string,verdict:string>>").alias("stack"),
-                       "row", "host", "path", (F.col("at") == F.col("size") - 1).alias("whole")))
+                       "row", "host", "path", (F.col("at") == F.col("size") - 1).alias("longest")))
     events = rule_events(rules).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     sweep = Window.partitionBy("part").orderBy("key", "order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     swept = (lookups.unionByName(events, allowMissingColumns=True)
@@ -102,7 +105,7 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, keep: Se
              .where(F.col("order") == 2))
     # all lookups of a URL are in one part, so its longest rule needs no further shuffle
     best = F.max("top").over(Window.partitionBy("part", "row"))
-    return (swept.withColumn("best", best).where("whole")
+    return (swept.withColumn("best", best).where("longest")
             .select("row.*", "host", "path", F.col("best.rule").alias("rule"),
                     F.coalesce(F.col("best.verdict"), F.lit(default)).alias("verdict")))
 

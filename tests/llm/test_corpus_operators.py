@@ -280,6 +280,14 @@ def test_url_rules_equal_a_scan_of_all_rules(spark):
     assert url_rules.judge_urls(spark, pages, table.limit(0)).where("rule IS NOT NULL").count() == 0
 
 
+def test_url_with_very_many_labels(spark):
+    host = "a." * 60_000 + "example.com"
+    pages = spark.createDataFrame([(1, f"http://{host}/en/1"), (2, f"http://{host}.org/")], "page_id long, url string")
+    rules = spark.createDataFrame(url_rules.SITE_RULES, "verdict string, host string, path string")
+    got = {r["page_id"]: r for r in url_rules.judge_urls(spark, pages, rules).collect()}
+    assert (got[1]["rule"], got[1]["host"], got[2]["rule"]) == ("example.com/en/", host, None)
+
+
 def test_toxicity_on_held_out_examples(spark, scratch_dir):
     # "blurgh" and forms of "snark" stand in for insults
     texts = [prose(i) + (f" blurgh snark{SYLLABLES[i % 7]}" if i % 4 == 0 else "") for i in range(600)] + [None, ""]
