@@ -51,7 +51,7 @@ WEIGHT_BITS = 12  # of a posting's 32; the others hold the example's place, up t
 SCALE = 2048  # products of two vectors stay below 2**24, where single precision holds whole numbers exactly
 COMMON_TERMS = 256  # those whose lists are skipped by blocks
 LEADING_TERMS = 64  # texts whose heaviest of these is the same lie together
-TOGETHER = 64
+TOGETHER = 192
 BLOCK = 64
 MOST_MET, LONGEST_MET = 20_000, 20  # words whose places a task remembers, and their length
 STEMS = (4, 5)
