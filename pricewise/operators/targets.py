@@ -28,6 +28,12 @@ def days_col(t: int) -> str:
     return f"days_to_{t}_percent_discount"
 
 
+def reaches(t: int) -> Column:
+    """Whether an entry (date, price) lies ``t`` percent or more below base price, from release on."""
+    p = F.col("price")
+    return (F.col("date") >= F.col("release_date")) & (p >= 0.1) & (p <= F.col("base_price") * (1 - F.lit(t) / 100))
+
+
 def discount_metrics(merged: DataFrame, attrs: DataFrame) -> DataFrame:
     """Days to each depth, best early discounts and days to the first entry, for every record of ``attrs``.
 
@@ -36,9 +42,7 @@ def discount_metrics(merged: DataFrame, attrs: DataFrame) -> DataFrame:
     """
     j = attrs.select("record_id", "release_date", "base_price").join(merged, "record_id", "left")
     r, b, p, d = F.col("release_date"), F.col("base_price"), F.col("price"), F.col("date")
-    after = (d >= r) & (p >= 0.1)
-    aggs = [F.min(F.when(after & (p <= b * (1 - F.lit(t) / 100)), F.datediff(d, r))).alias(days_col(t))
-            for t in THRESHOLDS]
+    aggs = [F.min(F.when(reaches(t), F.datediff(d, r))).alias(days_col(t)) for t in THRESHOLDS]
     for n, _ in EARLY_WINDOWS:
         aggs.append(F.min(F.when((p >= 0.1) & d.between(r, F.date_add(r, n)), p)).alias(f"_m{n}"))
     aggs.append(F.min(d).alias("_first"))

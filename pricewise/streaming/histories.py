@@ -7,12 +7,18 @@ an epoch folder; a batch that is replayed after a failure finds its folder
 committed and skips it, so the log never double-counts.  The current history
 is the latest logged winner per key, which equals the batch merge over all
 entries that have arrived, in any order and batching, late rows included.
+
+Discount counts log the deepest discount of each updated winner instead of its
+price.  A batch costs as much as its own entries, however long the log is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pricewise import AS_OF
 from pricewise.operators import targets as T
@@ -55,13 +61,11 @@ def _append_epoch(log_dir: str):
     return write
 
 
-def run_history_merge(spark: SparkSession, source: str, out_dir: str, as_of: str = AS_OF,
-                      files_per_batch: int | None = None, wait: bool = True):
-    """Start (or resume) the history stream; with ``wait`` process everything available, then stop."""
-    query = (winners(entry_stream(spark, source, files_per_batch), as_of).writeStream
+def _run(updates: DataFrame, write: Callable[[DataFrame, int], None], out_dir: str, wait: bool) -> StreamingQuery:
+    query = (updates.writeStream
              .outputMode("update")
              .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .foreachBatch(_append_epoch(f"{out_dir}/log"))
+             .foreachBatch(write)
              .trigger(availableNow=True)
              .start())
     if wait:
@@ -69,6 +73,12 @@ def run_history_merge(spark: SparkSession, source: str, out_dir: str, as_of: str
     return query
 
 
+def run_history_merge(spark: SparkSession, source: str, out_dir: str, as_of: str = AS_OF,
+                      files_per_batch: int | None = None, wait: bool = True) -> StreamingQuery:
+    """Start (or resume) the history stream; with ``wait`` process everything available, then stop."""
+    return _run(winners(entry_stream(spark, source, files_per_batch), as_of), _append_epoch(f"{out_dir}/log"), out_dir, wait)
+
+
 def current_history(spark: SparkSession, out_dir: str) -> DataFrame:
     """The merged history as of the last committed batch: latest logged winner per key."""
     log = spark.read.parquet(f"{out_dir}/log")
@@ -76,52 +86,33 @@ def current_history(spark: SparkSession, out_dir: str) -> DataFrame:
             .select("record_id", "date", "price"))
 
 
-def discount_counts(history: DataFrame, attrs: DataFrame) -> DataFrame:
-    """Records that reached each depth, from a merged history and (record_id, release_date, base_price)."""
-    metrics = T.discount_metrics(history, attrs)
-    return metrics.select(F.inline(F.array(*[
-        F.struct(F.lit(t).alias("threshold"), F.col(T.days_col(t)).alias("d")) for t in T.THRESHOLDS]))) \
-        .groupBy("threshold").agg(F.count("d").alias("reached")).orderBy("threshold")
+def deepest_discount() -> Column:
+    """The deepest of the discount depths that an entry reaches, null if none."""
+    return F.greatest(*[F.when(T.reaches(t), F.lit(t)) for t in T.THRESHOLDS])
 
 
-def _append_counts(out_dir: str, attrs: DataFrame):
-    """After each batch, log its winners and a running-count snapshot for the records it touched."""
-    log_writer = _append_epoch(f"{out_dir}/log")
+def run_discount_counts(spark: SparkSession, source: str, attrs: DataFrame, out_dir: str, as_of: str = AS_OF,
+                        files_per_batch: int | None = None, wait: bool = True) -> StreamingQuery:
+    """Stream entries and log the discount depth of every date whose winning entry changed.
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        log_writer(batch, epoch)
-        target = f"{out_dir}/status/epoch={epoch}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        touched = batch.select("record_id").distinct()
-        history = current_history(spark, out_dir).join(touched, "record_id", "left_semi")
-        metrics = T.discount_metrics(history, attrs.join(touched, "record_id", "left_semi"))
-        status = touched.join(metrics, "record_id", "left").select(
-            "record_id", *[F.col(T.days_col(t)).isNotNull().alias(f"q{t}") for t in T.THRESHOLDS])
-        status.write.mode("append").parquet(target)
-    return write
+    ``attrs`` holds record_id, release_date and base_price and must not change between restarts.
+    """
+    append = _append_epoch(f"{out_dir}/depths")
 
+    def write(batch: DataFrame, epoch: int) -> None:
+        append(batch.join(attrs, "record_id").select("record_id", "date", deepest_discount().alias("depth")), epoch)
 
-def run_discount_counts(spark: SparkSession, source: str, attrs: DataFrame, out_dir: str, as_of: str = AS_OF,
-                        files_per_batch: int | None = None, wait: bool = True):
-    """Stream entries, keep winners, and maintain per-record reached flags per depth."""
-    query = (winners(entry_stream(spark, source, files_per_batch), as_of).writeStream
-             .outputMode("update")
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .foreachBatch(_append_counts(out_dir, attrs))
-             .trigger(availableNow=True)
-             .start())
-    if wait:
-        query.awaitTermination()
-    return query
+    return _run(winners(entry_stream(spark, source, files_per_batch), as_of), write, out_dir, wait)
 
 
 def running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Counts per depth from the latest status of every record seen so far."""
-    status = spark.read.parquet(f"{out_dir}/status")
-    latest = status.groupBy("record_id").agg(
-        *[F.max_by(F.col(f"q{t}"), F.col("epoch")).alias(f"q{t}") for t in T.THRESHOLDS])
-    return latest.select(F.inline(F.array(*[F.struct(F.lit(t).alias("threshold"), F.col(f"q{t}").alias("q"))
-                                            for t in T.THRESHOLDS]))) \
-        .groupBy("threshold").agg(F.count_if("q").alias("reached")).orderBy("threshold")
+    """Records that reached each depth, by the last logged depth of each of their dates.
+
+    A late entry that won its date replaces the date's depth, so it can add or remove a record.
+    """
+    deepest = (spark.read.parquet(f"{out_dir}/depths")
+               .groupBy("record_id", "date").agg(F.max(F.struct("epoch", "depth"))["depth"].alias("depth"))
+               .groupBy("record_id").agg(F.max("depth").alias("depth")))
+    reached = deepest.agg(*[F.count_if(F.col("depth") >= t).alias(str(t)) for t in T.THRESHOLDS])
+    return reached.select(F.inline(F.array(*[
+        F.struct(F.lit(t).alias("threshold"), F.col(str(t)).alias("reached")) for t in T.THRESHOLDS])))

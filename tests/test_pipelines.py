@@ -1,13 +1,18 @@
 """Resumable landing, streaming merge, deduplication and split laws."""
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from pricewise.ml.prepare import assign_folds, class_weights, split_train_test
 from pricewise.operators.association import cramers_v_from_counts
 from pricewise.operators.dedup import merge_on
 from pricewise.operators.history import merge_price_histories
+from pricewise.operators.targets import THRESHOLDS, days_col
+from pricewise.plans import streams
+from pricewise.plans.context import CatalogContext
 from pricewise.sources import landing as L
-from pricewise.sources.tables import read_table
+from pricewise.sources.tables import PRICE_POINTS_SCHEMA, read_table
 from pricewise.streaming import histories as S
 
 
@@ -40,6 +45,37 @@ def test_stream_merge_equals_batch_merge(spark, data_dir, scratch_dir):
     assert got == want
 
 
+def test_late_entries_and_restarts_change_running_counts(spark, scratch_dir):
+    attrs = spark.createDataFrame(
+        [(1, date(2020, 1, 1), 100.0), (2, date(2020, 1, 1), 40.0), (3, None, 40.0), (4, date(2020, 1, 1), None), (5, date(2020, 1, 1), 10.0)],
+        "record_id bigint, release_date date, base_price double")
+    arrivals = [
+        # record 1 halves its price; 2 is cheap before release only; 3 and 4 lack a date or price; 9 is unknown
+        [(1, "GGDeals", 0, "2020-02-01", "50"), (2, "GGDeals", 0, "2019-12-31", "10"), (3, "GGDeals", 0, "2020-02-01", "1"),
+         (4, "GGDeals", 0, "2020-02-01", "1"), (9, "GGDeals", 0, "2020-02-01", "1")],
+        # the tracker corrects that day of record 1, and a delivery comes twice
+        [(1, "PlatPrices", 0, "2020-02-01", "90"), (2, "GGDeals", 1, "2020-03-01", "10"), (2, "GGDeals", 1, "2020-03-01", "10")],
+        # a deals entry that loses its day changes nothing; 10 * (1 - 33 / 100) is just below 6.70 in double precision
+        [(1, "GGDeals", 7, "2020-02-01", "1"), (5, "PlatPrices", 0, "2020-01-01", "6.70")]]
+    counts = []
+    for i, entries in enumerate(arrivals):
+        spark.createDataFrame([(*e, None) for e in entries], PRICE_POINTS_SCHEMA).write.parquet(f"{scratch_dir}/feed/part{i}")
+        for _ in range(2):  # a restart without new files counts nothing again
+            S.run_discount_counts(spark, f"{scratch_dir}/feed/*", attrs, f"{scratch_dir}/counts")
+        counts.append({r.threshold: r.reached for r in S.running_counts(spark, f"{scratch_dir}/counts").collect()})
+    assert counts == [{10: 1, 25: 1, 33: 1, 50: 1, 75: 0},
+                      {10: 2, 25: 1, 33: 1, 50: 1, 75: 1},
+                      {10: 3, 25: 2, 33: 1, 50: 1, 75: 1}]
+
+
+def test_running_counts_equal_batch_metrics(spark, data_dir, scratch_dir):
+    folder = f"{data_dir}/odd"
+    got = {r.threshold: r.reached for r in streams.streaming_discount_counts(spark, folder, scratch_dir).collect()}
+    metrics = CatalogContext(spark, folder).discounts()
+    want = metrics.agg(*[F.count(days_col(t)).alias(str(t)) for t in THRESHOLDS]).first().asDict()
+    assert got == {int(t): n for t, n in want.items()}
+
+
 def test_merge_fills_each_column_from_most_complete_rows(spark):
     df = spark.createDataFrame(
         [("k", 1, None, 3, ("f", 2)), ("k", 2, 5, None, ("f", 1)), (None, 9, 9, 9, ("f", 0))],
