@@ -1,9 +1,13 @@
 """Training: shared fits, saved models and their reports."""
 
+import threading
+
 import pytest
 
 from pricewise.ml import evaluate as EV
 from pricewise.ml import train as TR
+from pricewise.plans import models as M
+from tests.helpers import make_folder
 
 ROLES = {"numeric_continuous": ["price"], "categorical_cols": ["tier"]}
 
@@ -73,3 +77,22 @@ def test_residual_report_counts_every_row(spark):
     assert len(rows) == 50 and sum(r["count"] for r in rows) == 3
     assert (rows[0].lower, rows[0].n, rows[0].mae) == (-20.0, 3, pytest.approx(10.0))
     assert rows[0].rmse == pytest.approx((500 / 3) ** 0.5) and rows[0].r2 == pytest.approx(1 - 500 / 200)
+
+
+def test_small_folds_run_side_by_side(spark, products):
+    both_there = threading.Barrier(2, timeout=60)
+
+    def run(fold: int) -> int:
+        both_there.wait()
+        return fold * 10
+
+    assert TR.each_fold(products, run, [0, 1]) == [0, 10]
+
+
+def test_split_ranks_labels_that_are_already_derived(spark, data_dir, scratch_dir):
+    records = [{"record_id": i, "ps": {"Name": f"Game {i}", "ReleaseDate": "2022-01-01"}, "pp": {"BasePrice": "20"}} for i in range(3)]
+    folder = make_folder(spark, scratch_dir, f"{data_dir}/sf0.001", records, [(0, "PlatPrices", 0, "2022-03-01", "5")])
+    split = M.split_train_test(spark, folder)
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "y#" not in plan and "plat_prices" not in plan
+    assert split.columns == ["record_id", "label", "split"]
