@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -151,13 +153,11 @@ def explore_catalog(spark: SparkSession, folder: str) -> DataFrame:
     merged = catalog.select("record_id", F.inline("price_history"))
     attrs = catalog.select("record_id", "release_date", "base_price")
     days = T.discount_metrics(merged, attrs)
-    for t in T.THRESHOLDS:
-        c = T.days_col(t)
-        parts.append(days.agg(F.count(c).alias("reached"), F.avg(c).alias("mean_days"), F.min(c).alias("min_days"),
-                              F.max(c).alias("max_days"))
-                     .select(F.lit("discounts").alias("section"), F.lit(str(t)).alias("item"),
-                             F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                                                for m in ("reached", "mean_days", "min_days", "max_days")]))))
+    reached = {t: {"reached": F.count(T.days_col(t)), "mean_days": F.avg(T.days_col(t)), "min_days": F.min(T.days_col(t)),
+                   "max_days": F.max(T.days_col(t))} for t in T.THRESHOLDS}
+    parts.append(days.agg(F.array(*[F.struct(F.lit("discounts").alias("section"), F.lit(str(t)).alias("item"), F.lit(m).alias("metric"),
+                                             value.cast("double").alias("value")) for t, found in reached.items()
+                                    for m, value in found.items()]).alias("rows")).select(F.inline("rows")))
     stats = H.history_stats(merged)
     parts.append(stats.agg(F.avg("entry_count").alias("mean_entries"), F.avg("avg_days_between_updates").alias("mean_cadence"),
                            F.avg("price_range").alias("mean_price_range"))
@@ -175,7 +175,5 @@ def explore_catalog(spark: SparkSession, folder: str) -> DataFrame:
     flags = A.cramers_v_matrix(catalog, ["pegi_rating", "is_ps5", "is_dlc", "is_indie", "is_vr"]).where("column_a < column_b")
     parts.append(flags.select(F.lit("association").alias("section"), F.concat_ws("~", "column_a", "column_b").alias("item"),
                               F.lit("cramers_v").alias("metric"), "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # one section at a time: together, their joins would hold all their small tables on the driver at once
+    return reduce(DataFrame.unionByName, [ctx.checkpoint(p) for p in parts])

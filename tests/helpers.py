@@ -32,3 +32,8 @@ def make_folder(spark: SparkSession, out: str, lookup_folder: str, records: list
 
 def by_id(df, key: str = "record_id") -> dict:
     return {r[key]: r.asDict() for r in df.collect()}
+
+
+def plan_text(df) -> str:
+    """The physical plan that Spark made for ``df``."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 
 from pricewise.functions.stats import percentile_rank, quantiles
+from tests.helpers import plan_text
 
 
 def test_percentile_rank_shares_ties(spark):
@@ -52,3 +53,10 @@ def test_percentile_rank_of_hot_and_missing_values(spark):
     assert len(got) == 3000
     for i, rank in want.items():
         assert got[i] is None if np.isnan(rank) else abs(got[i] - rank) < 1e-12
+
+
+def test_grouped_quantiles_broadcast_nothing(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 2.0)], "g string, v double")
+    found = quantiles(df, "v", [0.5], by=["g"])
+    assert "Broadcast" not in plan_text(found)
+    assert {r.g: r.q for r in found.collect()} == {"a": 2.0, "b": 2.0}
