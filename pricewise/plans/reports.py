@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewise.functions.lookups import literal_map
 from pricewise.functions.stats import quantiles, quantiles_wide, scalars, unpivot
 from pricewise.functions.text import trim_space
 from pricewise.operators import features as FE
@@ -382,23 +383,25 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_publisher_price_spread(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Box-plot statistics of base price for the k publishers with most priced records."""
-    df = (CatalogContext(spark, folder).conformed("publisher", base_price=True)
-          .where(F.col("publisher").isNotNull() & F.col("base_price").isNotNull())
-          .select("publisher", "base_price")).cache()
+    ctx = CatalogContext(spark, folder)
+    p, publisher = F.col("base_price"), F.col("publisher")
+    df = ctx.checkpoint(ctx.conformed("publisher", base_price=True).where(publisher.isNotNull() & p.isNotNull())
+                        .select("publisher", "base_price"))
     counts = df.groupBy("publisher").agg(F.count(F.lit(1)).alias("priced"))
-    top = counts.orderBy(F.col("priced").desc(), F.col("publisher").asc()).limit(k)
-    sel = df.join(F.broadcast(top.select("publisher")), "publisher", "left_semi")
-    q = quantiles(sel, "base_price", [0.25, 0.5, 0.75], by=["publisher"])
-    box = q.groupBy("publisher").agg(*[F.max(F.when(F.col("p") == p, F.col("q"))).alias(n)
-                                       for n, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))])
-    box = box.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
-        "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    p = F.col("base_price")
-    whiskers = sel.join(F.broadcast(box.select("publisher", "_lo", "_hi")), "publisher").groupBy("publisher").agg(
-        F.min(F.when(p >= F.col("_lo"), p)).alias("lower_whisker"), F.max(F.when(p <= F.col("_hi"), p)).alias("upper_whisker"),
-        F.count_if((p < F.col("_lo")) | (p > F.col("_hi"))).alias("outliers"))
-    return (top.join(box, "publisher").join(whiskers, "publisher")
-            .select("publisher", "priced", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"))
+    top = {r["publisher"]: r["priced"] for r in counts.orderBy(F.col("priced").desc(), publisher.asc()).limit(k).collect()}
+    sel = df.where(publisher.isin(*top))
+    box = {name: {} for name in top}
+    for r in quantiles(sel, "base_price", [0.25, 0.5, 0.75], by=["publisher"]).collect():
+        box[r["publisher"]][r["p"]] = r["q"]
+    fences = {name: (q[0.25] - 1.5 * (q[0.75] - q[0.25]), q[0.75] + 1.5 * (q[0.75] - q[0.25])) for name, q in box.items()}
+    low, high = (literal_map([(name, f[i]) for name, f in fences.items()], value_type="double")[publisher] for i in (0, 1))
+    quartiles = literal_map([(name, F.struct(F.lit(top[name]).cast("bigint").alias("priced"), *[
+        F.lit(q[at]).cast("double").alias(part) for part, at in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))]))
+        for name, q in box.items()], value_type="struct<priced:bigint,q1:double,median:double,q3:double>")[publisher]
+    return (sel.groupBy("publisher").agg(
+        F.min(F.when(p >= low, p)).alias("lower_whisker"), F.max(F.when(p <= high, p)).alias("upper_whisker"),
+        F.count_if((p < low) | (p > high)).alias("outliers"))
+        .select("publisher", *[quartiles[c].alias(c) for c in ("priced", "q1", "median", "q3")], "lower_whisker", "upper_whisker", "outliers"))
 
 
 def fastest_discount_genres(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

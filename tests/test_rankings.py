@@ -5,7 +5,7 @@ import math
 import pytest
 
 from pricewise.plans import features, histories, reports
-from tests.helpers import by_id, make_folder
+from tests.helpers import by_id, make_folder, plan_text
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +60,10 @@ def test_quartiles_interpolate_between_values(spark, folder):
     assert votes["mean"] == pytest.approx(700 / 3) and votes["stddev"] == pytest.approx(400 / math.sqrt(3))
     empty = got["metacritic_critic_score"]
     assert empty["count"] == 0 and all(empty[c] is None for c in ("mean", "stddev", "min", "q1", "median", "q3", "max"))
+
+
+def test_price_spread_joins_no_tables(spark, folder):
+    spread = reports.top_publisher_price_spread(spark, folder)
+    assert "Join" not in plan_text(spread)
+    assert {r.publisher.lower(): (r.priced, r.q1, r.median, r.upper_whisker, r.outliers) for r in spread.collect()} == {
+        "tidewater": (1, 40.0, 40.0, 40.0, 0), "moonfield": (1, 40.0, 40.0, 40.0, 0)}
