@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from pricewise.plans import features, histories, reports
+from pricewise.plans import features, histories, models, reports
 from tests.helpers import by_id, make_folder, plan_text
 
 
@@ -67,3 +67,11 @@ def test_price_spread_joins_no_tables(spark, folder):
     assert "Join" not in plan_text(spread)
     assert {r.publisher.lower(): (r.priced, r.q1, r.median, r.upper_whisker, r.outliers) for r in spread.collect()} == {
         "tidewater": (1, 40.0, 40.0, 40.0, 0), "moonfield": (1, 40.0, 40.0, 40.0, 0)}
+
+
+def test_outlier_report_joins_no_tables(spark, folder):
+    report = models.outlier_report(spark, folder)
+    assert "Join" not in plan_text(report)
+    votes = {r.stage: r for r in report.where("feature = 'pssstore_stars_rating_count'").collect()}
+    # quartiles of 100, 100, 500 are 100 and 300, so the upper fence is 600
+    assert [(votes[s]["q3"], votes[s]["upper"], votes[s]["outliers"]) for s in ("before", "after")] == [(300.0, 600.0, 0)] * 2
