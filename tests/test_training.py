@@ -1,5 +1,6 @@
 """Training: shared fits, saved models and their reports."""
 
+import random
 import threading
 
 import pytest
@@ -35,6 +36,26 @@ def test_holdout_share_separates_boosting_fits(spark):
     assert TR._fit_key(TR.gbt_classifier, c) != TR._fit_key(TR.gbt_classifier, {**c, "learning_rate": 0.05})
 
 
+def test_boosting_that_stopped_early_is_not_fitted_again(spark):
+    # made-up products: the label follows the price, with some noise
+    rng = random.Random(3)
+    data = [(i, price := rng.uniform(0, 80), "aa", int(price + rng.gauss(0, 25) > 40), i % 2) for i in range(400)]
+    train = spark.createDataFrame(data, "record_id long, price double, tier string, label int, fold int")
+    candidates = [{"num_trees": n, "learning_rate": 0.1, "max_depth": 2, "subsample": 0.8, "validation_share": 0.1} for n in (1, 40, 30)]
+    fits = []
+
+    def counted(params):
+        model = TR.gbt_classifier(params)
+        fit = model.fit
+        model.fit = lambda rows: fits.append(params["num_trees"]) or fit(rows)
+        return model
+
+    together = TR.cross_validate(train, ROLES, counted, candidates, "label", {}, folds=2, balanced=False)
+    assert len(fits) < 6 and fits.count(40) == 2
+    for candidate, scores in zip(candidates, together):
+        assert TR.cross_validate(train, ROLES, TR.gbt_classifier, [candidate], "label", {}, folds=2, balanced=False) == [scores]
+
+
 def _fit(rows):
     return TR.fit_with_prep(rows, ROLES, TR.rf_classifier, {"num_trees": 5, "max_depth": 3}, "label", {},
                             label_codes={"months": 0, "years": 1})
