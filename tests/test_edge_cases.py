@@ -1,15 +1,17 @@
 """Hand-computed boundary cases for conforming, history and target rules."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricewise.functions.text import trim_space
+from pricewise.functions.text import parse_ymd, trim_space
 from pricewise.operators import association as A
 from pricewise.operators import publishers as P
 from pricewise.plans import catalog, features, histories, records
-from tests.helpers import by_id, make_folder
+from pricewise.plans.context import CatalogContext
+from tests.helpers import by_id, make_folder, plan_text
 
 D = dt.date
 
@@ -182,3 +184,22 @@ def test_publisher_tiers_have_no_row_limit(spark):
     df = spark.createDataFrame([(1, "The Studio 059999 Group"), (2, "Studio 060000")], "record_id long, publisher string")
     got = by_id(P.with_tier(df, tiers))
     assert (got[1]["publisher_category"], got[2]["publisher_category"]) == ("aa", "other")
+
+
+def test_provider_values_are_read_once_per_record(spark, folder):
+    """Rules and their branches share a value's reading, which stands outside the functions over lists."""
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    try:
+        df = CatalogContext(spark, folder).conformed("languages", "genres", "trophies", "online_play")
+        plan = plan_text(df)
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    for field in ("_f_pp_VoiceLang", "_f_gg_Tags", "_f_ps_Notices_0_"):
+        assert len(re.findall(rf"variant_get\({field}#", plan)) <= 1, field
+    assert not re.search(r"filter\(array\(CASE WHEN", plan)
+
+
+def test_dates_are_whole_texts_of_real_days(spark):
+    texts = ["2023-1-5", "2024-02-29", "2023-02-29", "0000-01-01", "2023-01-05\n", " 2023-01-05", "2023-01-05T00:00", "2023-13-01", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_ymd(F.col("t")).cast("string").alias("d"))
+    assert [r.d for r in got.orderBy("i").collect()] == ["2023-01-05", "2024-02-29", None, "0000-01-01", *[None] * 5]
